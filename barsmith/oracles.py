@@ -1,7 +1,28 @@
 """DuckDB statements that state what each query returns, used as independent checks.
 
 Each statement reads the market tables registered as views under their own
-names and computes a query's documented result without Spark.
+names and computes a query's documented result, with its default
+parameters, without Spark.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from barsmith.operators import metrics_sql as m
+from barsmith.operators import report_sql as r
+
+ORACLE_SQL: dict[str, str] = {
+    "closing_metrics": m.CLOSING_METRICS,
+    "closing_metrics_double": m.CLOSING_METRICS_DOUBLE,
+    "trading_day_index": m.TRADING_DAY_INDEX,
+    "close_dod_delta": m.CLOSE_DOD_DELTA,
+    "close_avg_prev20": m.CLOSE_AVG_PREV20,
+    "close_avg_prev50": m.CLOSE_AVG_PREV50,
+    "trailing_close_average": m.TRAILING_CLOSE_AVERAGE_21,
+    "previous_row_join": m.PREVIOUS_ROW_JOIN,
+    "band_join_short": m.BAND_JOIN_SHORT,
+    "band_join_long": m.BAND_JOIN_LONG,
+    "grouped_band_average": m.GROUPED_BAND_AVERAGE,
+    "staged_duplicate_dates": m.STAGED_DUPLICATE_DATES,
+    "report_interval_filter": r.MART_IN_REPORT_RANGE,
+    "report_sort": r.MART_SORTED,
+    "mart_extract": r.MART_EXTRACT,
+    "report_range_clear": r.REPORT_RANGE_CLEARED,
+}
