@@ -7,6 +7,9 @@ parameters, without Spark.
 
 from barsmith.operators import metrics_sql as m
 from barsmith.operators import report_sql as r
+from barsmith.operators import staging_sql as s
+from barsmith.sources import landing_sql as ld
+from barsmith.sources import provider_sql as p
 
 ORACLE_SQL: dict[str, str] = {
     "closing_metrics": m.CLOSING_METRICS,
@@ -25,4 +28,19 @@ ORACLE_SQL: dict[str, str] = {
     "report_sort": r.MART_SORTED,
     "mart_extract": r.MART_EXTRACT,
     "report_range_clear": r.REPORT_RANGE_CLEARED,
+    "interval_filter": s.RAW_IN_INTERVAL,
+    "stage_prices": s.STAGED_INTERVAL,
+    "round_prices": s.RAW_PRICES_IN_CENTS,
+    "parse_trade_date": s.DATE_TEXTS,
+    "drop_overlap": s.STAGED_OUTSIDE_INTERVAL,
+    "landing_csv_read": ld.LOADED_FILE_ROWS,
+    "landing_batch_validation": ld.FILE_VALIDATION,
+    "raw_range_delete": ld.RAW_AFTER_RANGE_DELETE,
+    "batch_snapshot": ld.BATCH_SNAPSHOTS,
+    "quote_history_source": p.FETCHED_BARS,
+    "normalize_provider_bars": p.NORMALIZED_BARS,
+    "drop_corporate_actions": p.PROVIDER_WITHOUT_ACTIONS,
+    "extract_request_plan": p.EXTRACT_PLAN,
+    "lookback_window": p.LOOKBACK_RANGES,
+    "batch_id": p.REQUEST_BATCH_IDS,
 }
