@@ -172,3 +172,117 @@ def batch_id(spark: SparkSession, folder: str) -> DataFrame:
 def landing_csv_write(spark: SparkSession, folder: str) -> DataFrame:
     requests = _t(spark, folder, "extract_requests")
     return landing.landing_files(requests, normalize_provider_bars(spark, folder))
+
+
+# Jobs: each runs against a fresh table store seeded with the folder's tables.
+
+def _store(spark: SparkSession, folder: str, label: str):
+    from barsmith.plans.jobs import RAW_STORED
+    from barsmith.plans.store import TableStore
+    from barsmith.session import scratch_folder
+    from barsmith.sources.tables import table_path
+
+    store = TableStore(spark, scratch_folder(spark, label))
+    store.attach("raw", table_path(folder, "raw_bars"), RAW_STORED)
+    store.attach("staged", table_path(folder, "staged_prices"))
+    store.attach("report", table_path(folder, "closing_report"))
+    return store
+
+
+def stage_interval(spark: SparkSession, folder: str) -> DataFrame:
+    from barsmith.plans import jobs
+    from barsmith.schemas import STAGED_COLUMNS
+
+    store = _store(spark, folder, "stage-interval")
+    return jobs.stage_interval(store, DEFAULT_START, DEFAULT_END).select(*STAGED_COLUMNS)
+
+
+def staging_append(spark: SparkSession, folder: str) -> DataFrame:
+    from barsmith.plans import jobs
+    from barsmith.schemas import STAGED_COLUMNS
+
+    store = _store(spark, folder, "staging-append")
+    return jobs.staging_append(store, DEFAULT_START, DEFAULT_END).select(*STAGED_COLUMNS)
+
+
+def build_mart(spark: SparkSession, folder: str) -> DataFrame:
+    from barsmith.plans import jobs
+
+    store = _store(spark, folder, "build-mart")
+    return jobs.build_mart(store, DEFAULT_START, DEFAULT_END)
+
+
+def interval_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    from barsmith.plans import jobs
+
+    store = _store(spark, folder, "interval-backfill")
+    jobs.rebuild_mart(store)
+    return jobs.interval_backfill(store, DEFAULT_START, DEFAULT_END)
+
+
+def raw_append(spark: SparkSession, folder: str) -> DataFrame:
+    return ranges.raw_append(_t(spark, folder, "raw_bars"), _t(spark, folder, "landed_lines"))
+
+
+def raw_range_replace(spark: SparkSession, folder: str) -> DataFrame:
+    from barsmith.plans import jobs
+
+    store = _store(spark, folder, "raw-range-replace")
+    return jobs.raw_range_replace(store, _t(spark, folder, "extract_requests"),
+                                  _t(spark, folder, "landed_lines"))
+
+
+def rebuild_from_landing(spark: SparkSession, folder: str) -> DataFrame:
+    from barsmith.plans import jobs
+
+    store = _store(spark, folder, "rebuild-from-landing")
+    return jobs.rebuild_from_landing(store, _t(spark, folder, "extract_requests"),
+                                     _t(spark, folder, "landed_lines"))
+
+
+def ingest_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    from barsmith.plans import jobs
+
+    store = _store(spark, folder, "ingest-quotes")
+    return jobs.ingest_quotes(store, _t(spark, folder, "ticker_universe"),
+                              _t(spark, folder, "provider_history"), DEFAULT_AS_OF,
+                              landing_root=f"{store.root}/landing")
+
+
+def report_write(spark: SparkSession, folder: str) -> DataFrame:
+    from barsmith.plans import jobs
+
+    store = _store(spark, folder, "report-write")
+    jobs.rebuild_mart(store)
+    return jobs.report_write(store, REPORT_LO, REPORT_HI, f"{store.root}/report-files")
+
+
+def report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from barsmith.plans import jobs
+
+    store = _store(spark, folder, "report-refresh")
+    jobs.rebuild_mart(store)
+    return jobs.report_refresh(store, REPORT_LO.isoformat(), REPORT_HI.isoformat())
+
+
+DAILY_RUN_DAY = dt.date(2026, 6, 30)
+CATCH_UP_FIRST = dt.date(2026, 6, 22)
+CATCH_UP_LAST = dt.date(2026, 6, 30)
+
+
+def daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    from barsmith.plans import jobs
+
+    store = _store(spark, folder, "daily-run")
+    return jobs.daily_run(store, _t(spark, folder, "ticker_universe"),
+                          _t(spark, folder, "provider_history"), DAILY_RUN_DAY,
+                          landing_root=f"{store.root}/landing")
+
+
+def scheduled_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    from barsmith.plans import jobs
+
+    store = _store(spark, folder, "catch-up")
+    return jobs.scheduled_catch_up(store, _t(spark, folder, "ticker_universe"),
+                                   _t(spark, folder, "provider_history"), CATCH_UP_FIRST,
+                                   CATCH_UP_LAST, landing_root=f"{store.root}/landing")

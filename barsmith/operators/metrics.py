@@ -32,10 +32,15 @@ _VALUE_COLUMNS = ["open_price", "close_price", "high_price", "low_price", "volum
 
 
 
-def _by_date():
+def ticker_dates():
+    """Rows of one ticker in report-date order: the window every metric uses."""
     return Window.partitionBy("ticker").orderBy("report_date")
 
 
+def _by_date():
+    return ticker_dates()
+
+
 def _whole_ticker():
     return _by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 

@@ -15,20 +15,45 @@ def iso_day_sql(c: str) -> str:
     return ISO_DAY.format(c=c)
 
 
+def is_nan_sql(x: str) -> str:
+    """NaN test by text form; DuckDB's isnan() misses NaN read from these Parquet files."""
+    return f"(CAST({x} AS VARCHAR) IN ('nan', '-nan'))"
+
+
 def cents_sql(x: str) -> str:
-    return (f"CASE WHEN {x} IS NULL OR isnan({x}) OR isinf({x}) THEN NULL ELSE "
+    return (f"CASE WHEN {x} IS NULL OR {is_nan_sql(x)} OR isinf({x}) THEN NULL ELSE "
             f"CAST(round(CAST(printf('%.14e', {x}) AS DECIMAL(38,18)), 2) AS DECIMAL(18,2)) END")
 
 
-_IN_INTERVAL = f"{iso_day_sql('date')} BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'"
+def _in_interval(start: str, end: str) -> str:
+    return f"{iso_day_sql('date')} BETWEEN DATE '{start}' AND DATE '{end}'"
+
+
+def raw_in_interval_sql(start: str = "2024-01-01", end: str = "2024-06-30") -> str:
+    return f"SELECT * FROM raw_bars WHERE {_in_interval(start, end)}"
 
-RAW_IN_INTERVAL = f"SELECT * FROM raw_bars WHERE {_IN_INTERVAL}"
 
-STAGED_INTERVAL = f"""
+def staged_interval_sql(start: str = "2024-01-01", end: str = "2024-06-30") -> str:
+    return f"""
 SELECT {iso_day_sql('date')} AS report_date, {cents_sql('open')} AS open_price,
        {cents_sql('close')} AS close_price, {cents_sql('high')} AS high_price,
        {cents_sql('low')} AS low_price, volume, ticker
-FROM raw_bars WHERE {_IN_INTERVAL}"""
+FROM raw_bars WHERE {_in_interval(start, end)}"""
+
+
+def staged_outside_interval_sql(start: str = "2024-01-01", end: str = "2024-06-30") -> str:
+    return f"""
+SELECT report_date, open_price, close_price, high_price, low_price, volume, ticker FROM staged_prices
+WHERE NOT coalesce(report_date BETWEEN DATE '{start}' AND DATE '{end}', false)"""
+
+
+def staged_after_restage_sql(start: str = "2024-01-01", end: str = "2024-06-30") -> str:
+    return f"({staged_outside_interval_sql(start, end)})\nUNION ALL ({staged_interval_sql(start, end)})"
+
+
+RAW_IN_INTERVAL = raw_in_interval_sql()
+
+STAGED_INTERVAL = staged_interval_sql()
 
 RAW_PRICES_IN_CENTS = f"""
 SELECT ticker, date, {cents_sql('open')} AS open_price, {cents_sql('high')} AS high_price,
@@ -39,14 +64,10 @@ DATE_TEXTS = f"""
 SELECT DISTINCT date AS date_text, {iso_day_sql('date')} AS report_date
 FROM raw_bars WHERE date IS NOT NULL"""
 
-STAGED_OUTSIDE_INTERVAL = """
-SELECT * FROM staged_prices
-WHERE NOT coalesce(report_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30', false)"""
+STAGED_OUTSIDE_INTERVAL = staged_outside_interval_sql()
 
 STAGED_AFTER_APPEND = f"""
 SELECT report_date, open_price, close_price, high_price, low_price, volume, ticker FROM staged_prices
 UNION ALL ({STAGED_INTERVAL})"""
 
-STAGED_AFTER_RESTAGE = f"""
-({STAGED_OUTSIDE_INTERVAL})
-UNION ALL ({STAGED_INTERVAL})"""
+STAGED_AFTER_RESTAGE = staged_after_restage_sql()

@@ -8,6 +8,7 @@ parameters, without Spark.
 from barsmith.operators import metrics_sql as m
 from barsmith.operators import report_sql as r
 from barsmith.operators import staging_sql as s
+from barsmith.plans import jobs_sql as j
 from barsmith.sources import landing_sql as ld
 from barsmith.sources import provider_sql as p
 
@@ -43,4 +44,15 @@ ORACLE_SQL: dict[str, str] = {
     "extract_request_plan": p.EXTRACT_PLAN,
     "lookback_window": p.LOOKBACK_RANGES,
     "batch_id": p.REQUEST_BATCH_IDS,
+    "stage_interval": j.STAGED_AFTER_INTERVAL_RUN,
+    "staging_append": j.STAGED_AFTER_APPEND_RUN,
+    "build_mart": j.MART_AFTER_BUILD,
+    "interval_backfill": j.MART_AFTER_BUILD,
+    "raw_append": j.RAW_AFTER_APPEND_RUN,
+    "raw_range_replace": j.RAW_AFTER_REPLAY,
+    "rebuild_from_landing": j.MART_AFTER_REBUILD_FROM_LANDING,
+    "ingest_quotes": j.RAW_AFTER_INGEST,
+    "report_write": j.REPORT_WRITTEN,
+    "report_refresh": j.REPORT_REFRESHED,
+    "daily_run": j.REPORT_AFTER_DAILY_RUN,
 }
