@@ -286,3 +286,11 @@ def scheduled_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.scheduled_catch_up(store, _t(spark, folder, "ticker_universe"),
                                    _t(spark, folder, "provider_history"), CATCH_UP_FIRST,
                                    CATCH_UP_LAST, landing_root=f"{store.root}/landing")
+
+
+def landing_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from barsmith.streaming.landing_stream import landing_stream_refresh as run_stream
+
+    store = _store(spark, folder, "landing-stream")
+    return run_stream(spark, store, _t(spark, folder, "extract_requests"), folder,
+                      f"{store.root}/_stream_checkpoint", glob="landed_lines.parquet")

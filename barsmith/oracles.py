@@ -55,4 +55,5 @@ ORACLE_SQL: dict[str, str] = {
     "report_write": j.REPORT_WRITTEN,
     "report_refresh": j.REPORT_REFRESHED,
     "daily_run": j.REPORT_AFTER_DAILY_RUN,
+    "landing_stream_refresh": j.RAW_AFTER_REPLAY,
 }

@@ -238,6 +238,11 @@ def land_batches(normalized: DataFrame, batches: DataFrame, landing_root: str) -
 
 # Landed-file replay: batch and streaming share this.
 
+def ensure_raw(store: TableStore) -> None:
+    """Create the raw table, empty, when it is missing."""
+    store.create_if_missing("raw", RAW_STORED)
+
+
 def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFrame,
                        tag: str) -> dict:
     """Apply newly arrived landed lines to the raw store, as if every file came in order.
