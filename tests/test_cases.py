@@ -248,3 +248,13 @@ def test_range_delete_is_inclusive_and_spares_null_dates(spark):
     raw = raw_frame(spark, STORED)
     out = ranges.raw_range_delete(raw, request(spark)).collect()
     assert {(r.ticker, r.date) for r in out} == {("A", "2024-01-02"), ("A", None), ("B", "2024-01-03")}
+
+
+def test_jdbc_slices_cover_the_range_once():
+    from barsmith.sources.jdbc import month_slices, slice_predicates
+    slices = month_slices(dt.date(2024, 1, 15), dt.date(2024, 3, 3))
+    assert slices == [(dt.date(2024, 1, 15), dt.date(2024, 2, 1)), (dt.date(2024, 2, 1), dt.date(2024, 3, 1)),
+                      (dt.date(2024, 3, 1), dt.date(2024, 3, 4))]
+    assert month_slices(dt.date(2024, 3, 1), dt.date(2024, 2, 1)) == []
+    assert slice_predicates("report_date", dt.date(2024, 12, 5), dt.date(2024, 12, 31)) == [
+        "report_date >= DATE '2024-12-05' AND report_date < DATE '2025-01-01'"]
