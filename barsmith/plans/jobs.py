@@ -243,102 +243,114 @@ def ensure_raw(store: TableStore) -> None:
     store.create_if_missing("raw", RAW_STORED)
 
 
+LOG_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()),
+                           T.StructField("line_no", T.IntegerType()),
+                           T.StructField("line", T.StringType())])
+STATUS_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()),
+                              T.StructField("loads", T.BooleanType()),
+                              T.StructField("first_bad_line", T.IntegerType())])
+LANDED_ROWS = T.StructType([T.StructField("request_id", T.LongType())] + RAW_STORED.fields)
+
+
+def _ensure_partitioned_raw(store: TableStore) -> None:
+    """Rewrite an attached, unpartitioned raw table once into month partitions.
+
+    Every date text is checked on the way, so an invalid one fails the job.
+    """
+    if store.exists("raw") and not _partitioned(store, "raw") and store.partitions("raw"):
+        raw = store.read("raw")
+        checked = raw.withColumn("date", F.when(
+            parse_iso_date("date", "stored date").isNotNull() | F.col("date").isNull(), F.col("date")))
+        store.publish("raw", checked, month_of_text())
+
+
 def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFrame,
                        tag: str) -> dict:
     """Apply newly arrived landed lines to the raw store, as if every file came in order.
 
     The raw store always equals the replay, in ``(requested_at, request_id)``
-    order, of every loadable file received so far onto ``raw_base``. Only the
-    ``(ticker, day)`` keys that the arriving files can change are recomputed:
-    the days their requests cover and the days of their rows. A file whose
-    lines arrive in several batches is judged again on all its lines each
-    time, and a file or line received twice is harmless. Returns counts of
-    the files seen in this batch.
+    order, of every loadable file received so far onto ``raw_base``. Each
+    call judges only the files that received new lines, on all their lines
+    so far, so a file cut across batches is judged whole and a line received
+    twice is ignored. Only the ``(ticker, day)`` keys those files can change
+    are recomputed: the days their requests cover and the days of their old
+    and new rows. Only the month partitions holding such keys are read and
+    rewritten. Returns the number of files judged.
     """
-    store.create_if_missing("raw", RAW_STORED)
+    ensure_raw(store)
+    _ensure_partitioned_raw(store)
     if not store.exists("raw_base"):
         store.alias("raw_base", "raw")
-    store.create_if_missing("landing_log", T.StructType(
-        [T.StructField("request_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
-         T.StructField("line", T.StringType())]))
-    store.create_if_missing("file_status", T.StructType(
-        [T.StructField("request_id", T.LongType()), T.StructField("loads", T.BooleanType()),
-         T.StructField("first_bad_line", T.IntegerType())]))
+    store.create_if_missing("landing_log", LOG_SCHEMA)
+    store.create_if_missing("file_status", STATUS_SCHEMA)
+    store.create_if_missing("landed_rows", LANDED_ROWS)
 
     incoming = new_lines.select("request_id", "line_no", "line").dropDuplicates(["request_id", "line_no"])
     log = store.read("landing_log")
-    fresh = incoming.join(log.select("request_id", "line_no"), ["request_id", "line_no"], "left_anti")
-    store.replace_partitions("landing_log", fresh, F.lit(tag), [tag])
-    log = store.read("landing_log")
-
-    arrived = incoming.select("request_id").distinct()
-    judged = landing.judged_lines(log.join(arrived, "request_id", "left_semi"))
+    if store.partitions("landing_log"):
+        seen = log.select("request_id", "line_no").join(
+            incoming.select("request_id").distinct(), "request_id", "left_semi")
+        incoming = incoming.join(seen, ["request_id", "line_no"], "left_anti")
+    incoming = cut_lineage(incoming)
+    arrived = cut_lineage(incoming.select("request_id").distinct())
+    if arrived.isEmpty():
+        return {"files": 0}
+    store.replace_partitions("landing_log", incoming, F.lit(tag), [tag])
+
+    judged = cut_lineage(landing.judged_lines(
+        store.read("landing_log").join(arrived, "request_id", "left_semi")))
     verdicts = judged.groupBy("request_id").agg(F.first("loads").alias("loads"),
                                                 F.min("first_bad_line").alias("first_bad_line"))
-    status_old = store.read("file_status")
-    status = status_old.join(arrived, "request_id", "left_anti").unionByName(verdicts)
+    status = store.read("file_status").join(arrived, "request_id", "left_anti").unionByName(verdicts)
     store.publish("file_status", status)
-    status = store.read("file_status")
 
     keyed = requests.select("request_id", "ticker", "range_start", "range_end",
                             landing.apply_order("requested_at", "request_id").alias("apply_order"))
-    applied = keyed.join(status.where("loads").select("request_id"), "request_id")
-    arrived_requests = keyed.join(arrived, "request_id")
     arrived_rows = (landing._typed(judged.where(F.col("loads") & (F.col("line_no") > 0)))
-                    .join(keyed.select("request_id", "apply_order"), "request_id"))
-
-    touched_keys = (provider.request_days(arrived_requests).select("ticker", F.col("day").alias("_day"))
-                    .unionByName(arrived_rows.select("ticker", F.to_date("date").alias("_day"))
-                                 .where(F.col("_day").isNotNull()))
-                    .distinct())
-    touched_keys = cut_lineage(touched_keys)
-    bounds = touched_keys.agg(F.min("_day"), F.max("_day")).first()
-    arrived_orders = arrived_requests.select("apply_order")
-
-    current = store.read("raw").withColumn("_day", parse_iso_date("date", "stored date"))
-    leaving = (current.join(touched_keys, ["ticker", "_day"], "left_semi")
-               .unionByName(current.join(arrived_orders, "apply_order", "left_semi")))
-    months = sorted({r[0] for r in leaving.select(month_of_text().alias("m")).distinct().collect()}
-                    | ({r[0] for r in touched_keys.select(month_of_day("_day").alias("m"))
-                        .distinct().collect()}))
-    if not months:
-        return {"files": verdicts.count()}
-
-    # Candidates at the touched keys: base rows and rows of every loadable file there.
-    lo, hi = bounds[0], bounds[1]
-    nearby = applied.where((F.col("range_start") <= F.lit(hi)) & (F.col("range_end") > F.lit(lo)))
-    nearby = nearby.join(touched_keys.select("ticker").distinct(), "ticker", "left_semi")
-    nearby_rows = (landing._typed(landing.judged_lines(log.join(nearby.select("request_id"),
-                                                                 "request_id", "left_semi"))
-                                  .where(F.col("loads") & (F.col("line_no") > 0)))
-                   .join(nearby.select("request_id", "apply_order"), "request_id"))
-    other_rows = (nearby_rows.withColumn("_day", F.to_date("date"))
-                  .join(touched_keys, ["ticker", "_day"], "left_semi"))
-    null_day_rows = arrived_rows.where(F.col("date").isNull()).withColumn("_day", F.lit(None).cast("date"))
-    base = store.read("raw_base").withColumn("_day", parse_iso_date("date", "stored date"))
-    base_rows = base.join(touched_keys, ["ticker", "_day"], "left_semi")
-    candidates = (base_rows.select(*RAW_COLUMNS, "_day", "apply_order")
-                  .unionByName(other_rows.select(*RAW_COLUMNS, "_day", "apply_order"))
-                  .unionByName(null_day_rows.select(*RAW_COLUMNS, "_day", "apply_order")))
-    cover = last_cover(nearby).join(touched_keys, ["ticker", "_day"], "left_semi")
-    judged_rows = candidates.join(cover, ["ticker", "_day"], "left")
-    survives = F.col("_last").isNull() | (F.col("apply_order") >= F.col("_last"))
-    recomputed = judged_rows.where(F.coalesce(survives, F.lit(False))).select(*RAW_STORED.fieldNames())
-
-    untouched = (current.where(month_of_text().isin(months))
-                 .join(touched_keys, ["ticker", "_day"], "left_anti")
-                 .join(arrived_orders, "apply_order", "left_anti")
-                 .select(*RAW_STORED.fieldNames()))
-    # Null-date rows never match a key and are kept by the anti-joins unless they came from
-    # an arriving file, in which case they are re-added above when the file still loads.
-    if not _partitioned(store, "raw"):
-        everything = (current.join(touched_keys, ["ticker", "_day"], "left_anti")
-                      .join(arrived_orders, "apply_order", "left_anti")
-                      .select(*RAW_STORED.fieldNames()).unionByName(recomputed))
-        store.publish("raw", everything, month_of_text())
+                    .join(keyed.select("request_id", "apply_order"), "request_id")
+                    .select("request_id", *RAW_STORED.fieldNames()))
+    old_rows = store.read("landed_rows").join(arrived, "request_id", "left_semi")
+
+    def day_keys(df: DataFrame) -> DataFrame:
+        return df.select("ticker", F.to_date("date").alias("_day")).where(F.col("_day").isNotNull())
+
+    arrived_requests = keyed.join(arrived, "request_id")
+    touched = cut_lineage(
+        provider.request_days(arrived_requests).select("ticker", F.col("day").alias("_day"))
+        .unionByName(day_keys(arrived_rows)).unionByName(day_keys(old_rows)).distinct())
+    summary = touched.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi"),
+                          F.collect_set(month_of_day("_day")).alias("months")).first()
+    months = sorted(set(summary["months"] or []) | {NO_DATE})
+
+    # Parsed rows of every loadable file, kept by month for the touched months.
+    landed = (store.read("landed_rows", months).join(arrived, "request_id", "left_anti")
+              .unionByName(arrived_rows))
+    store.replace_partitions("landed_rows", landed, month_of_text(), months)
+    landed = store.read("landed_rows", months)
+
+    orders = arrived_requests.select("apply_order")
+    current = store.read("raw", months).withColumn("_day", F.to_date("date"))
+    untouched = (current.join(touched, ["ticker", "_day"], "left_anti")
+                 .join(orders, "apply_order", "left_anti").drop("_day"))
+    base = store.read("raw_base", months).withColumn("_day", F.to_date("date"))
+    from_files = landed.withColumn("_day", F.to_date("date"))
+    candidates = (base.join(touched, ["ticker", "_day"], "left_semi")
+                  .unionByName(from_files.join(touched, ["ticker", "_day"], "left_semi").drop("request_id"))
+                  .unionByName(from_files.where(F.col("_day").isNull())
+                               .join(arrived, "request_id", "left_semi").drop("request_id")))
+    if summary["lo"] is not None:
+        loadable = keyed.join(store.read("file_status").where("loads").select("request_id"), "request_id")
+        nearby = (loadable.where((F.col("range_start") <= F.lit(summary["hi"]))
+                                 & (F.col("range_end") > F.lit(summary["lo"])))
+                  .join(touched.select("ticker").distinct(), "ticker", "left_semi"))
+        cover = last_cover(nearby).join(touched, ["ticker", "_day"], "left_semi")
     else:
-        store.replace_partitions("raw", untouched.unionByName(recomputed), month_of_text(), months)
-    return {"files": verdicts.count()}
+        cover = touched.select("ticker", "_day", F.lit(None).cast("decimal(38,0)").alias("_last")).limit(0)
+    survives = F.col("_last").isNull() | (F.col("apply_order") >= F.col("_last"))
+    recomputed = (candidates.join(cover, ["ticker", "_day"], "left")
+                  .where(F.coalesce(survives, F.lit(False))).select(*RAW_STORED.fieldNames()))
+    store.replace_partitions("raw", untouched.unionByName(recomputed), month_of_text(), months)
+    return {"files": judged.select("request_id").distinct().count()}
 
 
 def raw_range_replace(store: TableStore, requests: DataFrame, lines: DataFrame,

@@ -112,10 +112,15 @@ class TableStore:
     def partitions(self, name: str) -> dict[str, str]:
         return dict(self.manifest(name)["partitions"])
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, only: list[str] | None = None) -> DataFrame:
+        """The live rows of ``name``; with ``only``, just those partitions are scanned."""
         m = self.manifest(name)
         schema = T.StructType.fromJson(json.loads(m["schema"]))
-        paths = list(m["partitions"].values())
+        parts = m["partitions"]
+        if only is not None and "all" not in parts:
+            wanted = set(only)
+            parts = {k: v for k, v in parts.items() if k in wanted}
+        paths = list(parts.values())
         if not paths:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema)
