@@ -190,6 +190,9 @@ class TableStore:
         if partition is None:
             df.write.mode("error").parquet(folder)
             return {"all": folder}
-        tagged = df.withColumn(_PART, partition)
+        # Rebalancing on the partition column lets adaptive execution gather each
+        # partition into few tasks, splitting only oversized ones, so every
+        # partition gets a few large files instead of one file per task.
+        tagged = df.withColumn(_PART, partition).hint("rebalance", _PART)
         tagged.write.mode("error").partitionBy(_PART).parquet(folder)
         return self._list_partitions(folder)
