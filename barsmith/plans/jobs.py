@@ -77,10 +77,12 @@ def stage_interval(store: TableStore, start, end) -> DataFrame:
     start, end = _as_date(start), _as_date(end)
     store.create_if_missing("staged", STAGED)
     staged = store.read("staged")
-    raw = store.read("raw").select(*RAW_COLUMNS)
+    months = months_between(start, end)
+    # A partitioned raw store was checked when written, so only the interval's
+    # months are read; an attached raw table is read, and checked, in full.
+    raw = store.read("raw", months if _partitioned(store, "raw") else None).select(*RAW_COLUMNS)
     if _partitioned(store, "staged") or not store.partitions("staged"):
-        months = months_between(start, end)
-        in_months = staged.where(month_of_day().isin(months))
+        in_months = store.read("staged", months)
         changed = staging.stage_interval(in_months, raw, start, end)
         if not months:
             # A reversed interval replaces nothing, but raw dates are still checked.
@@ -200,7 +202,8 @@ def ingest_quotes(store: TableStore, universe: DataFrame, provider_history: Data
         "date", *[nan_to_null(c).alias(c) for c in ("open", "high", "low", "close")],
         "volume", "ticker", F.lit(None).cast("decimal(38,0)").alias("apply_order"))
     last = end - dt.timedelta(days=1)
-    current = store.read("raw")
+    months = months_between(start, last)
+    current = store.read("raw", months if _partitioned(store, "raw") else None)
     checked = current.withColumn("_day", parse_iso_date("date", "stored date"))
     active = plan.select("ticker", F.lit(True).alias("_active"))
     marked = checked.join(active, "ticker", "left")
@@ -208,8 +211,7 @@ def ingest_quotes(store: TableStore, universe: DataFrame, provider_history: Data
                          F.lit(False))
     kept = marked.where(~covered).select(*RAW_STORED.fieldNames())
     if _partitioned(store, "raw"):
-        months = months_between(start, last)
-        new_rows = kept.where(month_of_text().isin(months)).unionByName(added)
+        new_rows = kept.unionByName(added)
         store.replace_partitions("raw", new_rows, month_of_text(), months)
     else:
         store.publish("raw", kept.unionByName(added), month_of_text())
