@@ -258,3 +258,32 @@ def test_jdbc_slices_cover_the_range_once():
     assert month_slices(dt.date(2024, 3, 1), dt.date(2024, 2, 1)) == []
     assert slice_predicates("report_date", dt.date(2024, 12, 5), dt.date(2024, 12, 31)) == [
         "report_date >= DATE '2024-12-05' AND report_date < DATE '2025-01-01'"]
+
+
+def test_landed_files_read_back_to_the_normalized_rows(spark, data_root):
+    """Writing landed files and loading them again gives back the provider rows."""
+    import os
+    from barsmith.sources import provider
+    from barsmith.sources.tables import read_table
+    folder = os.path.join(data_root, "odd")
+    requests = read_table(spark, folder, "extract_requests")
+    normalized = provider.normalize_provider_bars(
+        provider.quote_history_source(requests, read_table(spark, folder, "provider_history")))
+    files = landing.landing_files(requests, normalized)
+    winners = landing.landing_files(requests, normalized).where("line_no = 0").count()
+    assert winners == requests.select(batch_id("ticker", "range_start", "range_end")).distinct().count()
+    headers = files.where("line_no = 0").select("line").distinct().collect()
+    assert [r.line for r in headers] == [landing.LANDING_HEADER]
+    # Re-read every file through the loader, keyed by batch id instead of request id.
+    ids = files.select("batch_id").distinct().withColumn("request_id", F.xxhash64("batch_id"))
+    as_lines = files.join(ids, "batch_id").select("request_id", "line_no", "line", "batch_id")
+    loaded = landing.landing_csv_read(as_lines.drop("batch_id"))
+    assert loaded.count() == files.where("line_no > 0").count()
+    named = requests.select("request_id", batch_id("ticker", "range_start", "range_end").alias("batch_id"),
+                            landing.apply_order("requested_at", "request_id").alias("o"))
+    last = named.groupBy("batch_id").agg(F.max_by("request_id", "o").alias("request_id"))
+    want = (normalized.join(last, "request_id")
+            .select("date", *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("open", "high", "low", "close")],
+                    "volume", "ticker"))
+    got = loaded.select("date", "open", "high", "low", "close", "volume", "ticker")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
