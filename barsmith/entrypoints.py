@@ -120,7 +120,11 @@ def round_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.drop_overlap(_t(spark, folder, "staged_prices"), DEFAULT_START, DEFAULT_END)
+    from barsmith.plans import jobs
+    from barsmith.schemas import STAGED_COLUMNS
+
+    store = _store(spark, folder, "drop-overlap")
+    return jobs.drop_overlap(store, DEFAULT_START, DEFAULT_END).select(*STAGED_COLUMNS)
 
 
 # Landing and raw ranges.
@@ -135,11 +139,19 @@ def landing_batch_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_range_delete(spark: SparkSession, folder: str) -> DataFrame:
-    return ranges.raw_range_delete(_t(spark, folder, "raw_bars"), _t(spark, folder, "extract_requests"))
+    from barsmith.plans import jobs
+
+    store = _store(spark, folder, "raw-range-delete")
+    return jobs.raw_range_delete(store, _t(spark, folder, "extract_requests"))
 
 
 def batch_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return ranges.batch_snapshot(_t(spark, folder, "extract_requests"), _t(spark, folder, "landed_lines"))
+    from barsmith.plans import jobs
+    from barsmith.session import scratch_folder
+
+    root = scratch_folder(spark, "batch-snapshot")
+    jobs.write_batch_snapshots(_t(spark, folder, "extract_requests"), _t(spark, folder, "landed_lines"), root)
+    return jobs.read_batch_snapshots(spark, root)
 
 
 # Provider and requests.
@@ -170,8 +182,13 @@ def batch_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_csv_write(spark: SparkSession, folder: str) -> DataFrame:
+    from barsmith.plans import jobs
+    from barsmith.session import scratch_folder
+
     requests = _t(spark, folder, "extract_requests")
-    return landing.landing_files(requests, normalize_provider_bars(spark, folder))
+    root = scratch_folder(spark, "landing-files")
+    jobs.write_landing_files(landing.landing_files(requests, normalize_provider_bars(spark, folder)), root)
+    return landing.read_landed_files(spark, f"{root}/files")
 
 
 # Jobs: each runs against a fresh table store seeded with the folder's tables.
@@ -221,7 +238,10 @@ def interval_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_append(spark: SparkSession, folder: str) -> DataFrame:
-    return ranges.raw_append(_t(spark, folder, "raw_bars"), _t(spark, folder, "landed_lines"))
+    from barsmith.plans import jobs
+
+    store = _store(spark, folder, "raw-append")
+    return jobs.raw_append(store, _t(spark, folder, "landed_lines"))
 
 
 def raw_range_replace(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from barsmith.functions.dates import parse_iso_date
 from barsmith.functions.prices import nan_to_null
 from barsmith.operators import metrics, report, staging
+from barsmith.operators import ranges
 from barsmith.operators.ranges import last_cover
 from barsmith.plans.store import TableStore
 from barsmith.session import cut_lineage
@@ -431,3 +432,67 @@ def scheduled_catch_up(store: TableStore, universe: DataFrame, provider_history:
             done.add(day)
         day += dt.timedelta(days=1)
     return report_rows(store)
+
+
+# Single-step jobs over the raw store and the landing area.
+
+def raw_range_delete(store: TableStore, requests: DataFrame) -> DataFrame:
+    """Rewrite the raw store without the rows each request's range covers (ends inclusive).
+
+    The rewrite is published with one manifest swap; deleting twice equals
+    deleting once. Every stored date text is checked.
+    """
+    ensure_raw(store)
+    store.publish("raw", _delete_covered(store.read("raw"), requests), month_of_text())
+    return store.read("raw").select(*RAW_COLUMNS)
+
+
+def _delete_covered(current: DataFrame, requests: DataFrame) -> DataFrame:
+    covered = (provider.request_days(requests.select("ticker", "range_start", "range_end"),
+                                     end_inclusive=True)
+               .select("ticker", F.col("day").alias("_day")).distinct())
+    checked = current.withColumn("_day", parse_iso_date("date", "stored date"))
+    checked = checked.withColumn("date", F.when(F.col("_day").isNotNull() | F.col("date").isNull(),
+                                                F.col("date")))
+    return checked.join(covered, ["ticker", "_day"], "left_anti").select(*RAW_STORED.fieldNames())
+
+
+def raw_append(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Append every loadable landed file to the raw store; nothing is removed."""
+    ensure_raw(store)
+    added = (landing.landing_csv_read(lines).select(*RAW_COLUMNS)
+             .withColumn("apply_order", F.lit(None).cast("decimal(38,0)")))
+    store.publish("raw", store.read("raw").unionByName(added), month_of_text())
+    return store.read("raw").select(*RAW_COLUMNS)
+
+
+def write_batch_snapshots(requests: DataFrame, lines: DataFrame, root: str) -> None:
+    """Recreate one snapshot folder per batch id from its latest landed file.
+
+    ``<root>/snapshots/batch_id=<id>`` holds the rows; a batch whose latest
+    file does not load is listed with zero rows in ``<root>/snapshot_index``,
+    since an empty folder cannot be written.
+    """
+    rows = ranges.batch_snapshot(requests, lines)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(f"{root}/snapshots"))
+    counts = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    index = (ranges.latest_batches(requests, lines).join(counts, "batch_id", "left")
+             .select("batch_id", "request_id", "loads", F.coalesce("rows", F.lit(0)).alias("rows")))
+    index.write.mode("overwrite").parquet(f"{root}/snapshot_index")
+
+
+def read_batch_snapshots(spark, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/snapshots").select("batch_id", *RAW_COLUMNS)
+
+
+def write_landing_files(lines: DataFrame, root: str) -> None:
+    """Write each batch's landed text as one file ``<root>/files/batch_id=<id>/part-*``.
+
+    ``lines`` holds ``batch_id, line_no, line``; a file of the same batch id
+    is replaced, others stay.
+    """
+    text = (lines.repartition("batch_id").sortWithinPartitions("batch_id", "line_no")
+            .select("batch_id", F.col("line").alias("value")))
+    (text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").text(f"{root}/files"))
