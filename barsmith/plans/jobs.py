@@ -90,11 +90,19 @@ def stage_interval(store: TableStore, start, end) -> DataFrame:
             staging.stage_prices(raw, start, end).count()
             return store.read("staged")
         store.replace_partitions("staged", changed, month_of_day(), months)
+        _after_staging(store, months)
     else:
         store.publish("staged", staging.stage_interval(staged, raw, start, end), month_of_day())
+        _after_staging(store, None)
     return store.read("staged")
 
 
+def _after_staging(store: TableStore, months: list[str] | None) -> None:
+    """Keep the conflict list in step with the staged table when one is kept."""
+    if store.exists("staged_conflicts"):
+        refresh_conflicts(store, months)
+
+
 def staging_append(store: TableStore, start, end) -> DataFrame:
     """Append the staged rows of ``[start, end]`` without removing anything first."""
     start, end = _as_date(start), _as_date(end)
@@ -107,10 +115,12 @@ def staging_append(store: TableStore, start, end) -> DataFrame:
         if months:
             old = store.read("staged").where(month_of_day().isin(months))
             store.replace_partitions("staged", old.unionByName(fresh), month_of_day(), months)
+            _after_staging(store, months)
         else:
             fresh.count()
     else:
         store.publish("staged", store.read("staged").unionByName(fresh), month_of_day())
+        _after_staging(store, None)
     return store.read("staged")
 
 
@@ -119,6 +129,7 @@ def drop_overlap(store: TableStore, start, end, date_column: str = "report_date"
     start, end = _as_date(start), _as_date(end)
     staged = store.read("staged")
     store.publish("staged", staging.drop_overlap(staged, start, end, date_column), month_of_day())
+    _after_staging(store, None)
     return store.read("staged")
 
 
@@ -135,44 +146,99 @@ def build_mart(store: TableStore, start, end) -> DataFrame:
     return rebuild_mart(store)
 
 
-def interval_backfill(store: TableStore, start, end) -> DataFrame:
-    """Restage ``[start, end]`` and rewrite only the mart partitions it can affect.
+CONTEXT_DAYS = 190
+
+
+def refresh_conflicts(store: TableStore, months: list[str] | None = None) -> None:
+    """Keep ``staged_conflicts``: the staged dates whose rows disagree, by month.
+
+    With ``months`` only those months are recomputed; otherwise, or when the
+    table is missing, it is rebuilt from the whole staged table.
+    """
+    def conflicts(staged: DataFrame) -> DataFrame:
+        return metrics.daily_rows(staged).where("conflict").select("ticker", "report_date")
+
+    if months is None or not _partitioned(store, "staged_conflicts"):
+        store.publish("staged_conflicts", conflicts(store.read("staged")), month_of_day())
+    elif months:
+        store.replace_partitions("staged_conflicts", conflicts(store.read("staged", months)),
+                                 month_of_day(), months)
+
+
+def _rejected(store: TableStore) -> DataFrame:
+    return store.read("staged_conflicts").select("ticker").distinct()
+
+
+def interval_backfill(store: TableStore, start, end, context_days: int = CONTEXT_DAYS) -> DataFrame:
+    """Restage ``[start, end]`` and rewrite only the mart rows the change can affect.
 
     A ticker's metrics can change from ``start`` through the 51st row after
-    the interval, because the windows look back at most 51 rows; tickers
-    whose rejection status changes are rewritten whole. The affected rows are
-    recomputed and only the months holding them are rewritten; every other
-    mart partition keeps its files. Without a partitioned mart this is a
-    full rebuild.
+    the interval, since the windows look back at most 51 rows; a ticker whose
+    rejection status flips changes as a whole. The metrics are recomputed on
+    the staged months within ``context_days`` of the interval, which holds the
+    51 rows of history each affected row needs for almost every ticker; a
+    ticker whose history or following rows do not fit (a long halt, a late
+    listing) is recomputed from its whole history. Only the months holding
+    affected rows are rewritten; every other mart partition keeps its files.
+    Without a partitioned mart this is a full rebuild.
     """
     start, end = _as_date(start), _as_date(end)
-    before = store.read("staged") if store.exists("staged") else None
-    stage_interval(store, start, end)
-    if not _partitioned(store, "mart") or before is None:
+    if not _partitioned(store, "mart") or not store.exists("staged"):
+        stage_interval(store, start, end)
+        refresh_conflicts(store)
         return rebuild_mart(store)
-    after = store.read("staged")
-    status_before = metrics.rejected_dates(before).select("ticker").distinct()
-    status_after = metrics.rejected_dates(after).select("ticker").distinct()
-    flipped = (status_before.join(status_after, "ticker", "left_anti")
-               .unionByName(status_after.join(status_before, "ticker", "left_anti")))
-    after_end = (metrics.daily_rows(after).where(F.col("report_date") > F.lit(end))
-                 .select("ticker", "report_date",
-                         F.row_number().over(metrics.ticker_dates()).alias("_rank")))
-    follow = after_end.where(F.col("_rank") <= metrics.LONG_WIDTH).select("ticker", "report_date")
-    in_interval = F.col("report_date").between(F.lit(start), F.lit(end))
-    new_mart = metrics.mart(metrics.closing_metrics(after))
-    old_mart = store.read("mart")
-
-    def affected(df: DataFrame) -> DataFrame:
-        by_span = df.where(in_interval).unionByName(df.join(follow, ["ticker", "report_date"], "left_semi"))
-        return by_span.unionByName(df.join(flipped, "ticker", "left_semi"))
-
-    touched = [r[0] for r in affected(old_mart).unionByName(affected(new_mart))
-               .select(month_of_day().alias("m")).distinct().collect()]
+    if not store.exists("staged_conflicts"):
+        refresh_conflicts(store)
+    rejected_before = cut_lineage(_rejected(store))
+    stage_interval(store, start, end)
+    rejected_after = cut_lineage(_rejected(store))
+    flipped = cut_lineage(rejected_before.join(rejected_after, "ticker", "left_anti")
+                          .unionByName(rejected_after.join(rejected_before, "ticker", "left_anti")))
+
+    lo, hi = start - dt.timedelta(days=context_days), end + dt.timedelta(days=context_days)
+    window_months = months_between(lo, hi)
+    context = store.read("staged", window_months).join(rejected_after, "ticker", "left_anti")
+    daily = metrics.daily_rows(context).select("ticker", "report_date")
+    first_month, last_month = window_months[0], window_months[-1]
+    sides = daily.groupBy("ticker").agg(
+        F.count(F.when(F.col("report_date") < F.lit(start), True)).alias("before"),
+        F.count(F.when(F.col("report_date") > F.lit(end), True)).alias("after"))
+    short = sides.where((F.col("before") < metrics.LONG_WIDTH) | (F.col("after") < metrics.LONG_WIDTH))
+    outside = (store.read("staged").where(~month_of_day().isin(window_months))
+               .select("ticker", month_of_day().alias("_m")).join(short, "ticker"))
+    needs_history = cut_lineage(outside.where(
+        ((F.col("_m") < first_month) & (F.col("before") < metrics.LONG_WIDTH))
+        | ((F.col("_m") > last_month) & (F.col("after") < metrics.LONG_WIDTH)))
+        .select("ticker").distinct())
+
+    whole = store.read("staged")
+    from_history_tickers = cut_lineage(needs_history.unionByName(flipped).distinct())
+    from_context = metrics.closing_metrics(context.join(from_history_tickers, "ticker", "left_anti"))
+    from_history = metrics.closing_metrics(
+        whole.join(from_history_tickers, "ticker", "left_semi").join(rejected_after, "ticker", "left_anti"))
+    recomputed = cut_lineage(metrics.mart(from_context).unionByName(metrics.mart(from_history)))
+
+    # Affected rows: the interval, the first 51 rows after it, and flipped tickers.
+    follow = (recomputed.where(F.col("report_date") > F.lit(end))
+              .select("ticker", "report_date",
+                      F.row_number().over(metrics.ticker_dates()).alias("_rank"))
+              .where(F.col("_rank") <= metrics.LONG_WIDTH).drop("_rank"))
+    in_span = F.col("report_date").between(F.lit(start), F.lit(end))
+    fresh = (recomputed.where(in_span)
+             .unionByName(recomputed.join(follow, ["ticker", "report_date"], "left_semi"))
+             .unionByName(recomputed.join(flipped, "ticker", "left_semi"))
+             .distinct())
+    old = store.read("mart")
+    stale = (old.where(in_span).select("ticker", "report_date")
+             .unionByName(follow)
+             .unionByName(old.join(flipped, "ticker", "left_semi").select("ticker", "report_date")))
+    touched = sorted({r[0] for r in stale.unionByName(fresh.select("ticker", "report_date"))
+                      .select(month_of_day().alias("m")).distinct().collect()})
     if not touched:
         return store.read("mart")
-    fresh = new_mart.where(month_of_day().isin(touched))
-    store.replace_partitions("mart", fresh, month_of_day(), touched)
+    kept = (store.read("mart", touched).join(stale, ["ticker", "report_date"], "left_anti")
+            .join(flipped, "ticker", "left_anti"))
+    store.replace_partitions("mart", kept.unionByName(fresh), month_of_day(), touched)
     return store.read("mart")
 
 

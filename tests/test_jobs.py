@@ -187,3 +187,38 @@ def test_closing_metrics_plan_has_no_join_and_no_python(spark, folder):
     assert "Join" not in plan
     assert "Python" not in plan
     assert plan.count("Exchange") <= 2
+
+
+def test_backfill_handles_halts_and_rejection_flips(spark, tmp_path):
+    """Made-up tickers: a long trading halt, a conflict appearing and a conflict resolved."""
+    from decimal import Decimal
+    from barsmith.schemas import STAGED
+
+    def bars(ticker, days, bump=0.0):
+        return [(d.isoformat(), 1.0, 2.0, 0.5, 10.0 + i * 0.37 + bump, 100.0, ticker) for i, d in enumerate(days)]
+
+    def weekdays(a, b):
+        d, out = a, []
+        while d <= b:
+            if d.weekday() < 5:
+                out.append(d)
+            d += dt.timedelta(days=1)
+        return out
+
+    span = weekdays(dt.date(2023, 1, 2), dt.date(2024, 12, 31))
+    halted = [d for d in span if not (dt.date(2023, 3, 1) <= d <= dt.date(2024, 2, 20))]
+    raw_rows = bars("STEADY", span) + bars("HALT", halted) + bars("NEWBAD", span) + bars("FIXED", span)
+    raw_rows.append(("2024-03-05", 1.0, 2.0, 0.5, 99.0, 100.0, "NEWBAD"))  # second close on one day
+    raw = spark.createDataFrame([r + (None,) for r in raw_rows], jobs.RAW_STORED)
+    staged_rows = [(dt.date.fromisoformat(r[0]), None, Decimal(str(round(r[4], 2))), None, None, r[5], r[6])
+                   for r in bars("STEADY", span) + bars("HALT", halted) + bars("NEWBAD", span) + bars("FIXED", span)]
+    staged_rows.append((dt.date(2024, 3, 6), None, Decimal("1.00"), None, None, 100.0, "FIXED"))
+    store = TableStore(spark, str(tmp_path / "flip"))
+    store.publish("raw", raw, jobs.month_of_text())
+    store.publish("staged", spark.createDataFrame(staged_rows, STAGED), jobs.month_of_day())
+    jobs.rebuild_mart(store)
+    assert store.read("mart").where("ticker = 'FIXED'").count() == 0
+    got = rows(jobs.interval_backfill(store, "2024-03-01", "2024-03-31"))
+    want = rows(metrics.closing_metrics(store.read("staged")))
+    assert got == want
+    assert {r[0] for r in got} == {"STEADY", "HALT", "FIXED"}
