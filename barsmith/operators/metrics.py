@@ -125,11 +125,12 @@ def exact_mean(total: Column, count: Column) -> Column:
     The divisor is cast to ``decimal(15,0)`` so that Spark's decimal division
     yields scale 18 directly, with a single half-up rounding.
     """
-    return F.when(count > 0, (total.cast("decimal(22,2)") / count.cast("decimal(15,0)")).cast(AVERAGE))
+    divisor = F.nullif(count, F.lit(0)).cast("decimal(15,0)")
+    return (total.cast("decimal(22,2)") / divisor).cast(AVERAGE)
 
 
 def double_mean(total: Column, count: Column) -> Column:
-    return F.when(count > 0, total.cast("double") / count)
+    return total.cast("double") / F.nullif(count, F.lit(0)).cast("double")
 
 
 def trailing_mean(width: int, close: str = "close_price", as_double: bool = False) -> Column:
