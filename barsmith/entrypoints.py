@@ -76,6 +76,10 @@ def grouped_band_average(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.grouped_band_average(_t(spark, folder, "staged_prices"))
 
 
+def rejected_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.rejected_dates(_t(spark, folder, "staged_prices"))
+
+
 def staged_duplicate_dates(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.staged_duplicate_dates(_t(spark, folder, "staged_prices"))
 

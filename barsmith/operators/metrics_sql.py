@@ -92,7 +92,7 @@ FROM w c LEFT JOIN w b
 BAND_JOIN_SHORT = band_join_sql(21)
 BAND_JOIN_LONG = band_join_sql(51)
 
-# The reference's own form: three left self-joins on positions, then group by.
+# The self-join form: three left self-joins on positions, then group by.
 GROUPED_BAND_AVERAGE = ACCEPTED_DAILY_ROWS + f""", chunk AS (
   SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY report_date) AS date_index
   FROM staged_prices WHERE ticker NOT IN (SELECT ticker FROM rejected)
@@ -128,3 +128,9 @@ WITH g AS (
 SELECT g.ticker, g.report_date, CAST(g.rows AS BIGINT) AS rows,
        CAST(d.distinct_rows AS BIGINT) AS distinct_rows
 FROM g JOIN d ON d.ticker = g.ticker AND d.report_date = g.report_date"""
+
+REJECTED_DATES = """
+WITH dist AS (SELECT DISTINCT * FROM staged_prices)
+SELECT ticker, report_date, CAST((SELECT count(*) FROM staged_prices s
+                                  WHERE s.ticker = d.ticker AND s.report_date = d.report_date) AS BIGINT) AS rows
+FROM (SELECT ticker, report_date FROM dist GROUP BY ticker, report_date HAVING count(*) > 1) d"""

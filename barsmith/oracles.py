@@ -25,6 +25,7 @@ ORACLE_SQL: dict[str, str] = {
     "band_join_long": m.BAND_JOIN_LONG,
     "grouped_band_average": m.GROUPED_BAND_AVERAGE,
     "staged_duplicate_dates": m.STAGED_DUPLICATE_DATES,
+    "rejected_tickers": m.REJECTED_DATES,
     "report_interval_filter": r.MART_IN_REPORT_RANGE,
     "report_sort": r.MART_SORTED,
     "mart_extract": r.MART_EXTRACT,

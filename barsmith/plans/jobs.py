@@ -339,12 +339,12 @@ def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFr
 
     The raw store always equals the replay, in ``(requested_at, request_id)``
     order, of every loadable file received so far onto ``raw_base``. Each
-    call judges only the files that received new lines, on all their lines
-    so far, so a file cut across batches is judged whole and a line received
+    call checks only the files that received new lines, on all their lines
+    so far, so a file cut across batches is checked whole and a line received
     twice is ignored. Only the ``(ticker, day)`` keys those files can change
     are recomputed: the days their requests cover and the days of their old
     and new rows. Only the month partitions holding such keys are read and
-    rewritten. Returns the number of files judged.
+    rewritten. Returns the number of files checked.
     """
     ensure_raw(store)
     _ensure_partitioned_raw(store)
@@ -366,16 +366,16 @@ def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFr
         return {"files": 0}
     store.replace_partitions("landing_log", incoming, F.lit(tag), [tag])
 
-    judged = cut_lineage(landing.judged_lines(
+    checked = cut_lineage(landing.validated_lines(
         store.read("landing_log").join(arrived, "request_id", "left_semi")))
-    verdicts = judged.groupBy("request_id").agg(F.first("loads").alias("loads"),
+    verdicts = checked.groupBy("request_id").agg(F.first("loads").alias("loads"),
                                                 F.min("first_bad_line").alias("first_bad_line"))
     status = store.read("file_status").join(arrived, "request_id", "left_anti").unionByName(verdicts)
     store.publish("file_status", status)
 
     keyed = requests.select("request_id", "ticker", "range_start", "range_end",
                             landing.apply_order("requested_at", "request_id").alias("apply_order"))
-    arrived_rows = (landing._typed(judged.where(F.col("loads") & (F.col("line_no") > 0)))
+    arrived_rows = (landing._typed(checked.where(F.col("loads") & (F.col("line_no") > 0)))
                     .join(keyed.select("request_id", "apply_order"), "request_id")
                     .select("request_id", *RAW_STORED.fieldNames()))
     old_rows = store.read("landed_rows").join(arrived, "request_id", "left_semi")
@@ -419,7 +419,7 @@ def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFr
     recomputed = (candidates.join(cover, ["ticker", "_day"], "left")
                   .where(F.coalesce(survives, F.lit(False))).select(*RAW_STORED.fieldNames()))
     store.replace_partitions("raw", untouched.unionByName(recomputed), month_of_text(), months)
-    return {"files": judged.select("request_id").distinct().count()}
+    return {"files": checked.select("request_id").distinct().count()}
 
 
 def raw_range_replace(store: TableStore, requests: DataFrame, lines: DataFrame,

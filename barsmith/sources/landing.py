@@ -9,7 +9,7 @@ rejects the whole file and never stops the others.
 
 Plan shape. Lines are hash-partitioned by ``request_id`` once. Repeated
 lines (a file landed twice) are dropped and the file's first bad line is found
-with a window over that same partitioning, so judging every file costs one
+with a window over that same partitioning, so checking every file costs one
 exchange. A file is bounded by its request's date range, so a window
 partition never exceeds one file.
 """
@@ -37,7 +37,7 @@ def _empty_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def judged_lines(lines: DataFrame) -> DataFrame:
+def validated_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines of every file with their fields, a validity flag and the file's verdict.
 
     Adds ``valid`` per line, and per file ``first_bad_line`` (NULL when the
@@ -55,15 +55,15 @@ def judged_lines(lines: DataFrame) -> DataFrame:
     for ok in numbers_ok:
         valid = valid & ok
     is_data = F.col("line_no") > 0
-    judged = data.withColumn("valid", F.when(is_data, F.coalesce(valid, F.lit(False))))
+    checked = data.withColumn("valid", F.when(is_data, F.coalesce(valid, F.lit(False))))
     bad_line = F.when(is_data & ~F.col("valid"), F.col("line_no"))
-    judged = judged.withColumn("first_bad_line", F.min(bad_line).over(Window.partitionBy("request_id")))
-    return judged.withColumn("loads", F.col("first_bad_line").isNull())
+    checked = checked.withColumn("first_bad_line", F.min(bad_line).over(Window.partitionBy("request_id")))
+    return checked.withColumn("loads", F.col("first_bad_line").isNull())
 
 
-def _typed(judged: DataFrame) -> DataFrame:
+def _typed(checked: DataFrame) -> DataFrame:
     f = [F.col("_f").getItem(i) for i in range(LANDED_FIELDS)]
-    return judged.select(
+    return checked.select(
         "request_id", "line_no",
         _empty_to_null(f[0]).alias("date"),
         *[_empty_to_null(f[i + 1]).cast("double").alias(name)
@@ -73,22 +73,22 @@ def _typed(judged: DataFrame) -> DataFrame:
 
 def landing_csv_read(lines: DataFrame) -> DataFrame:
     """Typed raw bars of every file that loads, one row per distinct data line."""
-    judged = judged_lines(lines)
-    return _typed(judged.where(F.col("loads") & (F.col("line_no") > 0)))
+    checked = validated_lines(lines)
+    return _typed(checked.where(F.col("loads") & (F.col("line_no") > 0)))
 
 
 def rejected_files(lines: DataFrame) -> DataFrame:
     """Files that do not load, each with its first bad line number and text."""
-    judged = judged_lines(lines)
-    return (judged.where(F.col("line_no") == F.col("first_bad_line"))
+    checked = validated_lines(lines)
+    return (checked.where(F.col("line_no") == F.col("first_bad_line"))
             .select("request_id", F.col("line_no").alias("first_bad_line"),
                     F.col("line").alias("bad_line")))
 
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """One row per landed file: its data-line count, whether it loads and its first bad line."""
-    judged = judged_lines(lines)
-    return judged.groupBy("request_id").agg(
+    checked = validated_lines(lines)
+    return checked.groupBy("request_id").agg(
         F.count(F.when(F.col("line_no") > 0, True)).alias("data_lines"),
         F.min("first_bad_line").alias("first_bad_line"))
 

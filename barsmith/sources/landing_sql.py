@@ -1,4 +1,4 @@
-"""DuckDB statements for landed files: judging lines, loading files, replacing raw ranges."""
+"""DuckDB statements for landed files: checking lines, loading files, replacing raw ranges."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ def _number_ok(i: int) -> str:
     return f"(f[{i}] = '' OR regexp_full_match(f[{i}], {_NUMBER}))"
 
 
-JUDGED_LINES = f"""
+VALIDATED_LINES = f"""
 WITH l AS (SELECT DISTINCT request_id, line_no, line FROM landed_lines),
 f AS (SELECT request_id, line_no, line, string_split(line, ',') AS f FROM l),
 v AS (
@@ -35,15 +35,15 @@ loaded AS (
   WHERE verdict.first_bad_line IS NULL AND v.line_no > 0
 )"""
 
-LOADED_FILE_ROWS = JUDGED_LINES + "\nSELECT * FROM loaded"
+LOADED_FILE_ROWS = VALIDATED_LINES + "\nSELECT * FROM loaded"
 
-FILE_VALIDATION = JUDGED_LINES + """
+FILE_VALIDATION = VALIDATED_LINES + """
 SELECT request_id, CAST(data_lines AS BIGINT) AS data_lines, first_bad_line IS NULL AS loads,
        CAST(first_bad_line AS INTEGER) AS first_bad_line,
        request_id IN (SELECT request_id FROM extract_requests) AS has_request
 FROM verdict"""
 
-RAW_AFTER_APPEND = JUDGED_LINES + """
+RAW_AFTER_APPEND = VALIDATED_LINES + """
 SELECT date, open, high, low, close, volume, ticker FROM raw_bars
 UNION ALL SELECT date, open, high, low, close, volume, ticker FROM loaded"""
 
@@ -55,7 +55,7 @@ WHERE NOT EXISTS (
 
 # Applied requests are those whose file loads; a row survives unless a request
 # of its ticker applied after the row's own request covers its day.
-RAW_AFTER_RANGE_REPLACE = JUDGED_LINES + f""",
+RAW_AFTER_RANGE_REPLACE = VALIDATED_LINES + f""",
 applied AS (
   SELECT q.* FROM extract_requests q JOIN verdict v USING (request_id)
   WHERE v.first_bad_line IS NULL
@@ -77,7 +77,7 @@ WHERE NOT EXISTS (
 _BATCH_ID = ("replace(q.ticker || '__' || CAST(q.range_start AS VARCHAR) || '_' "
              "|| CAST(q.range_end AS VARCHAR), '-', '')")
 
-BATCH_SNAPSHOTS = JUDGED_LINES + f""",
+BATCH_SNAPSHOTS = VALIDATED_LINES + f""",
 named AS (
   SELECT q.request_id, {_BATCH_ID} AS batch_id,
          row_number() OVER (PARTITION BY {_BATCH_ID}

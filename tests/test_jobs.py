@@ -222,3 +222,27 @@ def test_backfill_handles_halts_and_rejection_flips(spark, tmp_path):
     want = rows(metrics.closing_metrics(store.read("staged")))
     assert got == want
     assert {r[0] for r in got} == {"STEADY", "HALT", "FIXED"}
+
+
+def test_ramp_correction_changes_rows_2_to_53_only(spark, tmp_path):
+    from barsmith.schemas import STAGED
+
+    days = []
+    d = dt.date(2024, 1, 1)
+    while len(days) < 60:
+        if d.weekday() < 5:
+            days.append(d)
+        d += dt.timedelta(days=1)
+    raw = spark.createDataFrame([(x.isoformat(), 1.0, 1.0, 1.0, float(i + 1), 1.0, "RAMP", None)
+                                 for i, x in enumerate(days)], jobs.RAW_STORED)
+    store = TableStore(spark, str(tmp_path / "ramp"))
+    store.publish("raw", raw, jobs.month_of_text())
+    store.publish("staged", spark.createDataFrame([], STAGED), jobs.month_of_day())
+    jobs.build_mart(store, days[0], days[-1])
+    before = {r.report_date: tuple(r) for r in store.read("mart").collect()}
+    corrected = store.read("raw").withColumn(
+        "close", F.when(F.col("date") == days[1].isoformat(), F.lit(20.0)).otherwise(F.col("close")))
+    store.publish("raw", corrected, jobs.month_of_text())
+    after = {r.report_date: tuple(r) for r in jobs.interval_backfill(store, days[1], days[1]).collect()}
+    changed = [i + 1 for i, x in enumerate(days) if before[x] != after[x]]
+    assert changed == list(range(2, 54))
