@@ -169,6 +169,14 @@ def normalize_provider_bars(spark: SparkSession, folder: str) -> DataFrame:
     return provider.normalize_provider_bars(quote_history_source(spark, folder))
 
 
+def format_trade_date(spark: SparkSession, folder: str) -> DataFrame:
+    return provider.trade_date_texts(_t(spark, folder, "provider_history"))
+
+
+def landing_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.rejected_files(_t(spark, folder, "landed_lines"))
+
+
 def drop_corporate_actions(spark: SparkSession, folder: str) -> DataFrame:
     return provider.drop_corporate_actions(_t(spark, folder, "provider_history"))
 

@@ -45,6 +45,8 @@ ORACLE_SQL: dict[str, str] = {
     "extract_request_plan": p.EXTRACT_PLAN,
     "lookback_window": p.LOOKBACK_RANGES,
     "batch_id": p.REQUEST_BATCH_IDS,
+    "format_trade_date": p.TRADE_DATE_TEXTS,
+    "landing_rejections": ld.REJECTED_FILES,
     "stage_interval": j.STAGED_AFTER_INTERVAL_RUN,
     "staging_append": j.STAGED_AFTER_APPEND_RUN,
     "build_mart": j.MART_AFTER_BUILD,

@@ -86,3 +86,7 @@ named AS (
 )
 SELECT n.batch_id, l.date, l.open, l.high, l.low, l.close, l.volume, l.ticker
 FROM named n JOIN loaded l USING (request_id) WHERE n.recency = 1"""
+
+REJECTED_FILES = VALIDATED_LINES + """
+SELECT v.request_id, v.line_no AS first_bad_line, v.line AS bad_line
+FROM v JOIN verdict USING (request_id) WHERE v.line_no = verdict.first_bad_line"""

@@ -43,6 +43,15 @@ def quote_history_source(requests: DataFrame, provider: DataFrame) -> DataFrame:
     return joined.select("request_id", "ticker", *PROVIDER_COLUMNS)
 
 
+def trade_date_texts(provider: DataFrame) -> DataFrame:
+    """Each provider row's ticker and timestamp with the ``YYYY-MM-DD`` text of its day.
+
+    The timestamp is already the exchange's wall clock, so no time zone shift
+    applies and a midnight bar keeps its own day.
+    """
+    return provider.select("ticker", "trade_date", day_text("trade_date").alias("date"))
+
+
 def drop_corporate_actions(provider: DataFrame) -> DataFrame:
     """Provider history without dividends and splits; no price is adjusted for them."""
     return provider.drop(*CORPORATE_ACTIONS)

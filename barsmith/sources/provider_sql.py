@@ -35,3 +35,6 @@ FROM extract_requests"""
 REQUEST_BATCH_IDS = f"""
 SELECT request_id, {_BATCH_ID.format(t='ticker', s='range_start', e='range_end')} AS batch_id
 FROM extract_requests"""
+
+TRADE_DATE_TEXTS = """
+SELECT ticker, trade_date, strftime(trade_date, '%Y-%m-%d') AS date FROM provider_history"""
