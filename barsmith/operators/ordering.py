@@ -21,7 +21,10 @@ _PARTITION_SHIFT = 33
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
     """``df`` with ``name`` = 1, 2, ... following ``order``; the order must be total."""
-    tagged = cut_lineage(df.orderBy(*order).select(
+    # A per-row tiebreaker lets the range partitioner split runs of equal keys,
+    # such as many identical rows, across partitions.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    tagged = cut_lineage(tied.orderBy(*order, "_tie").drop("_tie").select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))

@@ -7,11 +7,11 @@ and is valid when it has exactly seven fields: an empty field or a real
 text. A file loads only when every data line is valid, so one bad line
 rejects the whole file and never stops the others.
 
-Plan shape. Lines are hash-partitioned by ``request_id`` once. Repeated
-lines (a file landed twice) are dropped and the file's first bad line is found
-with a window over that same partitioning, so checking every file costs one
-exchange. A file is bounded by its request's date range, so a window
-partition never exceeds one file.
+Plan shape. Repeated lines (a file landed twice) collapse first in a hash
+aggregate on ``(request_id, line_no)`` that combines copies map-side; the
+file's first bad line is then found with a window partitioned by
+``request_id``. After the collapse a window partition holds one file, whose
+size is bounded by its request's date range.
 """
 
 from __future__ import annotations
@@ -43,9 +43,10 @@ def validated_lines(lines: DataFrame) -> DataFrame:
     Adds ``valid`` per line, and per file ``first_bad_line`` (NULL when the
     file loads) and ``loads``.
     """
-    distinct = (lines.select("request_id", "line_no", "line")
-                .repartition("request_id")
-                .dropDuplicates(["request_id", "line_no"]))
+    # Copies collapse in a hash aggregate that combines map-side, so a file
+    # landed many times shrinks before the per-file window shuffles it.
+    distinct = (lines.groupBy("request_id", "line_no")
+                .agg(F.first("line").alias("line")))
     fields = F.split(F.col("line"), ",", -1)
     data = distinct.select("request_id", "line_no", "line", fields.alias("_f"))
     field = [F.col("_f").getItem(i) for i in range(LANDED_FIELDS)]
