@@ -443,6 +443,7 @@ def report_refresh(store: TableStore, lo: str, hi: str) -> DataFrame:
     The new report is written in full to new files and swapped in, so kept
     rows are never overwritten by new ones and readers see one report.
     """
+    store.create_if_missing("report", REPORT)
     old = store.read("report").select(*METRIC_COLUMNS)
     rows = report.refreshed_report_rows(old, store.read("mart"), lo, hi)
     ordered = rows.orderBy(*[F.asc_nulls_last(c) for c in METRIC_COLUMNS])
@@ -549,7 +550,8 @@ def write_batch_snapshots(requests: DataFrame, lines: DataFrame, root: str) -> N
 
 
 def read_batch_snapshots(spark, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/snapshots").select("batch_id", *RAW_COLUMNS)
+    schema = T.StructType(RAW.fields + [T.StructField("batch_id", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{root}/snapshots").select("batch_id", *RAW_COLUMNS)
 
 
 def write_landing_files(lines: DataFrame, root: str) -> None:

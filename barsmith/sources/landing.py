@@ -166,7 +166,7 @@ def read_landed_files(spark, folder: str) -> DataFrame:
     Each file is read whole, so line numbers come from the file itself; the
     trailing line break gives no extra line.
     """
-    whole = spark.read.option("wholetext", True).text(folder)
+    whole = spark.read.schema("value string, batch_id string").option("wholetext", True).text(folder)
     lines = whole.select("batch_id", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n"))
                          .alias("line_no", "line"))
     return lines.select("batch_id", F.col("line_no").cast("int"), "line")
