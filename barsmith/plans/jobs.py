@@ -333,6 +333,45 @@ def _ensure_partitioned_raw(store: TableStore) -> None:
         store.publish("raw", checked, month_of_text())
 
 
+def _ensure_partitioned_base(store: TableStore) -> None:
+    """Split an unpartitioned base into months once, so later batches read only their months."""
+    if store.partitions("raw_base") and not _partitioned(store, "raw_base"):
+        store.publish("raw_base", store.read("raw_base"), month_of_text())
+
+
+def _keyed_requests(requests: DataFrame) -> DataFrame:
+    return requests.select("request_id", "ticker", "range_start", "range_end",
+                           landing.apply_order("requested_at", "request_id").alias("apply_order"))
+
+
+def _first_replay(store: TableStore, requests: DataFrame, lines: DataFrame, tag: str) -> dict:
+    """Replay the first landed lines a store receives, with every key recomputed at once.
+
+    Nothing is logged yet, so every ``(ticker, day)`` may change: the raw store
+    is computed in closed form from its current rows and all loadable files
+    and published with one write, next to the log, the verdicts and the parsed
+    rows that later batches build on.
+    """
+    if not store.exists("raw_base"):
+        store.alias("raw_base", "raw")
+    distinct = lines.select("request_id", "line_no", "line").dropDuplicates(["request_id", "line_no"])
+    store.publish("landing_log", distinct, F.lit(tag))
+    checked = cut_lineage(landing.validated_lines(store.read("landing_log")))
+    verdicts = checked.groupBy("request_id").agg(F.first("loads").alias("loads"),
+                                                F.min("first_bad_line").alias("first_bad_line"))
+    store.publish("file_status", verdicts)
+    keyed = _keyed_requests(requests)
+    applied = keyed.join(store.read("file_status").where("loads").select("request_id"), "request_id")
+    rows = (landing._typed(checked.where(F.col("loads") & (F.col("line_no") > 0)))
+            .join(keyed.select("request_id", "apply_order"), "request_id")
+            .select("request_id", *RAW_STORED.fieldNames()))
+    store.publish("landed_rows", rows, month_of_text())
+    landed = store.read("landed_rows").select("request_id", *RAW_COLUMNS)
+    replayed = ranges.replace_ranges(store.read("raw_base"), applied, landed)
+    store.publish("raw", replayed.select(*RAW_STORED.fieldNames()), month_of_text())
+    return {"files": store.read("file_status").count()}
+
+
 def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFrame,
                        tag: str) -> dict:
     """Apply newly arrived landed lines to the raw store, as if every file came in order.
@@ -347,10 +386,12 @@ def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFr
     rewritten. Returns the number of files checked.
     """
     ensure_raw(store)
+    if not store.exists("landing_log"):
+        return _first_replay(store, requests, new_lines, tag)
     _ensure_partitioned_raw(store)
     if not store.exists("raw_base"):
         store.alias("raw_base", "raw")
-    store.create_if_missing("landing_log", LOG_SCHEMA)
+    _ensure_partitioned_base(store)
     store.create_if_missing("file_status", STATUS_SCHEMA)
     store.create_if_missing("landed_rows", LANDED_ROWS)
 
@@ -373,8 +414,7 @@ def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFr
     status = store.read("file_status").join(arrived, "request_id", "left_anti").unionByName(verdicts)
     store.publish("file_status", status)
 
-    keyed = requests.select("request_id", "ticker", "range_start", "range_end",
-                            landing.apply_order("requested_at", "request_id").alias("apply_order"))
+    keyed = _keyed_requests(requests)
     arrived_rows = (landing._typed(checked.where(F.col("loads") & (F.col("line_no") > 0)))
                     .join(keyed.select("request_id", "apply_order"), "request_id")
                     .select("request_id", *RAW_STORED.fieldNames()))
