@@ -101,8 +101,10 @@ def mart_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_range_clear(spark: SparkSession, folder: str) -> DataFrame:
-    return report.report_range_clear(_t(spark, folder, "closing_report"),
-                                     REPORT_LO.isoformat(), REPORT_HI.isoformat())
+    from barsmith.plans import jobs
+
+    store = _store(spark, folder, "report-range-clear")
+    return jobs.report_range_clear(store, REPORT_LO.isoformat(), REPORT_HI.isoformat())
 
 
 # Staging.

@@ -477,6 +477,19 @@ def rebuild_from_landing(store: TableStore, requests: DataFrame, lines: DataFram
 
 # Publishing the report.
 
+def report_range_clear(store: TableStore, lo: str, hi: str) -> DataFrame:
+    """Remove report rows whose date text lies in ``[lo, hi]``; with no such row, write nothing.
+
+    Dates compare as displayed text, so a date written another way is kept.
+    """
+    store.create_if_missing("report", REPORT)
+    current = store.read("report").select(*METRIC_COLUMNS)
+    in_range = F.coalesce(F.col("report_date").between(F.lit(lo), F.lit(hi)), F.lit(False))
+    if not current.where(in_range).isEmpty():
+        store.publish("report", report.report_range_clear(current, lo, hi), fmt="csv")
+    return store.read("report").select(*METRIC_COLUMNS)
+
+
 def report_refresh(store: TableStore, lo: str, hi: str) -> DataFrame:
     """Clear ``[lo, hi]`` from the text report, refill it from the mart and publish it sorted.
 

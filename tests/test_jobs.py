@@ -246,3 +246,14 @@ def test_ramp_correction_changes_rows_2_to_53_only(spark, tmp_path):
     after = {r.report_date: tuple(r) for r in jobs.interval_backfill(store, days[1], days[1]).collect()}
     changed = [i + 1 for i, x in enumerate(days) if before[x] != after[x]]
     assert changed == list(range(2, 54))
+
+
+def test_report_clear_writes_nothing_without_a_match(spark, store):
+    version = store.version("report")
+    kept = rows(jobs.report_range_clear(store, "1990-01-01", "1990-12-31"))
+    assert store.version("report") == version
+    assert kept == rows(store.read("report").select(*metrics.METRIC_COLUMNS))
+    cleared = jobs.report_range_clear(store, "2023-01-01", "2023-06-30")
+    assert store.version("report") == version + 1
+    assert cleared.where("report_date BETWEEN '2023-01-01' AND '2023-06-30'").count() == 0
+    assert cleared.count() > 0
