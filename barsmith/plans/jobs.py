@@ -260,9 +260,11 @@ def ingest_quotes(store: TableStore, universe: DataFrame, provider_history: Data
     bars = (provider_history.withColumn("_day", F.to_date("trade_date"))
             .where((F.col("_day") >= F.lit(start)) & (F.col("_day") < F.lit(end))))
     fetched = bars.join(plan.select("ticker", "batch_id"), "ticker")
-    normalized = fetched.select(
+    # The fetched rows feed the landed files, the snapshots and the raw store;
+    # materialising them once keeps the provider scan and join to one pass.
+    normalized = cut_lineage(fetched.select(
         "batch_id", F.col("_day").cast("string").alias("date"), "open", "high", "low", "close",
-        F.col("volume").cast("double").alias("volume"), "ticker")
+        F.col("volume").cast("double").alias("volume"), "ticker"))
     if landing_root:
         land_batches(normalized, plan.select("batch_id"), landing_root)
     added = normalized.select(
