@@ -5,6 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal, getcontext
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from barsmith.operators import metrics, ranges
 from barsmith.schemas import LANDED_LINES, RAW, REQUESTS, STAGED
@@ -107,3 +108,39 @@ def test_range_replace_matches_a_sequential_replay(spark, stored_spec, requests)
     got = sorted((tuple(r) for r in ranges.raw_range_replace(raw, reqs, landed).collect()), key=str)
     want = sequential_replay(stored, [(t, s, n, a, sorted(set(r)), ok) for t, s, n, a, r, ok in requests])
     assert got == want
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.integers(0, 10_000), st.integers(0, 600), st.integers(0, 90))
+def test_backfill_matches_a_full_rebuild_on_random_histories(spark, tmp_path_factory, seed, offset, length):
+    """Random histories with gaps, halts and late listings; one random interval is corrected."""
+    import random
+
+    from barsmith.plans import jobs
+    from barsmith.plans.store import TableStore
+
+    rnd = random.Random(seed)
+    start_day = DAY0 - dt.timedelta(days=400)
+    raw_rows = []
+    for ticker in ["A", "B", "C", "D"]:
+        listed = rnd.randint(0, 300)
+        halt_from, halt_len = rnd.randint(0, 700), rnd.choice([0, 0, 30, 200])
+        for i in range(listed, 760):
+            if halt_from <= i < halt_from + halt_len or rnd.random() < 0.3:
+                continue
+            day = start_day + dt.timedelta(days=i)
+            raw_rows.append((day.isoformat(), 1.0, 1.0, 1.0, round(rnd.uniform(1, 500), 2), 1.0, ticker, None))
+    raw = spark.createDataFrame(raw_rows, jobs.RAW_STORED)
+    store = TableStore(spark, str(tmp_path_factory.mktemp("backfill")))
+    store.publish("raw", raw, jobs.month_of_text())
+    store.publish("staged", spark.createDataFrame([], STAGED), jobs.month_of_day())
+    jobs.build_mart(store, start_day, start_day + dt.timedelta(days=760))
+    lo = start_day + dt.timedelta(days=offset)
+    hi = lo + dt.timedelta(days=length)
+    # Made-up correction: every close in the interval moves by one cent.
+    corrected = store.read("raw").withColumn("close", F.when(
+        F.to_date("date").between(F.lit(lo), F.lit(hi)), F.col("close") + 0.01).otherwise(F.col("close")))
+    store.publish("raw", corrected, jobs.month_of_text())
+    got = {tuple(r) for r in jobs.interval_backfill(store, lo, hi).collect()}
+    want = {tuple(r) for r in metrics.closing_metrics(store.read("staged")).collect()}
+    assert got == want
