@@ -317,9 +317,15 @@ def ensure_raw(store: TableStore) -> None:
 LOG_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()),
                            T.StructField("line_no", T.IntegerType()),
                            T.StructField("line", T.StringType())])
+# Verdict of every file seen, with its request's ticker, range and apply key
+# (NULL for a file without a request), so replays need no other table.
 STATUS_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()),
                               T.StructField("loads", T.BooleanType()),
-                              T.StructField("first_bad_line", T.IntegerType())])
+                              T.StructField("first_bad_line", T.IntegerType()),
+                              T.StructField("ticker", T.StringType()),
+                              T.StructField("range_start", T.DateType()),
+                              T.StructField("range_end", T.DateType()),
+                              T.StructField("apply_order", T.DecimalType(38, 0))])
 LANDED_ROWS = T.StructType([T.StructField("request_id", T.LongType())] + RAW_STORED.fields)
 
 
@@ -346,6 +352,19 @@ def _keyed_requests(requests: DataFrame) -> DataFrame:
                            landing.apply_order("requested_at", "request_id").alias("apply_order"))
 
 
+def _verdicts(checked: DataFrame, keyed: DataFrame) -> DataFrame:
+    """One status row per checked file, with its request's ticker, range and apply key."""
+    verdicts = checked.groupBy("request_id").agg(F.first("loads").alias("loads"),
+                                                F.min("first_bad_line").alias("first_bad_line"))
+    return verdicts.join(keyed, "request_id", "left").select(*STATUS_SCHEMA.fieldNames())
+
+
+def _applied(store: TableStore) -> DataFrame:
+    """Requests whose file loads, with ticker, range and apply key, from the status table."""
+    return (store.read("file_status").where(F.col("loads") & F.col("ticker").isNotNull())
+            .select("request_id", "ticker", "range_start", "range_end", "apply_order"))
+
+
 def _first_replay(store: TableStore, requests: DataFrame, lines: DataFrame, tag: str) -> dict:
     """Replay the first landed lines a store receives, with every key recomputed at once.
 
@@ -359,13 +378,11 @@ def _first_replay(store: TableStore, requests: DataFrame, lines: DataFrame, tag:
     distinct = lines.select("request_id", "line_no", "line").dropDuplicates(["request_id", "line_no"])
     store.publish("landing_log", distinct, F.lit(tag))
     checked = cut_lineage(landing.validated_lines(store.read("landing_log")))
-    verdicts = checked.groupBy("request_id").agg(F.first("loads").alias("loads"),
-                                                F.min("first_bad_line").alias("first_bad_line"))
-    store.publish("file_status", verdicts)
     keyed = _keyed_requests(requests)
-    applied = keyed.join(store.read("file_status").where("loads").select("request_id"), "request_id")
+    store.publish("file_status", _verdicts(checked, keyed))
+    applied = _applied(store)
     rows = (landing._typed(checked.where(F.col("loads") & (F.col("line_no") > 0)))
-            .join(keyed.select("request_id", "apply_order"), "request_id")
+            .join(applied.select("request_id", "apply_order"), "request_id")
             .select("request_id", *RAW_STORED.fieldNames()))
     store.publish("landed_rows", rows, month_of_text())
     landed = store.read("landed_rows").select("request_id", *RAW_COLUMNS)
@@ -390,12 +407,7 @@ def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFr
     ensure_raw(store)
     if not store.exists("landing_log"):
         return _first_replay(store, requests, new_lines, tag)
-    _ensure_partitioned_raw(store)
-    if not store.exists("raw_base"):
-        store.alias("raw_base", "raw")
-    _ensure_partitioned_base(store)
-    store.create_if_missing("file_status", STATUS_SCHEMA)
-    store.create_if_missing("landed_rows", LANDED_ROWS)
+    _prepare_incremental(store)
 
     incoming = new_lines.select("request_id", "line_no", "line").dropDuplicates(["request_id", "line_no"])
     log = store.read("landing_log")
@@ -411,21 +423,40 @@ def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFr
 
     checked = cut_lineage(landing.validated_lines(
         store.read("landing_log").join(arrived, "request_id", "left_semi")))
-    verdicts = checked.groupBy("request_id").agg(F.first("loads").alias("loads"),
-                                                F.min("first_bad_line").alias("first_bad_line"))
+    keyed = _keyed_requests(requests)
+    verdicts = _verdicts(checked, keyed.join(arrived, "request_id", "left_semi"))
     status = store.read("file_status").join(arrived, "request_id", "left_anti").unionByName(verdicts)
     store.publish("file_status", status)
 
-    keyed = _keyed_requests(requests)
     arrived_rows = (landing._typed(checked.where(F.col("loads") & (F.col("line_no") > 0)))
                     .join(keyed.select("request_id", "apply_order"), "request_id")
                     .select("request_id", *RAW_STORED.fieldNames()))
+    _recompute_touched(store, arrived, keyed.join(arrived, "request_id"), arrived_rows)
+    return {"files": checked.select("request_id").distinct().count()}
+
+
+def _prepare_incremental(store: TableStore) -> None:
+    _ensure_partitioned_raw(store)
+    if not store.exists("raw_base"):
+        store.alias("raw_base", "raw")
+    _ensure_partitioned_base(store)
+    store.create_if_missing("file_status", STATUS_SCHEMA)
+    store.create_if_missing("landed_rows", LANDED_ROWS)
+
+
+def _recompute_touched(store: TableStore, arrived: DataFrame, arrived_requests: DataFrame,
+                       arrived_rows: DataFrame) -> None:
+    """Rewrite the raw store at the keys that newly applied or re-checked files can change.
+
+    ``arrived`` lists the request ids whose files changed, ``arrived_requests``
+    their ticker, range and apply key, and ``arrived_rows`` the rows of those
+    that load. The status table must already hold their verdicts.
+    """
     old_rows = store.read("landed_rows").join(arrived, "request_id", "left_semi")
 
     def day_keys(df: DataFrame) -> DataFrame:
         return df.select("ticker", F.to_date("date").alias("_day")).where(F.col("_day").isNotNull())
 
-    arrived_requests = keyed.join(arrived, "request_id")
     touched = cut_lineage(
         provider.request_days(arrived_requests).select("ticker", F.col("day").alias("_day"))
         .unionByName(day_keys(arrived_rows)).unionByName(day_keys(old_rows)).distinct())
@@ -450,9 +481,8 @@ def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFr
                   .unionByName(from_files.where(F.col("_day").isNull())
                                .join(arrived, "request_id", "left_semi").drop("request_id")))
     if summary["lo"] is not None:
-        loadable = keyed.join(store.read("file_status").where("loads").select("request_id"), "request_id")
-        nearby = (loadable.where((F.col("range_start") <= F.lit(summary["hi"]))
-                                 & (F.col("range_end") > F.lit(summary["lo"])))
+        nearby = (_applied(store).where((F.col("range_start") <= F.lit(summary["hi"]))
+                                        & (F.col("range_end") > F.lit(summary["lo"])))
                   .join(touched.select("ticker").distinct(), "ticker", "left_semi"))
         cover = last_cover(nearby).join(touched, ["ticker", "_day"], "left_semi")
     else:
@@ -461,7 +491,6 @@ def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFr
     recomputed = (candidates.join(cover, ["ticker", "_day"], "left")
                   .where(F.coalesce(survives, F.lit(False))).select(*RAW_STORED.fieldNames()))
     store.replace_partitions("raw", untouched.unionByName(recomputed), month_of_text(), months)
-    return {"files": checked.select("request_id").distinct().count()}
 
 
 def raw_range_replace(store: TableStore, requests: DataFrame, lines: DataFrame,
