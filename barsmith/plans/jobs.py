@@ -267,6 +267,8 @@ def ingest_quotes(store: TableStore, universe: DataFrame, provider_history: Data
         F.col("volume").cast("double").alias("volume"), "ticker"))
     if landing_root:
         land_batches(normalized, plan.select("batch_id"), landing_root)
+    if store.exists("landing_log"):
+        return _ingest_through_replay(store, plan, normalized, as_of)
     added = normalized.select(
         "date", *[nan_to_null(c).alias(c) for c in ("open", "high", "low", "close")],
         "volume", "ticker", F.lit(None).cast("decimal(38,0)").alias("apply_order"))
@@ -287,6 +289,38 @@ def ingest_quotes(store: TableStore, universe: DataFrame, provider_history: Data
     return store.read("raw").select(*RAW_COLUMNS)
 
 
+def _ingest_through_replay(store: TableStore, plan: DataFrame, normalized: DataFrame,
+                           as_of: dt.date) -> DataFrame:
+    """Apply an ingest run to a store that also replays landed files.
+
+    Each ticker's fetch becomes an applied request, requested at the start of
+    ``as_of`` (UTC) and identified by a negative id derived from its batch id,
+    so later landed files order against it exactly as they order against
+    each other. Only the keys its ranges and rows touch are recomputed.
+    """
+    _prepare_incremental(store)
+    run_at = dt.datetime.combine(as_of, dt.time(0), tzinfo=dt.timezone.utc)
+    # Negative ids never collide with provider request ids, which are positive.
+    synthetic_id = (-(F.xxhash64("batch_id").bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF))) - 1).cast("bigint")
+    requests = cut_lineage(plan.select(
+        synthetic_id.alias("request_id"), "ticker", "range_start", "range_end",
+        F.lit(run_at).cast("timestamp").alias("requested_at")))
+    keyed = _keyed_requests(requests)
+    status = (keyed.select("request_id", F.lit(True).alias("loads"),
+                           F.lit(None).cast("int").alias("first_bad_line"),
+                           "ticker", "range_start", "range_end", "apply_order"))
+    arrived = requests.select("request_id")
+    store.publish("file_status", store.read("file_status").join(arrived, "request_id", "left_anti")
+                  .unionByName(status))
+    ids = plan.select("batch_id", synthetic_id.alias("request_id"))
+    rows = (normalized.join(ids, "batch_id").join(keyed.select("request_id", "apply_order"), "request_id")
+            .select("request_id", "date",
+                    *[nan_to_null(c).alias(c) for c in ("open", "high", "low", "close")],
+                    "volume", "ticker", "apply_order"))
+    _recompute_touched(store, arrived, keyed, rows)
+    return store.read("raw").select(*RAW_COLUMNS)
+
+
 def land_batches(normalized: DataFrame, batches: DataFrame, landing_root: str) -> None:
     """Write each batch as one CSV file ``<landing_root>/files/batch_id=<id>/part-*.txt``
     with a header line, and its rows as a Parquet snapshot under ``snapshots``.

@@ -257,3 +257,24 @@ def test_report_clear_writes_nothing_without_a_match(spark, store):
     assert store.version("report") == version + 1
     assert cleared.where("report_date BETWEEN '2023-01-01' AND '2023-06-30'").count() == 0
     assert cleared.count() > 0
+
+
+def test_ingest_after_a_replay_orders_with_landed_files(spark, store, folder, tmp_path):
+    """Replay, then ingest, then a late file requested before the ingest: equals the in-order result."""
+    requests = read_table(spark, folder, "extract_requests")
+    lines = read_table(spark, folder, "landed_lines")
+    universe = read_table(spark, folder, "ticker_universe")
+    provider = read_table(spark, folder, "provider_history")
+    latest = requests.agg(F.max("requested_at")).first()[0]
+    as_of = latest.date() + dt.timedelta(days=2)  # after every request, so the ingest applies last
+    # In-order result: every file replayed, then the ingest on top.
+    reference = TableStore(spark, str(tmp_path / "reference"))
+    replayed = ranges.raw_range_replace(read_table(spark, folder, "raw_bars"), requests, lines)
+    reference.publish("raw", replayed.withColumn("apply_order", F.lit(None).cast("decimal(38,0)")),
+                      jobs.month_of_text())
+    want = rows(jobs.ingest_quotes(reference, universe, provider, as_of))
+    late = requests.orderBy("requested_at").select("request_id").first()[0]
+    jobs.raw_range_replace(store, requests, lines.where(F.col("request_id") != late), tag="early")
+    jobs.ingest_quotes(store, universe, provider, as_of)
+    got = rows(jobs.raw_range_replace(store, requests, lines.where(F.col("request_id") == late), tag="late"))
+    assert got == want
