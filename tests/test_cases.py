@@ -287,3 +287,14 @@ def test_landed_files_read_back_to_the_normalized_rows(spark, data_root):
                     "volume", "ticker"))
     got = loaded.select("date", "open", "high", "low", "close", "volume", "ticker")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_one_mart_equals_the_union_of_per_ticker_results(spark, data_root):
+    import os
+    from barsmith.sources.tables import read_table
+    staged = read_table(spark, os.path.join(data_root, "odd"), "staged_prices")
+    tickers = [r.ticker for r in staged.select("ticker").distinct().collect()]
+    per_ticker = [metrics.closing_metrics(staged.where(F.col("ticker") == t)) for t in tickers]
+    together = metrics.mart(metrics.closing_metrics(staged))
+    union = metrics.mart(metrics.union_tickers(per_ticker))
+    assert sorted(map(tuple, together.collect()), key=str) == sorted(map(tuple, union.collect()), key=str)
