@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none, as in a local test session, a fresh local
-    folder is created and set as the checkpoint folder.
+    When a local session names none, a fresh local folder is created and set as
+    the checkpoint folder. On a cluster that would scatter the files over the
+    executors' own disks, so there it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
     local = tempfile.mkdtemp(prefix="barsmith-checkpoint-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
