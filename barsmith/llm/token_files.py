@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,35 +31,46 @@ ROWS = "doc_id bigint, file int, first bigint, n_tokens bigint, token_ids binary
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
-    The tokenizer splits at white space before it merges anything, so a text's
-    ids are those of its words in order. Its file must describe such a tokenizer.
+    The tokenizer lower-cases, splits at white space and between letters and full stops or
+    commas before it merges anything, so a text's ids are those of its words in order.
+    Its file must describe such a tokenizer.
     """
 
     def __init__(self, path: str, remembered: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
-        self.known: dict[str, np.ndarray] = {}
-
-    def ids_of(self, words: list[str]) -> list[np.ndarray]:
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, np.uint32)
-        return [self.known[w] for w in words]
+        self.forget()
+
+    def forget(self) -> None:
+        """``places`` numbers the known words; word i has ``sizes[i]`` ids in ``pool`` from ``starts[i]``."""
+        self.places: dict[str, int] = {}
+        self.pool = np.zeros(0, np.uint32)
+        self.starts = self.sizes = np.zeros(0, np.int64)
+
+    def places_of(self, words: list[str]) -> np.ndarray:
+        if len(self.places) > self.remembered:
+            self.forget()
+        new = [w for w in words if w not in self.places]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, ``end_id`` after each text, and where each text ends."""
-        lists = pc.ascii_split_whitespace(pc.fill_null(texts, "")).cast(pa.large_list(pa.large_string()))
+        texts = pc.fill_null(texts, "")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens are written in exact case
+            texts = pc.ascii_lower(texts)
+        parted = pc.replace_substring_regex(texts, r"([0-9A-Za-zÀ-ÖØ-öø-ÿ])([.,]+\s)", r"\1 \2")
+        lists = pc.ascii_split_whitespace(parted.cast(pa.large_string()))
         words = lists.flatten().dictionary_encode()
-        ids = self.ids_of(words.dictionary.to_pylist())
-        pool = np.concatenate([*ids, np.zeros(0, np.uint32)])
-        sizes = np.array([len(x) for x in ids], np.int64)
-        starts = np.cumsum(sizes) - sizes
-        at = words.indices.to_numpy()
-        each = sizes[at]
+        at = self.places_of(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        each = self.sizes[at]
         before = np.concatenate([[0], np.cumsum(each)])
-        flat = pool[np.repeat(starts[at] - before[:-1], each) + np.arange(before[-1])]
+        flat = self.pool[np.repeat(self.starts[at] - before[:-1], each) + np.arange(before[-1])]
         ends = before[np.cumsum(pc.list_value_length(lists).to_numpy())]
         return np.insert(flat, ends, end_id), ends + np.arange(1, len(ends) + 1)
 
@@ -79,8 +91,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for part in slices(batch):
                 ids, ends = load_encoder(tokenizer_file).encode(part.column("text"), end_id)
                 packed = [x.tobytes() for x in np.split(ids.astype(kind), ends[:-1])]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "token_ids"])
@@ -89,6 +100,13 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
         encode, "doc_id bigint, token_ids binary")
 
 
+def slices(batch: pa.RecordBatch, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of ``batch`` with about ``size`` bytes of ``text`` each; a longer text stands alone."""
+    group = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def _packing(tokenizer_file: str) -> str:
     return "<u2" if load_encoder(tokenizer_file).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
