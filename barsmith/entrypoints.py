@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import metrics, report, staging
 from barsmith.sources import landing, provider
-from barsmith.sources.tables import read_table
+from barsmith.sources.tables import read_table, table_path
 
 DEFAULT_START = dt.date(2024, 1, 1)
 DEFAULT_END = dt.date(2024, 6, 30)
 REPORT_LO = dt.date(2023, 1, 1)
 REPORT_HI = dt.date(2024, 6, 30)
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
+HISTORY_START = dt.date(2016, 1, 1)
+HISTORY_END = dt.date(2026, 12, 31)
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -271,7 +273,7 @@ def rebuild_from_landing(spark: SparkSession, folder: str) -> DataFrame:
 
     store = _store(spark, folder, "rebuild-from-landing")
     return jobs.rebuild_from_landing(store, _t(spark, folder, "extract_requests"),
-                                     _t(spark, folder, "landed_lines"))
+                                     _t(spark, folder, "landed_lines"), HISTORY_START, HISTORY_END)
 
 
 def ingest_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,5 +328,6 @@ def landing_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from barsmith.streaming.landing_stream import landing_stream_refresh as run_stream
 
     store = _store(spark, folder, "landing-stream")
-    return run_stream(spark, store, _t(spark, folder, "extract_requests"), folder,
-                      f"{store.root}/_stream_checkpoint", glob="landed_lines.parquet")
+    # As a pattern, the path may be one file or a folder of them.
+    return run_stream(spark, store, _t(spark, folder, "extract_requests"), table_path(folder, "landed_lines") + "*",
+                      f"{store.root}/_stream_checkpoint")

@@ -243,19 +243,12 @@ def grouped_band_average(staged: DataFrame, short_width: int = SHORT_WIDTH,
     likewise for the long band, which this computes from window sums without
     materialising the product. Tickers with conflicting dates are left out.
     """
-    w = Window.partitionBy("ticker").orderBy("report_date")
-    peers = w.rangeBetween(0, 0)
-    n = F.count(F.lit(1)).over(peers)
-    agrees = [(F.count(c).over(peers) == 0)
-              | ((F.count(c).over(peers) == n) & (F.min(c).over(peers) == F.max(c).over(peers)))
-              for c in _VALUE_COLUMNS]
-    uniform = agrees[0]
-    for a in agrees[1:]:
-        uniform = uniform & a
-    marked = staged.withColumn("_conflict", (~uniform).cast("int"))
-    flagged = (marked.withColumn("_rejected", F.max("_conflict").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        .where(F.col("_rejected") == 0))
+    daily = daily_rows(staged).withColumn("_rejected", F.max("conflict").over(Window.partitionBy("ticker")))
+    # After long_width copies of a row, all further ones see the same bands, so one stands for them.
+    kept = F.least("rows", F.lit(long_width + 1)).cast("int")
+    flagged = daily.where(~F.col("_rejected")).withColumn("_copy", F.explode(F.sequence(F.lit(1), kept)))
+    times = F.when(F.col("_copy") > long_width, F.col("rows") - long_width).otherwise(1)
+    w = Window.partitionBy("ticker").orderBy("report_date", "_copy")
     pos = F.row_number().over(w)
     s_sum, s_cnt = (F.sum("close_price").over(w.rowsBetween(-short_width, -1)),
                     F.count("close_price").over(w.rowsBetween(-short_width, -1)))
@@ -265,14 +258,14 @@ def grouped_band_average(staged: DataFrame, short_width: int = SHORT_WIDTH,
         "ticker", "report_date", "close_price",
         (F.col("close_price") - F.lag("close_price", 1).over(w)).cast(DELTA)
         .alias("close_price__dod_delta"),
-        pos.alias("_i"), s_sum.alias("_ss"), s_cnt.alias("_sc"), l_sum.alias("_ls"),
+        pos.alias("_i"), times.alias("_times"), s_sum.alias("_ss"), s_cnt.alias("_sc"), l_sum.alias("_ls"),
         l_cnt.alias("_lc"))
     short_rows = F.greatest(F.lit(1), F.least(F.col("_i") - 1, F.lit(short_width)))
     long_rows = F.greatest(F.lit(1), F.least(F.col("_i") - 1, F.lit(long_width)))
     weighted = rows.select(
         "ticker", "report_date", "close_price", "close_price__dod_delta",
-        (F.col("_ss") * long_rows).alias("_sn"), (F.col("_sc") * long_rows).alias("_sd"),
-        (F.col("_ls") * short_rows).alias("_ln"), (F.col("_lc") * short_rows).alias("_ld"))
+        (F.col("_ss") * long_rows * F.col("_times")).alias("_sn"), (F.col("_sc") * long_rows * F.col("_times")).alias("_sd"),
+        (F.col("_ls") * short_rows * F.col("_times")).alias("_ln"), (F.col("_lc") * short_rows * F.col("_times")).alias("_ld"))
     grouped = weighted.groupBy("ticker", "report_date", "close_price", "close_price__dod_delta").agg(
         F.sum("_sn").alias("_sn"), F.sum("_sd").alias("_sd"),
         F.sum("_ln").alias("_ln"), F.sum("_ld").alias("_ld"))

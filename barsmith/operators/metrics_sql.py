@@ -92,30 +92,6 @@ FROM w c LEFT JOIN w b
 BAND_JOIN_SHORT = band_join_sql(21)
 BAND_JOIN_LONG = band_join_sql(51)
 
-# The self-join form: three left self-joins on positions, then group by.
-GROUPED_BAND_AVERAGE = ACCEPTED_DAILY_ROWS + f""", chunk AS (
-  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY report_date) AS date_index
-  FROM staged_prices WHERE ticker NOT IN (SELECT ticker FROM rejected)
-), joined AS (
-  SELECT curr.ticker, curr.report_date, curr.close_price,
-         CAST(curr.close_price - lag1.close_price AS DECIMAL(19,2)) AS close_price__dod_delta,
-         prev20.close_price AS p20, prev50.close_price AS p50
-  FROM chunk curr
-  LEFT JOIN chunk lag1 ON lag1.ticker = curr.ticker AND lag1.date_index = curr.date_index - 1
-  LEFT JOIN chunk prev20 ON prev20.ticker = curr.ticker
-       AND prev20.date_index BETWEEN curr.date_index - 21 AND curr.date_index - 1
-  LEFT JOIN chunk prev50 ON prev50.ticker = curr.ticker
-       AND prev50.date_index BETWEEN curr.date_index - 51 AND curr.date_index - 1
-), grouped AS (
-  SELECT ticker, report_date, close_price, close_price__dod_delta,
-         CAST(sum(p20) * 100 AS HUGEINT) AS cents21, count(p20) AS n21,
-         CAST(sum(p50) * 100 AS HUGEINT) AS cents51, count(p50) AS n51
-  FROM joined GROUP BY ticker, report_date, close_price, close_price__dod_delta
-)
-SELECT ticker, report_date, close_price, close_price__dod_delta,
-       {exact_mean_sql('cents21', 'n21')} AS close_price__avg_prev20days,
-       {exact_mean_sql('cents51', 'n51')} AS close_price__avg_prev50days
-FROM grouped"""
 
 STAGED_DUPLICATE_DATES = """
 WITH g AS (

@@ -23,7 +23,6 @@ ORACLE_SQL: dict[str, str] = {
     "previous_row_join": m.PREVIOUS_ROW_JOIN,
     "band_join_short": m.BAND_JOIN_SHORT,
     "band_join_long": m.BAND_JOIN_LONG,
-    "grouped_band_average": m.GROUPED_BAND_AVERAGE,
     "staged_duplicate_dates": m.STAGED_DUPLICATE_DATES,
     "rejected_tickers": m.REJECTED_DATES,
     "report_interval_filter": r.MART_IN_REPORT_RANGE,

@@ -5,7 +5,7 @@ Tables in the store:
 ``raw``            raw bars plus ``apply_order`` of the landed file each row came from
 ``staged``         staged prices, partitioned by month of ``report_date``
 ``mart``           closing metrics, partitioned by month, rewritten in full by ``build_mart``
-``report``         the published text report, CSV with the mart's column names
+``report``         the published report, text cells under the mart's column names
 ``raw_base``       the raw store as it was before landed files were first replayed
 ``landing_log``    every landed line received, one partition per arrival
 ``file_status``    the verdict and apply key of every landed file seen
@@ -36,7 +36,8 @@ from barsmith.sources import landing, provider
 
 RAW_STORED = T.StructType(RAW.fields + [T.StructField("apply_order", T.DecimalType(38, 0))])
 NO_DATE = "none"
-FULL_SPAN = (dt.date(2016, 1, 1), dt.date(2026, 12, 31))
+# Cells keep their spaces, quotes and line breaks.
+EXACT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def month_of_text(date_text: str = "date") -> Column:
@@ -90,19 +91,11 @@ def stage_interval(store: TableStore, start, end) -> DataFrame:
             staging.stage_prices(raw, start, end).count()
             return store.read("staged")
         store.replace_partitions("staged", changed, month_of_day(), months)
-        _after_staging(store, months)
     else:
         store.publish("staged", staging.stage_interval(staged, raw, start, end), month_of_day())
-        _after_staging(store, None)
     return store.read("staged")
 
 
-def _after_staging(store: TableStore, months: list[str] | None) -> None:
-    """Keep the conflict list in step with the staged table when one is kept."""
-    if store.exists("staged_conflicts"):
-        refresh_conflicts(store, months)
-
-
 def staging_append(store: TableStore, start, end) -> DataFrame:
     """Append the staged rows of ``[start, end]`` without removing anything first."""
     start, end = _as_date(start), _as_date(end)
@@ -113,14 +106,12 @@ def staging_append(store: TableStore, start, end) -> DataFrame:
     elif _partitioned(store, "staged"):
         months = months_between(start, end)
         if months:
-            old = store.read("staged").where(month_of_day().isin(months))
+            old = store.read("staged", months)
             store.replace_partitions("staged", old.unionByName(fresh), month_of_day(), months)
-            _after_staging(store, months)
         else:
             fresh.count()
     else:
         store.publish("staged", store.read("staged").unionByName(fresh), month_of_day())
-        _after_staging(store, None)
     return store.read("staged")
 
 
@@ -129,7 +120,6 @@ def drop_overlap(store: TableStore, start, end, date_column: str = "report_date"
     start, end = _as_date(start), _as_date(end)
     staged = store.read("staged")
     store.publish("staged", staging.drop_overlap(staged, start, end, date_column), month_of_day())
-    _after_staging(store, None)
     return store.read("staged")
 
 
@@ -146,99 +136,33 @@ def build_mart(store: TableStore, start, end) -> DataFrame:
     return rebuild_mart(store)
 
 
-CONTEXT_DAYS = 190
-
+def interval_backfill(store: TableStore, start, end) -> DataFrame:
+    """Restage ``[start, end]`` and bring the mart up to date, as ``build_mart`` would leave it.
 
-def refresh_conflicts(store: TableStore, months: list[str] | None = None) -> None:
-    """Keep ``staged_conflicts``: the staged dates whose rows disagree, by month.
-
-    With ``months`` only those months are recomputed; otherwise, or when the
-    table is missing, it is rebuilt from the whole staged table.
-    """
-    def conflicts(staged: DataFrame) -> DataFrame:
-        return metrics.daily_rows(staged).where("conflict").select("ticker", "report_date")
-
-    if months is None or not _partitioned(store, "staged_conflicts"):
-        store.publish("staged_conflicts", conflicts(store.read("staged")), month_of_day())
-    elif months:
-        store.replace_partitions("staged_conflicts", conflicts(store.read("staged", months)),
-                                 month_of_day(), months)
-
-
-def _rejected(store: TableStore) -> DataFrame:
-    return store.read("staged_conflicts").select("ticker").distinct()
-
-
-def interval_backfill(store: TableStore, start, end, context_days: int = CONTEXT_DAYS) -> DataFrame:
-    """Restage ``[start, end]`` and rewrite only the mart rows the change can affect.
-
-    A ticker's metrics can change from ``start`` through the 51st row after
-    the interval, since the windows look back at most 51 rows; a ticker whose
-    rejection status flips changes as a whole. The metrics are recomputed on
-    the staged months within ``context_days`` of the interval, which holds the
-    51 rows of history each affected row needs for almost every ticker; a
-    ticker whose history or following rows do not fit (a long halt, a late
-    listing) is recomputed from its whole history. Only the months holding
-    affected rows are rewritten; every other mart partition keeps its files.
-    Without a partitioned mart this is a full rebuild.
+    Only tickers that the interval can have changed are recomputed, from their whole history:
+    those with staged or mart rows in it, and those that only one of the two tables has, because
+    a change freed them from conflicting rows or took their last ones. Only the months in which a
+    row really differs are rewritten. What to do follows from the tables alone, so a run that
+    stopped after staging is completed by the next. Without a partitioned mart this is a full rebuild.
     """
     start, end = _as_date(start), _as_date(end)
-    if not _partitioned(store, "mart") or not store.exists("staged"):
-        stage_interval(store, start, end)
-        refresh_conflicts(store)
-        return rebuild_mart(store)
-    if not store.exists("staged_conflicts"):
-        refresh_conflicts(store)
-    rejected_before = cut_lineage(_rejected(store))
     stage_interval(store, start, end)
-    rejected_after = cut_lineage(_rejected(store))
-    flipped = cut_lineage(rejected_before.join(rejected_after, "ticker", "left_anti")
-                          .unionByName(rejected_after.join(rejected_before, "ticker", "left_anti")))
-
-    lo, hi = start - dt.timedelta(days=context_days), end + dt.timedelta(days=context_days)
-    window_months = months_between(lo, hi)
-    context = store.read("staged", window_months).join(rejected_after, "ticker", "left_anti")
-    daily = metrics.daily_rows(context).select("ticker", "report_date")
-    first_month, last_month = window_months[0], window_months[-1]
-    sides = daily.groupBy("ticker").agg(
-        F.count(F.when(F.col("report_date") < F.lit(start), True)).alias("before"),
-        F.count(F.when(F.col("report_date") > F.lit(end), True)).alias("after"))
-    short = sides.where((F.col("before") < metrics.LONG_WIDTH) | (F.col("after") < metrics.LONG_WIDTH))
-    outside = (store.read("staged").where(~month_of_day().isin(window_months))
-               .select("ticker", month_of_day().alias("_m")).join(short, "ticker"))
-    needs_history = cut_lineage(outside.where(
-        ((F.col("_m") < first_month) & (F.col("before") < metrics.LONG_WIDTH))
-        | ((F.col("_m") > last_month) & (F.col("after") < metrics.LONG_WIDTH)))
-        .select("ticker").distinct())
-
-    whole = store.read("staged")
-    from_history_tickers = cut_lineage(needs_history.unionByName(flipped).distinct())
-    from_context = metrics.closing_metrics(context.join(from_history_tickers, "ticker", "left_anti"))
-    from_history = metrics.closing_metrics(
-        whole.join(from_history_tickers, "ticker", "left_semi").join(rejected_after, "ticker", "left_anti"))
-    recomputed = cut_lineage(metrics.mart(from_context).unionByName(metrics.mart(from_history)))
-
-    # Affected rows: the interval, the first 51 rows after it, and flipped tickers.
-    follow = (recomputed.where(F.col("report_date") > F.lit(end))
-              .select("ticker", "report_date",
-                      F.row_number().over(metrics.ticker_dates()).alias("_rank"))
-              .where(F.col("_rank") <= metrics.LONG_WIDTH).drop("_rank"))
+    if not _partitioned(store, "mart"):
+        return rebuild_mart(store)
+    staged, old = store.read("staged"), store.read("mart")
     in_span = F.col("report_date").between(F.lit(start), F.lit(end))
-    fresh = (recomputed.where(in_span)
-             .unionByName(recomputed.join(follow, ["ticker", "report_date"], "left_semi"))
-             .unionByName(recomputed.join(flipped, "ticker", "left_semi"))
-             .distinct())
-    old = store.read("mart")
-    stale = (old.where(in_span).select("ticker", "report_date")
-             .unionByName(follow)
-             .unionByName(old.join(flipped, "ticker", "left_semi").select("ticker", "report_date")))
-    touched = sorted({r[0] for r in stale.unionByName(fresh.select("ticker", "report_date"))
-                      .select(month_of_day().alias("m")).distinct().collect()})
-    if not touched:
-        return store.read("mart")
-    kept = (store.read("mart", touched).join(stale, ["ticker", "report_date"], "left_anti")
-            .join(flipped, "ticker", "left_anti"))
-    store.replace_partitions("mart", kept.unionByName(fresh), month_of_day(), touched)
+    staged_tickers, mart_tickers = staged.select("ticker").distinct(), old.select("ticker").distinct()
+    affected = cut_lineage(
+        staged.where(in_span).select("ticker").unionByName(old.where(in_span).select("ticker"))
+        .unionByName(staged_tickers.join(mart_tickers, "ticker", "left_anti"))
+        .unionByName(mart_tickers.join(staged_tickers, "ticker", "left_anti")).distinct())
+    fresh = cut_lineage(metrics.mart(metrics.closing_metrics(staged.join(affected, "ticker", "left_semi"))))
+    before = old.join(affected, "ticker", "left_semi")
+    changed = fresh.exceptAll(before).unionByName(before.exceptAll(fresh))
+    months = sorted(r[0] for r in changed.select(month_of_day().alias("m")).distinct().collect())
+    if months:
+        kept = store.read("mart", months).join(affected, "ticker", "left_anti")
+        store.replace_partitions("mart", kept.unionByName(fresh.where(month_of_day().isin(months))), month_of_day(), months)
     return store.read("mart")
 
 
@@ -266,7 +190,7 @@ def ingest_quotes(store: TableStore, universe: DataFrame, provider_history: Data
         "batch_id", F.col("_day").cast("string").alias("date"), "open", "high", "low", "close",
         F.col("volume").cast("double").alias("volume"), "ticker"))
     if landing_root:
-        land_batches(normalized, plan.select("batch_id"), landing_root)
+        land_batches(normalized, plan.select("ticker", "batch_id"), landing_root)
     if store.exists("landing_log"):
         return _ingest_through_replay(store, plan, normalized, as_of)
     added = normalized.select(
@@ -294,16 +218,14 @@ def _ingest_through_replay(store: TableStore, plan: DataFrame, normalized: DataF
     """Apply an ingest run to a store that also replays landed files.
 
     Each ticker's fetch becomes an applied request, requested at the start of
-    ``as_of`` (UTC) and identified by a negative id derived from its batch id,
+    ``as_of`` (UTC) and identified by a negative id derived from its ticker and range,
     so later landed files order against it exactly as they order against
     each other. Only the keys its ranges and rows touch are recomputed.
     """
     _prepare_incremental(store)
     run_at = dt.datetime.combine(as_of, dt.time(0), tzinfo=dt.timezone.utc)
-    # Negative ids never collide with provider request ids, which are positive.
-    synthetic_id = (-(F.xxhash64("batch_id").bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF))) - 1).cast("bigint")
     requests = cut_lineage(plan.select(
-        synthetic_id.alias("request_id"), "ticker", "range_start", "range_end",
+        _own_id("ticker", "range_start", "range_end").alias("request_id"), "ticker", "range_start", "range_end",
         F.lit(run_at).cast("timestamp").alias("requested_at")))
     keyed = _keyed_requests(requests)
     status = (keyed.select("request_id", F.lit(True).alias("loads"),
@@ -312,8 +234,8 @@ def _ingest_through_replay(store: TableStore, plan: DataFrame, normalized: DataF
     arrived = requests.select("request_id")
     store.publish("file_status", store.read("file_status").join(arrived, "request_id", "left_anti")
                   .unionByName(status))
-    ids = plan.select("batch_id", synthetic_id.alias("request_id"))
-    rows = (normalized.join(ids, "batch_id").join(keyed.select("request_id", "apply_order"), "request_id")
+    ids = requests.select("ticker", "request_id")
+    rows = (normalized.join(ids, "ticker").join(keyed.select("request_id", "apply_order"), "request_id")
             .select("request_id", "date",
                     *[nan_to_null(c).alias(c) for c in ("open", "high", "low", "close")],
                     "volume", "ticker", "apply_order"))
@@ -322,23 +244,30 @@ def _ingest_through_replay(store: TableStore, plan: DataFrame, normalized: DataF
 
 
 def land_batches(normalized: DataFrame, batches: DataFrame, landing_root: str) -> None:
-    """Write each batch as one CSV file ``<landing_root>/files/batch_id=<id>/part-*.txt``
+    """Write each batch as one CSV file ``<landing_root>/files/ticker=<ticker>/batch_id=<id>/part-*.txt``
     with a header line, and its rows as a Parquet snapshot under ``snapshots``.
 
-    Files and snapshots of the batch ids written replace earlier ones of the
-    same name; others stay. A batch with no rows still gets its header.
+    Two tickers can share a batch id, so each has its own folder. Files and snapshots written
+    replace earlier ones of the same name; others stay. A batch without rows gets a header and an empty snapshot.
     """
-    lines = normalized.select("batch_id", F.col("date").alias("_date"),
-                              landing.csv_line(normalized).alias("value"))
-    header = batches.select("batch_id", F.lit("").alias("_date"),
-                            F.lit(landing.LANDING_HEADER).alias("value"))
-    text = (lines.unionByName(header).repartition("batch_id")
-            .sortWithinPartitions("batch_id", "_date", "value").drop("_date"))
+    named = ["ticker", "batch_id"]
+    lines = normalized.select(*named, F.col("date").alias("_date"), landing.csv_line(normalized).alias("value"))
+    header = batches.select(*named, F.lit("").alias("_date"), F.lit(landing.LANDING_HEADER).alias("value"))
+    text = (lines.unionByName(header).repartition(*named)
+            .sortWithinPartitions(*named, "_date", "value").drop("_date"))
     (text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").text(f"{landing_root}/files"))
-    (normalized.select("batch_id", *RAW_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-     .parquet(f"{landing_root}/snapshots"))
+     .partitionBy(*named).text(f"{landing_root}/files"))
+    _write_snapshots(normalized.select("batch_id", *RAW_COLUMNS), batches, named, f"{landing_root}/snapshots")
+
+
+def _write_snapshots(rows: DataFrame, batches: DataFrame, named: list[str], path: str) -> None:
+    """Replace the snapshot of every one of ``batches`` by its ``rows``, also where it has none.
+
+    A folder is only replaced when something is written to it, so each batch gets one marker row that readers skip.
+    """
+    markers = batches.select(*named).distinct().withColumn("marker", F.lit(True))
+    (rows.withColumn("marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*named).parquet(path))
 
 
 # Landed-file replay: batch and streaming share this.
@@ -369,10 +298,13 @@ def _ensure_partitioned_raw(store: TableStore) -> None:
     Every date text is checked on the way, so an invalid one fails the job.
     """
     if store.exists("raw") and not _partitioned(store, "raw") and store.partitions("raw"):
-        raw = store.read("raw")
-        checked = raw.withColumn("date", F.when(
-            parse_iso_date("date", "stored date").isNotNull() | F.col("date").isNull(), F.col("date")))
-        store.publish("raw", checked, month_of_text())
+        store.publish("raw", _with_checked_dates(store.read("raw")), month_of_text())
+
+
+def _with_checked_dates(raw: DataFrame) -> DataFrame:
+    """``raw`` unchanged; a date text that is not a real date fails the job."""
+    valid = parse_iso_date("date", "stored date").isNotNull() | F.col("date").isNull()
+    return raw.withColumn("date", F.when(valid, F.col("date")))
 
 
 def _ensure_partitioned_base(store: TableStore) -> None:
@@ -409,9 +341,8 @@ def _first_replay(store: TableStore, requests: DataFrame, lines: DataFrame, tag:
     """
     if not store.exists("raw_base"):
         store.alias("raw_base", "raw")
-    distinct = lines.select("request_id", "line_no", "line").dropDuplicates(["request_id", "line_no"])
-    store.publish("landing_log", distinct, F.lit(tag))
-    checked = cut_lineage(landing.validated_lines(store.read("landing_log")))
+    distinct = cut_lineage(lines.select("request_id", "line_no", "line").distinct())
+    checked = cut_lineage(landing.validated_lines(distinct))
     keyed = _keyed_requests(requests)
     store.publish("file_status", _verdicts(checked, keyed))
     applied = _applied(store)
@@ -422,6 +353,8 @@ def _first_replay(store: TableStore, requests: DataFrame, lines: DataFrame, tag:
     landed = store.read("landed_rows").select("request_id", *RAW_COLUMNS)
     replayed = ranges.replace_ranges(store.read("raw_base"), applied, landed)
     store.publish("raw", replayed.select(*RAW_STORED.fieldNames()), month_of_text())
+    # Logged last: after a stop at any step before, the lines still count as new.
+    store.publish("landing_log", distinct, F.lit(tag))
     return {"files": store.read("file_status").count()}
 
 
@@ -443,7 +376,7 @@ def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFr
         return _first_replay(store, requests, new_lines, tag)
     _prepare_incremental(store)
 
-    incoming = new_lines.select("request_id", "line_no", "line").dropDuplicates(["request_id", "line_no"])
+    incoming = new_lines.select("request_id", "line_no", "line").distinct()
     log = store.read("landing_log")
     if store.partitions("landing_log"):
         seen = log.select("request_id", "line_no").join(
@@ -453,10 +386,9 @@ def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFr
     arrived = cut_lineage(incoming.select("request_id").distinct())
     if arrived.isEmpty():
         return {"files": 0}
-    store.replace_partitions("landing_log", incoming, F.lit(tag), [tag])
 
     checked = cut_lineage(landing.validated_lines(
-        store.read("landing_log").join(arrived, "request_id", "left_semi")))
+        log.join(arrived, "request_id", "left_semi").unionByName(incoming)))
     keyed = _keyed_requests(requests)
     verdicts = _verdicts(checked, keyed.join(arrived, "request_id", "left_semi"))
     status = store.read("file_status").join(arrived, "request_id", "left_anti").unionByName(verdicts)
@@ -466,6 +398,8 @@ def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFr
                     .join(keyed.select("request_id", "apply_order"), "request_id")
                     .select("request_id", *RAW_STORED.fieldNames()))
     _recompute_touched(store, arrived, keyed.join(arrived, "request_id"), arrived_rows)
+    # Logged last: after a stop at any step before, the lines still count as new.
+    store.replace_partitions("landing_log", incoming, F.lit(tag), [tag])
     return {"files": checked.select("request_id").distinct().count()}
 
 
@@ -534,10 +468,10 @@ def raw_range_replace(store: TableStore, requests: DataFrame, lines: DataFrame,
     return store.read("raw").select(*RAW_COLUMNS)
 
 
-def rebuild_from_landing(store: TableStore, requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Replay all landed files into raw, restage the whole span and recompute the mart."""
+def rebuild_from_landing(store: TableStore, requests: DataFrame, lines: DataFrame, start, end) -> DataFrame:
+    """Replay all landed files into raw, restage ``[start, end]`` and recompute the mart."""
     raw_range_replace(store, requests, lines)
-    return build_mart(store, *FULL_SPAN)
+    return build_mart(store, start, end)
 
 
 # Publishing the report.
@@ -551,7 +485,7 @@ def report_range_clear(store: TableStore, lo: str, hi: str) -> DataFrame:
     current = store.read("report").select(*METRIC_COLUMNS)
     in_range = F.coalesce(F.col("report_date").between(F.lit(lo), F.lit(hi)), F.lit(False))
     if not current.where(in_range).isEmpty():
-        store.publish("report", report.report_range_clear(current, lo, hi), fmt="csv")
+        store.publish("report", report.report_range_clear(current, lo, hi))
     return store.read("report").select(*METRIC_COLUMNS)
 
 
@@ -565,7 +499,7 @@ def report_refresh(store: TableStore, lo: str, hi: str) -> DataFrame:
     old = store.read("report").select(*METRIC_COLUMNS)
     rows = report.refreshed_report_rows(old, store.read("mart"), lo, hi)
     ordered = rows.orderBy(*[F.asc_nulls_last(c) for c in METRIC_COLUMNS])
-    store.publish("report", ordered, fmt="csv")
+    store.publish("report", ordered)
     return report_rows(store)
 
 
@@ -578,8 +512,8 @@ def report_rows(store: TableStore) -> DataFrame:
 def report_write(store: TableStore, lo, hi, path: str) -> DataFrame:
     """Write a date range of the mart as a sorted CSV report with the mart's column names."""
     rows = report.as_report_text(report.report_interval_filter(store.read("mart"), lo, hi))
-    rows.orderBy(*report.mart_order()).write.options(header=True, quoteAll=True, escape='"').csv(path)
-    reread = store.spark.read.schema(REPORT).options(header=True, escape='"').csv(path)
+    rows.orderBy(*report.mart_order()).write.options(quoteAll=True, **EXACT_CSV).csv(path)
+    reread = store.spark.read.schema(REPORT).options(multiLine=True, **EXACT_CSV).csv(path)
     reread = reread.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in METRIC_COLUMNS])
     return report.number_rows(reread, [F.asc_nulls_last("ticker"), F.asc_nulls_last("report_date")])
 
@@ -621,55 +555,83 @@ def scheduled_catch_up(store: TableStore, universe: DataFrame, provider_history:
 
 # Single-step jobs over the raw store and the landing area.
 
+def _own_id(*parts: Column | str) -> Column:
+    """A request id for what the library applies itself; negative, since given ids are positive."""
+    return (-(F.xxhash64(*parts).bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF))) - 1).cast("bigint")
+
+
+def _next_order(store: TableStore) -> str:
+    """An apply key after those of all requests applied so far; it has too many digits for an integer column."""
+    return str(int(store.read("file_status").agg(F.max("apply_order")).first()[0] or 0) + 1)
+
+
 def raw_range_delete(store: TableStore, requests: DataFrame) -> DataFrame:
-    """Rewrite the raw store without the rows each request's range covers (ends inclusive).
+    """Remove the raw rows each request's range covers, both ends inclusive.
 
-    The rewrite is published with one manifest swap; deleting twice equals
-    deleting once. Every stored date text is checked.
+    Only the months that the ranges meet are rewritten, with one manifest swap; deleting twice
+    equals deleting once. Every stored date text is checked. In a store that replays landed
+    files the delete takes its place in their order, so a late file does not bring rows back.
     """
     ensure_raw(store)
-    store.publish("raw", _delete_covered(store.read("raw"), requests), month_of_text())
+    _ensure_partitioned_raw(store)
+    ranged = requests.select("ticker", "range_start", "range_end").where("range_start <= range_end").distinct()
+    if store.exists("landing_log"):
+        _prepare_incremental(store)
+        order = _next_order(store)
+        deletes = cut_lineage(ranged.select(
+            _own_id(F.lit(order), "ticker", "range_start", "range_end").alias("request_id"),
+            "ticker", "range_start", F.date_add("range_end", 1).alias("range_end"), F.lit(order).cast("decimal(38,0)").alias("apply_order")))
+        status = deletes.withColumn("loads", F.lit(True)).withColumn("first_bad_line", F.lit(None).cast("int"))
+        store.publish("file_status", store.read("file_status").unionByName(status))
+        _recompute_touched(store, deletes.select("request_id"), deletes, store.spark.createDataFrame([], LANDED_ROWS))
+    else:
+        covered = provider.request_days(ranged, end_inclusive=True).select("ticker", F.col("day").cast("string").alias("date")).distinct()
+        months = sorted(r[0] for r in covered.select(month_of_text().alias("m")).distinct().collect())
+        if months:
+            store.replace_partitions("raw", store.read("raw", months).join(covered, ["ticker", "date"], "left_anti")
+                                     .select(*RAW_STORED.fieldNames()), month_of_text(), months)
     return store.read("raw").select(*RAW_COLUMNS)
 
 
-def _delete_covered(current: DataFrame, requests: DataFrame) -> DataFrame:
-    covered = (provider.request_days(requests.select("ticker", "range_start", "range_end"),
-                                     end_inclusive=True)
-               .select("ticker", F.col("day").alias("_day")).distinct())
-    checked = current.withColumn("_day", parse_iso_date("date", "stored date"))
-    checked = checked.withColumn("date", F.when(F.col("_day").isNotNull() | F.col("date").isNull(),
-                                                F.col("date")))
-    return checked.join(covered, ["ticker", "_day"], "left_anti").select(*RAW_STORED.fieldNames())
-
-
 def raw_append(store: TableStore, lines: DataFrame) -> DataFrame:
-    """Append every loadable landed file to the raw store; nothing is removed."""
+    """Append every loadable landed file to the raw store; nothing is removed.
+
+    Only the months that receive rows are rewritten. Stored date texts are checked the first time.
+    In a store that replays landed files the rows take their place in the files' order.
+    """
     ensure_raw(store)
-    added = (landing.landing_csv_read(lines).select(*RAW_COLUMNS)
-             .withColumn("apply_order", F.lit(None).cast("decimal(38,0)")))
-    store.publish("raw", store.read("raw").unionByName(added), month_of_text())
+    _ensure_partitioned_raw(store)
+    replays = store.exists("landing_log")
+    if replays:
+        _prepare_incremental(store)
+    order = _next_order(store) if replays else None
+    added = cut_lineage(landing.landing_csv_read(lines).select(
+        _own_id(F.lit(order or "")).alias("request_id"), *RAW_COLUMNS, F.lit(order).cast("decimal(38,0)").alias("apply_order")))
+    months = sorted(r[0] for r in added.select(month_of_text().alias("m")).distinct().collect())
+    for name, rows in [("landed_rows", added)] * replays + [("raw", added.drop("request_id"))]:
+        if months:
+            store.replace_partitions(name, store.read(name, months).unionByName(rows), month_of_text(), months)
     return store.read("raw").select(*RAW_COLUMNS)
 
 
 def write_batch_snapshots(requests: DataFrame, lines: DataFrame, root: str) -> None:
     """Recreate one snapshot folder per batch id from its latest landed file.
 
-    ``<root>/snapshots/batch_id=<id>`` holds the rows; a batch whose latest
-    file does not load is listed with zero rows in ``<root>/snapshot_index``,
-    since an empty folder cannot be written.
+    ``<root>/snapshots/batch_id=<id>`` holds the rows, none if the latest file does
+    not load; ``<root>/snapshot_index`` lists every batch with its number of rows.
     """
     rows = ranges.batch_snapshot(requests, lines)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{root}/snapshots"))
+    latest = ranges.latest_batches(requests, lines)
+    _write_snapshots(rows, latest, ["batch_id"], f"{root}/snapshots")
     counts = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-    index = (ranges.latest_batches(requests, lines).join(counts, "batch_id", "left")
+    index = (latest.join(counts, "batch_id", "left")
              .select("batch_id", "request_id", "loads", F.coalesce("rows", F.lit(0)).alias("rows")))
     index.write.mode("overwrite").parquet(f"{root}/snapshot_index")
 
 
 def read_batch_snapshots(spark, root: str) -> DataFrame:
-    schema = T.StructType(RAW.fields + [T.StructField("batch_id", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{root}/snapshots").select("batch_id", *RAW_COLUMNS)
+    schema = T.StructType([*RAW.fields, T.StructField("marker", T.BooleanType()), T.StructField("batch_id", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{root}/snapshots").where("NOT marker").select("batch_id", *RAW_COLUMNS)
 
 
 def write_landing_files(lines: DataFrame, root: str) -> None:

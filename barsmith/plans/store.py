@@ -22,7 +22,6 @@ import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _PART = "_part"
@@ -124,10 +123,6 @@ class TableStore:
         if not paths:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema)
-        if m.get("format") == "csv":
-            # CSV tables hold text cells only; an empty cell is the empty string.
-            text = reader.options(header=True, escape='"').csv(paths)
-            return text.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in text.columns])
         return reader.parquet(*paths)
 
     # Writing.
@@ -153,13 +148,12 @@ class TableStore:
     def _new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
 
-    def publish(self, name: str, df: DataFrame, partition: Column | None = None,
-                fmt: str = "parquet") -> int:
+    def publish(self, name: str, df: DataFrame, partition: Column | None = None) -> int:
         """Write ``df`` as the whole new content of ``name`` and publish it."""
         expected = self.version(name)
         folder = self._new_folder(name)
-        parts = self._write(df, folder, partition, fmt)
-        manifest = {"schema": df.schema.json(), "format": fmt, "partitions": parts}
+        parts = self._write(df, folder, partition)
+        manifest = {"schema": df.schema.json(), "format": "parquet", "partitions": parts}
         return self._publish_manifest(name, manifest, expected)
 
     def replace_partitions(self, name: str, df: DataFrame, partition: Column,
@@ -172,7 +166,7 @@ class TableStore:
         expected = self.version(name)
         current = self.manifest(name)
         folder = self._new_folder(name)
-        written = self._write(df, folder, partition, "parquet")
+        written = self._write(df, folder, partition)
         stray = set(written) - set(replaced)
         if stray:
             raise ValueError(f"rows outside the replaced partitions: {sorted(stray)[:5]}")
@@ -183,10 +177,7 @@ class TableStore:
         manifest = {"schema": current["schema"], "format": "parquet", "partitions": kept}
         return self._publish_manifest(name, manifest, expected)
 
-    def _write(self, df: DataFrame, folder: str, partition: Column | None, fmt: str) -> dict:
-        if fmt == "csv":
-            df.write.options(header=True, escape='"', quoteAll=True).mode("error").csv(folder)
-            return {"all": folder}
+    def _write(self, df: DataFrame, folder: str, partition: Column | None) -> dict:
         if partition is None:
             df.write.mode("error").parquet(folder)
             return {"all": folder}

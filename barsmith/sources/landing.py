@@ -45,8 +45,7 @@ def validated_lines(lines: DataFrame) -> DataFrame:
     """
     # Copies collapse in a hash aggregate that combines map-side, so a file
     # landed many times shrinks before the per-file window shuffles it.
-    distinct = (lines.groupBy("request_id", "line_no")
-                .agg(F.first("line").alias("line")))
+    distinct = lines.select("request_id", "line_no", "line").distinct()
     fields = F.split(F.col("line"), ",", -1)
     data = distinct.select("request_id", "line_no", "line", fields.alias("_f"))
     field = [F.col("_f").getItem(i) for i in range(LANDED_FIELDS)]

@@ -39,7 +39,10 @@ def quote_history_source(requests: DataFrame, provider: DataFrame) -> DataFrame:
     """Provider rows of each request's ticker and range, tagged with the request id."""
     wanted = request_days(requests.select("request_id", "ticker", "range_start", "range_end"))
     bars = provider.select("ticker", *PROVIDER_COLUMNS).withColumn("day", F.to_date("trade_date"))
-    joined = wanted.join(bars, ["ticker", "day"])
+    # Spark sizes the requests before they are expanded into days. Shuffling both sides
+    # first lets adaptive execution see the real sizes before it broadcasts one.
+    keys = ["ticker", "day"]
+    joined = wanted.repartition(*keys).join(bars.repartition(*keys), keys)
     return joined.select("request_id", "ticker", *PROVIDER_COLUMNS)
 
 
