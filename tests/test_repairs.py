@@ -66,7 +66,7 @@ def test_replay_stopped_at_any_publish_loses_nothing(spark, tmp_path, monkeypatc
 
 
 def test_stream_reads_a_table_of_many_files(spark, data_root, tmp_path):
-    for name in ("landed_lines", "extract_requests", "raw_bars", "staged_prices"):
+    for name in ("landed_lines", "extract_requests", "raw_bars", "staged_prices", "closing_report"):
         source = read_table(spark, os.path.join(data_root, "sf0.001"), name)
         source.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
     one = entrypoints.landing_stream_refresh(spark, os.path.join(data_root, "sf0.001"))
