@@ -13,6 +13,9 @@ from barsmith.session import scratch_folder
 ASCII_SPACE = r"[\x20\x09-\x0D]+"
 
 
+_written: list[str] = []  # tables that this process wrote and has not removed
+
+
 def materialise(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back.
 
@@ -21,9 +24,23 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_folder(df.sparkSession, label)
     df.write.parquet(path)
+    _written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_tables(needed: DataFrame) -> None:
+    """Removes the tables that :func:`materialise` wrote earlier, except those that ``needed`` reads.
+
+    Results that were not written elsewhere before can no longer be read.
+    """
+    spark, read = needed.sparkSession, needed.inputFiles()
+    for path in list(_written):
+        if not any(f"/{path.rpartition('/')[2]}/" in file for file in read):
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            _written.remove(path)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it.
 

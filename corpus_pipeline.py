@@ -2,6 +2,8 @@
 
 Every stage takes what the one before kept and returns the columns of
 ``documents``; the last returns each text's token ids instead of its text.
+A stage's result must be written before the next stage starts, which removes
+the intermediate tables behind it.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm import byte_bpe, decontaminate, quality, secrets, simhash
+from barsmith.llm.common import release_tables
 from barsmith.llm.queries import rank_file
 from barsmith.session import scratch_folder
 from barsmith.sources.tables import read_table
@@ -17,21 +20,25 @@ from barsmith.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules, and those of sources that mostly fail."""
+    release_tables(docs)
     return quality.judge_documents(docs).where("kept").select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
+    release_tables(docs)
     return simhash.keep_one_of_each_group(docs)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
+    release_tables(docs)
     return decontaminate.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces credentials in the texts and corrects ``n_chars``."""
+    release_tables(docs)
     found = secrets.with_secrets(docs)
     clean = found.select("doc.*", secrets.masked(F.col("doc.text"), F.col("spans")).alias("_masked"))
     return clean.withColumns({"text": F.col("_masked"), "n_chars": F.length("_masked").cast("bigint")}).select(*docs.columns)
@@ -39,6 +46,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces each text by its byte-level BPE token ids, packed as little-endian unsigned 32-bit integers."""
+    release_tables(docs)
     return byte_bpe.with_token_ids(docs, rank_file()).drop("text")
 
 
