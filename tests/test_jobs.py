@@ -169,7 +169,10 @@ def test_ingest_lands_one_file_per_batch_with_a_header(spark, store, folder, tmp
     landing_root = str(tmp_path / "landed")
     jobs.ingest_quotes(store, read_table(spark, folder, "ticker_universe"),
                        read_table(spark, folder, "provider_history"), dt.date(2026, 12, 31), landing_root)
-    batches = [d for d in os.listdir(os.path.join(landing_root, "files")) if d.startswith("batch_id=")]
+    # Two tickers can share a batch id, so each ticker has its own folder.
+    root = os.path.join(landing_root, "files")
+    batches = [os.path.join(t, b) for t in os.listdir(root) if t.startswith("ticker=")
+               for b in os.listdir(os.path.join(root, t)) if b.startswith("batch_id=")]
     active = read_table(spark, folder, "ticker_universe").where("is_active").count()
     assert len(batches) == active
     for b in batches:
