@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from barsmith.session import scratch_folder
 ASCII_SPACE = r"[\x20\x09-\x0D]+"
 
 
-_written: list[str] = []  # tables that this process wrote and has not removed
+_watching: list[list[str]] = []  # the open blocks of written_tables
 
 
 def materialise(df: DataFrame, label: str) -> DataFrame:
@@ -24,21 +25,31 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_folder(df.sparkSession, label)
     df.write.parquet(path)
-    _written.append(path)
+    for paths in _watching:
+        paths.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release_tables(needed: DataFrame) -> None:
-    """Removes the tables that :func:`materialise` wrote earlier, except those that ``needed`` reads.
+@contextmanager
+def written_tables() -> Iterator[list[str]]:
+    """The paths of the tables that :func:`materialise` writes inside the block."""
+    paths: list[str] = []
+    _watching.append(paths)
+    try:
+        yield paths
+    finally:
+        _watching.pop()
 
-    Results that were not written elsewhere before can no longer be read.
-    """
+
+def remove_tables(paths: list[str], needed: DataFrame) -> list[str]:
+    """Removes tables that :func:`materialise` wrote, and returns those that stay because ``needed`` reads them."""
     spark, read = needed.sparkSession, needed.inputFiles()
-    for path in list(_written):
-        if not any(f"/{path.rpartition('/')[2]}/" in file for file in read):
+    kept = [path for path in paths if any(f"/{path.rpartition('/')[2]}/" in file for file in read)]
+    for path in paths:
+        if path not in kept:
             folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-            _written.remove(path)
+    return kept
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

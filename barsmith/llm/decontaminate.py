@@ -26,8 +26,9 @@ def exact_words(text: Column) -> Column:
 
 
 def _loose_words(text: Column) -> Column:
-    # Lower-casing all letters is much faster and can only add candidates.
-    return words_of(F.lower(text), SEPARATOR)
+    # Lower-casing all letters is much faster and can only add candidates, once the
+    # lower-case sigma no longer depends on the letters around it.
+    return words_of(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")), SEPARATOR)
 
 
 def _places(h: Column) -> list[tuple[Column, Column]]:
