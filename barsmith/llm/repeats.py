@@ -15,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barsmith.llm.common import materialise
 
@@ -36,15 +37,17 @@ def units(text: str | None) -> Iterator[tuple[int, int, int, int]]:
 def _text_units(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text in zip(batch.column("row"), batch.column("text")):
+            for i, text in enumerate(batch.column("text")):
                 found = np.array(list(units(text.as_py())), np.int64).reshape(-1, 4)
-                count = len(found)
+                owner = pa.array(np.full(len(found), i))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(count, row.as_py(), np.int64)), pa.array(np.arange(count, dtype=np.int32)),
+                    [batch.column("doc_id").take(owner), batch.column("row").take(owner), pa.array(np.arange(len(found), dtype=np.int32)),
                      *(pa.array(found[:, k].astype(np.int32)) for k in range(3)), pa.array(found[:, 3])],
-                    ["row", "unit", "start", "end", "words", "digest"])
+                    ["doc_id", "row", "unit", "start", "end", "words", "digest"])
 
-    return docs.select("row", "text").mapInArrow(cut, "row bigint, unit int, start int, end int, words int, digest bigint")
+    numbers = [T.StructField(name, T.IntegerType()) for name in ("unit", "start", "end", "words")]
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("row", T.LongType()), *numbers, T.StructField("digest", T.LongType())])
+    return docs.mapInArrow(cut, schema)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
@@ -55,8 +58,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     ``first_doc_ids`` lists the documents that keep them. Offsets are those of the original
     text. Rows without an id come first; rows with equal ids are told apart. Texts without words have no units.
     """
-    rows = materialise(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text"), "texts")
-    found = materialise(_text_units(rows).join(rows.select("row", "doc_id"), "row"), "units")
+    found = materialise(_text_units(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")), "units")
     place = F.struct("doc_id", "row", "unit")
     first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first")
     later = found.join(materialise(first, "repeated-units"), "digest").where(~place.eqNullSafe(F.col("first")))
