@@ -1,6 +1,6 @@
 """Removing passages that the corpus already holds.
 
-Texts are cut into units at line breaks and sentence ends. Of all units that
+Texts are cut into units at line breaks and punctuation. Of all units that
 are equal after normalising, the earliest in the order of documents stays; the
 others go where they form passages long enough to matter.
 """
@@ -19,19 +19,24 @@ from pyspark.sql import types as T
 
 from barsmith.llm.common import materialise
 
-_UNIT = re.compile(r"[^\n.!?]*(?:[.!?]+|\n|$)")
+_UNIT = re.compile(r"[^\n.!?,;:]*(?:[.!?,;:]+|\n|$)")
 _WORD = re.compile(r"\w+")
 
 
-def units(text: str | None) -> Iterator[tuple[int, int, int, int]]:
-    """``(start, end, words, digest)`` of each line or sentence with a word, in code points.
+def units(text: str | None, short: int = 5) -> Iterator[tuple[int, int, int, int]]:
+    """``(start, end, words, digest)`` of each piece of a line or sentence with a word, in code points.
 
     The digest covers the lower-cased words, so case, punctuation and spacing do not matter.
+    Units of fewer than ``short`` words are common everywhere; their digest also covers the unit before.
     """
+    before = ""
     for match in _UNIT.finditer(text or ""):
         words = _WORD.findall(match.group().lower())
         if words:
-            yield match.start(), match.end(), len(words), xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)
+            own = " ".join(words)
+            digest = xxhash.xxh3_64_intdigest(own if len(words) >= short else f"{before}\n{own}")
+            yield match.start(), match.end(), len(words), digest - (1 << 63)
+            before = own
 
 
 def _text_units(docs: DataFrame) -> DataFrame:
