@@ -47,11 +47,6 @@ def as_report_text(extract: DataFrame) -> DataFrame:
         *[decimal_text(c).alias(c) for c in METRIC_COLUMNS[2:]])
 
 
-def report_write_rows(mart: DataFrame, lo: DateLike, hi: DateLike) -> DataFrame:
-    """The rows of a written report: ``mart_extract`` as text, keeping ``row_no``."""
-    return as_report_text(mart_extract(mart, lo, hi))
-
-
 def report_range_clear(report: DataFrame, lo: str, hi: str) -> DataFrame:
     """Report rows whose date text is not between ``lo`` and ``hi``, compared byte-wise."""
     in_range = F.coalesce(F.col("report_date").between(F.lit(lo), F.lit(hi)), F.lit(False))
@@ -63,9 +58,3 @@ def refreshed_report_rows(report: DataFrame, mart: DataFrame, lo: str, hi: str)
     kept = report_range_clear(report, lo, hi)
     fresh = as_report_text(report_interval_filter(mart, lo, hi))
     return kept.unionByName(fresh)
-
-
-def report_refresh(report: DataFrame, mart: DataFrame, lo: str, hi: str) -> DataFrame:
-    """The new report: cleared interval refilled from the mart, sorted as text, numbered."""
-    rows = refreshed_report_rows(report, mart, lo, hi)
-    return number_rows(rows, [F.asc_nulls_last(c) for c in METRIC_COLUMNS])

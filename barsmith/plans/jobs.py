@@ -7,7 +7,7 @@ Tables in the store:
 ``mart``           closing metrics, partitioned by month, rewritten in full by ``build_mart``
 ``report``         the published report, text cells under the mart's column names
 ``raw_base``       the raw store as it was before landed files were first replayed
-``landing_log``    every landed line received, one partition per arrival
+``landing_log``    every landed line received, split by ranges of ``request_id``
 ``file_status``    the verdict and apply key of every landed file seen
 ``runs``           days completed by a catch-up
 
@@ -116,10 +116,15 @@ def staging_append(store: TableStore, start, end) -> DataFrame:
 
 
 def drop_overlap(store: TableStore, start, end, date_column: str = "report_date") -> DataFrame:
-    """Rewrite the staged table without its rows in ``[start, end]``, atomically."""
+    """Remove the staged rows in ``[start, end]``, atomically; months outside the interval keep their files."""
     start, end = _as_date(start), _as_date(end)
-    staged = store.read("staged")
-    store.publish("staged", staging.drop_overlap(staged, start, end, date_column), month_of_day())
+    if _partitioned(store, "staged") and date_column == "report_date":
+        months = sorted(set(months_between(start, end)) & set(store.partitions("staged")))
+        if months:
+            kept = staging.drop_overlap(store.read("staged", months), start, end)
+            store.replace_partitions("staged", kept, month_of_day(), months)
+    else:
+        store.publish("staged", staging.drop_overlap(store.read("staged"), start, end, date_column), month_of_day())
     return store.read("staged")
 
 
@@ -280,6 +285,18 @@ def ensure_raw(store: TableStore) -> None:
 LOG_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()),
                            T.StructField("line_no", T.IntegerType()),
                            T.StructField("line", T.StringType())])
+FILES_PER_BUCKET = 1000
+
+
+def _log_bucket() -> Column:
+    """Partition of a landed line: files with neighbouring request ids share one, which bounds its size."""
+    return F.coalesce(F.floor(F.col("request_id") / FILES_PER_BUCKET).cast("string"), F.lit("none"))
+
+
+def _log_buckets(lines: DataFrame) -> list[str]:
+    return sorted(r[0] for r in lines.select(_log_bucket().alias("bucket")).distinct().collect())
+
+
 # Verdict of every file seen, with its request's ticker, range and apply key
 # (NULL for a file without a request), so replays need no other table.
 STATUS_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()),
@@ -331,7 +348,7 @@ def _applied(store: TableStore) -> DataFrame:
             .select("request_id", "ticker", "range_start", "range_end", "apply_order"))
 
 
-def _first_replay(store: TableStore, requests: DataFrame, lines: DataFrame, tag: str) -> dict:
+def _first_replay(store: TableStore, requests: DataFrame, lines: DataFrame) -> dict:
     """Replay the first landed lines a store receives, with every key recomputed at once.
 
     Nothing is logged yet, so every ``(ticker, day)`` may change: the raw store
@@ -354,12 +371,11 @@ def _first_replay(store: TableStore, requests: DataFrame, lines: DataFrame, tag:
     replayed = ranges.replace_ranges(store.read("raw_base"), applied, landed)
     store.publish("raw", replayed.select(*RAW_STORED.fieldNames()), month_of_text())
     # Logged last: after a stop at any step before, the lines still count as new.
-    store.publish("landing_log", distinct, F.lit(tag))
+    store.publish("landing_log", distinct, _log_bucket())
     return {"files": store.read("file_status").count()}
 
 
-def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFrame,
-                       tag: str) -> dict:
+def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFrame) -> dict:
     """Apply newly arrived landed lines to the raw store, as if every file came in order.
 
     The raw store always equals the replay, in ``(requested_at, request_id)``
@@ -369,20 +385,17 @@ def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFr
     twice is ignored. Only the ``(ticker, day)`` keys those files can change
     are recomputed: the days their requests cover and the days of their old
     and new rows. Only the month partitions holding such keys are read and
-    rewritten. Returns the number of files checked.
+    rewritten, and only the log's buckets that hold those files. Returns the
+    number of files checked.
     """
     ensure_raw(store)
     if not store.exists("landing_log"):
-        return _first_replay(store, requests, new_lines, tag)
+        return _first_replay(store, requests, new_lines)
     _prepare_incremental(store)
 
-    incoming = new_lines.select("request_id", "line_no", "line").distinct()
-    log = store.read("landing_log")
-    if store.partitions("landing_log"):
-        seen = log.select("request_id", "line_no").join(
-            incoming.select("request_id").distinct(), "request_id", "left_semi")
-        incoming = incoming.join(seen, ["request_id", "line_no"], "left_anti")
-    incoming = cut_lineage(incoming)
+    received = cut_lineage(new_lines.select("request_id", "line_no", "line").distinct())
+    log = store.read("landing_log", _log_buckets(received))
+    incoming = cut_lineage(received.join(log.select("request_id", "line_no"), ["request_id", "line_no"], "left_anti"))
     arrived = cut_lineage(incoming.select("request_id").distinct())
     if arrived.isEmpty():
         return {"files": 0}
@@ -399,7 +412,8 @@ def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFr
                     .select("request_id", *RAW_STORED.fieldNames()))
     _recompute_touched(store, arrived, keyed.join(arrived, "request_id"), arrived_rows)
     # Logged last: after a stop at any step before, the lines still count as new.
-    store.replace_partitions("landing_log", incoming, F.lit(tag), [tag])
+    buckets = _log_buckets(arrived)
+    store.replace_partitions("landing_log", store.read("landing_log", buckets).unionByName(incoming), _log_bucket(), buckets)
     return {"files": checked.select("request_id").distinct().count()}
 
 
@@ -461,10 +475,9 @@ def _recompute_touched(store: TableStore, arrived: DataFrame, arrived_requests:
     store.replace_partitions("raw", untouched.unionByName(recomputed), month_of_text(), months)
 
 
-def raw_range_replace(store: TableStore, requests: DataFrame, lines: DataFrame,
-                      tag: str = "replay") -> DataFrame:
+def raw_range_replace(store: TableStore, requests: DataFrame, lines: DataFrame) -> DataFrame:
     """Apply landed files to the raw store in request order; rerunning changes nothing."""
-    apply_landed_lines(store, requests, lines, tag)
+    apply_landed_lines(store, requests, lines)
     return store.read("raw").select(*RAW_COLUMNS)
 
 

@@ -32,31 +32,10 @@ STAGED = T.StructType([
 
 METRIC_COLUMNS = ["ticker", "report_date", "close_price", "close_price__dod_delta",
                   "close_price__avg_prev20days", "close_price__avg_prev50days"]
-METRICS = T.StructType([
-    T.StructField("ticker", T.StringType()),
-    T.StructField("report_date", T.DateType()),
-    T.StructField("close_price", PRICE),
-    T.StructField("close_price__dod_delta", DELTA),
-    T.StructField("close_price__avg_prev20days", AVERAGE),
-    T.StructField("close_price__avg_prev50days", AVERAGE),
-])
 
 # The published report: every cell is text, the date is the second column.
 REPORT = T.StructType([T.StructField(c, T.StringType()) for c in METRIC_COLUMNS])
 
-PROVIDER = T.StructType([
-    T.StructField("ticker", T.StringType()),
-    T.StructField("trade_date", T.TimestampNTZType()),
-    T.StructField("open", T.DoubleType()),
-    T.StructField("high", T.DoubleType()),
-    T.StructField("low", T.DoubleType()),
-    T.StructField("close", T.DoubleType()),
-    T.StructField("volume", T.LongType()),
-    T.StructField("dividends", T.DoubleType()),
-    T.StructField("stock_splits", T.DoubleType()),
-    T.StructField("capital_gains", T.DoubleType()),
-])
-
 REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("ticker", T.StringType()),
@@ -72,12 +51,3 @@ LANDED_LINES = T.StructType([
     T.StructField("line_no", T.IntegerType()),
     T.StructField("line", T.StringType()),
 ])
-
-UNIVERSE = T.StructType([
-    T.StructField("ticker", T.StringType()),
-    T.StructField("company_name", T.StringType()),
-    T.StructField("exchange", T.StringType()),
-    T.StructField("listed_on", T.DateType()),
-    T.StructField("delisted_on", T.DateType()),
-    T.StructField("is_active", T.BooleanType()),
-])

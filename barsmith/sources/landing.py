@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from barsmith.functions.dates import iso_day
 from barsmith.functions.naming import batch_id
 from barsmith.functions.text import double_text
-from barsmith.schemas import RAW_COLUMNS
 
 LANDING_HEADER = "Date,Open,High,Low,Close,Volume,ticker"
 LANDED_FIELDS = 7
@@ -106,11 +105,6 @@ def landing_batch_validation(lines: DataFrame, requests: DataFrame) -> DataFrame
         F.coalesce("_known", F.lit(False)).alias("has_request"))
 
 
-def raw_rows_of_files(lines: DataFrame) -> DataFrame:
-    """The loaded rows in raw-bar form, tagged with the request that landed them."""
-    return landing_csv_read(lines).select("request_id", *RAW_COLUMNS)
-
-
 def csv_line(normalized: DataFrame) -> Column:
     """One landed data line: date, prices, integer volume and ticker joined by commas.
 

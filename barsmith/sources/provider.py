@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.dates import day_text
 from barsmith.functions.naming import LOOKBACK_DAYS, batch_id, lookback_start
-from barsmith.functions.prices import nan_to_null
 
 PROVIDER_COLUMNS = ["trade_date", "open", "high", "low", "close", "volume", "dividends",
                     "stock_splits", "capital_gains"]
@@ -72,13 +71,6 @@ def normalize_provider_bars(fetched: DataFrame) -> DataFrame:
         "ticker")
 
 
-def raw_bars_from_provider(normalized: DataFrame) -> DataFrame:
-    """Normalized bars as the raw store keeps them: NaN prices become NULL."""
-    return normalized.select(
-        "date", *[nan_to_null(c).alias(c) for c in ("open", "high", "low", "close")],
-        "volume", "ticker")
-
-
 def extract_request_plan(universe: DataFrame, as_of: dt.date,
                          days: int = LOOKBACK_DAYS) -> DataFrame:
     """One fetch per active ticker: ``[as_of - days, as_of)`` and its batch id."""

@@ -16,8 +16,6 @@ added twice and the recomputation gives the same rows.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.plans import jobs
@@ -41,7 +39,7 @@ def start_landing_stream(spark: SparkSession, store: TableStore, requests: DataF
     lines = reader.parquet(source_folder)
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        jobs.apply_landed_lines(store, requests, batch, tag=f"e{epoch_id:08d}-{uuid.uuid4().hex[:8]}")
+        jobs.apply_landed_lines(store, requests, batch)
 
     writer = lines.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -8,11 +8,29 @@ import os
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barsmith.plans import jobs
+from barsmith.plans.store import TableStore
+from barsmith.session import scratch_folder
 
 TABLES = ["exchanges", "ticker_universe", "provider_history", "extract_requests", "landed_lines",
           "raw_bars", "staged_prices", "closing_report"]
 
 
+def store_of(raw: DataFrame) -> TableStore:
+    """A new store that holds ``raw`` as its raw table."""
+    store = TableStore(raw.sparkSession, scratch_folder(raw.sparkSession, "store"))
+    store.publish("raw", raw.withColumn("apply_order", F.lit(None).cast("decimal(38,0)")), jobs.month_of_text())
+    return store
+
+
+def replayed(raw: DataFrame, requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """``raw`` after one replay of all landed ``lines``."""
+    return jobs.raw_range_replace(store_of(raw), requests, lines)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

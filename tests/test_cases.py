@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from barsmith.functions.naming import batch_id, lookback_start
 from barsmith.functions.prices import round_cents
 from barsmith.functions.text import double_text
-from barsmith.operators import metrics, ranges, staging
+from barsmith.operators import metrics, staging
+from barsmith.plans import jobs
 from barsmith.schemas import RAW, REQUESTS, STAGED, LANDED_LINES
 from barsmith.sources import landing
+from tests.helpers import replayed, store_of
 
 D = Decimal
 
@@ -215,13 +217,13 @@ def test_range_replacement_cases(spark, data, expected):
     raw = raw_frame(spark, STORED)
     req = request(spark)
     lines = file_lines(spark, 1, data)
-    once = ranges.raw_range_replace(raw, req, lines)
+    once = replayed(raw, req, lines)
     got = once.collect()
     assert len(got) == expected
     assert ("2024-01-03", 1.0, 1.0, 1.0, 1.0, 1.0, "B") in [tuple(r) for r in got]
     assert any(r.date is None for r in got)
     assert not any(r.ticker == "A" and r.date in ("2024-01-03", "2024-01-04") and r.open == 1.0 for r in got)
-    twice = ranges.raw_range_replace(once, req, lines)
+    twice = replayed(once, req, lines)
     assert sorted(map(tuple, twice.collect()), key=str) == sorted(map(tuple, got), key=str)
 
 
@@ -229,7 +231,7 @@ def test_bad_file_changes_nothing(spark):
     raw = raw_frame(spark, STORED)
     # Made-up landed file whose second line has eight fields.
     lines = file_lines(spark, 1, ["2024-01-03,2,2,2,2,2,A", "2024-01-04,2,2,2,2,2,0.5,A"])
-    out = ranges.raw_range_replace(raw, request(spark), lines)
+    out = replayed(raw, request(spark), lines)
     assert sorted(map(tuple, out.collect()), key=str) == sorted(STORED, key=str)
     rejected = landing.rejected_files(lines).collect()
     assert [(r.request_id, r.first_bad_line) for r in rejected] == [(1, 2)]
@@ -240,13 +242,13 @@ def test_later_request_wins_and_order_is_by_request_time(spark):
     reqs = request(spark, 1, "2024-01-06 00:00:00").unionByName(request(spark, 2, "2024-01-07 00:00:00"))
     lines = (file_lines(spark, 2, ["2024-01-03,3,3,3,3,3,A"])
              .unionByName(file_lines(spark, 1, ["2024-01-03,2,2,2,2,2,A", "2024-01-04,2,2,2,2,2,A"])))
-    got = {(r.date, r.open) for r in ranges.raw_range_replace(raw, reqs, lines).where("ticker = 'A'").collect()}
+    got = {(r.date, r.open) for r in replayed(raw, reqs, lines).where("ticker = 'A'").collect()}
     assert got == {("2024-01-02", 1.0), ("2024-01-03", 3.0), ("2024-01-05", 1.0), (None, 1.0)}
 
 
 def test_range_delete_is_inclusive_and_spares_null_dates(spark):
     raw = raw_frame(spark, STORED)
-    out = ranges.raw_range_delete(raw, request(spark)).collect()
+    out = jobs.raw_range_delete(store_of(raw), request(spark)).collect()
     assert {(r.ticker, r.date) for r in out} == {("A", "2024-01-02"), ("A", None), ("B", "2024-01-03")}
 
 

@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from barsmith.operators import metrics, ranges
+from barsmith.operators import metrics
 from barsmith.plans import jobs
 from barsmith.plans.store import TableStore
 from barsmith.schemas import RAW_COLUMNS, STAGED_COLUMNS
 from barsmith.sources.tables import read_table, table_path
 from barsmith.streaming.landing_stream import landing_stream_refresh, rejected_landed_files
+from tests.helpers import replayed
 
 
 @pytest.fixture()
@@ -76,15 +77,15 @@ def test_interval_backfill_equals_full_rebuild_and_spares_other_months(spark, st
 def test_replay_in_two_runs_with_a_late_file_equals_one_run(spark, store, folder):
     requests = read_table(spark, folder, "extract_requests")
     lines = read_table(spark, folder, "landed_lines")
-    expected = rows(ranges.raw_range_replace(read_table(spark, folder, "raw_bars"), requests, lines))
+    expected = rows(replayed(read_table(spark, folder, "raw_bars"), requests, lines))
     ids = sorted(r[0] for r in requests.orderBy("requested_at").select("request_id").collect())
     late = set(ids[::2])  # every other request arrives only in the second run
     first = lines.where(~F.col("request_id").isin(late))
     second = lines.where(F.col("request_id").isin(late))
-    jobs.raw_range_replace(store, requests, first, tag="first")
-    got = rows(jobs.raw_range_replace(store, requests, second, tag="second"))
+    jobs.raw_range_replace(store, requests, first)
+    got = rows(jobs.raw_range_replace(store, requests, second))
     assert got == expected
-    rerun = rows(jobs.raw_range_replace(store, requests, lines, tag="again"))
+    rerun = rows(jobs.raw_range_replace(store, requests, lines))
     assert rerun == expected
 
 
@@ -99,7 +100,7 @@ def write_file(df, path):
 def test_stream_is_independent_of_batching_restarts_and_replays(spark, store, folder, tmp_path):
     requests = read_table(spark, folder, "extract_requests")
     lines = read_table(spark, folder, "landed_lines")
-    expected = rows(ranges.raw_range_replace(read_table(spark, folder, "raw_bars"), requests, lines))
+    expected = rows(replayed(read_table(spark, folder, "raw_bars"), requests, lines))
     source = tmp_path / "landing"
     # Files arrive in reverse request order, one file is cut across two parts and one comes twice.
     ids = [r[0] for r in requests.orderBy(F.desc("requested_at")).select("request_id").collect()]
@@ -272,12 +273,12 @@ def test_ingest_after_a_replay_orders_with_landed_files(spark, store, folder, tm
     as_of = latest.date() + dt.timedelta(days=2)  # after every request, so the ingest applies last
     # In-order result: every file replayed, then the ingest on top.
     reference = TableStore(spark, str(tmp_path / "reference"))
-    replayed = ranges.raw_range_replace(read_table(spark, folder, "raw_bars"), requests, lines)
-    reference.publish("raw", replayed.withColumn("apply_order", F.lit(None).cast("decimal(38,0)")),
+    in_order = replayed(read_table(spark, folder, "raw_bars"), requests, lines)
+    reference.publish("raw", in_order.withColumn("apply_order", F.lit(None).cast("decimal(38,0)")),
                       jobs.month_of_text())
     want = rows(jobs.ingest_quotes(reference, universe, provider, as_of))
     late = requests.orderBy("requested_at").select("request_id").first()[0]
-    jobs.raw_range_replace(store, requests, lines.where(F.col("request_id") != late), tag="early")
+    jobs.raw_range_replace(store, requests, lines.where(F.col("request_id") != late))
     jobs.ingest_quotes(store, universe, provider, as_of)
-    got = rows(jobs.raw_range_replace(store, requests, lines.where(F.col("request_id") == late), tag="late"))
+    got = rows(jobs.raw_range_replace(store, requests, lines.where(F.col("request_id") == late)))
     assert got == want

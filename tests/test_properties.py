@@ -7,8 +7,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barsmith.operators import metrics, ranges
+from barsmith.operators import metrics
 from barsmith.schemas import LANDED_LINES, RAW, REQUESTS, STAGED
+from tests.helpers import replayed
 
 getcontext().prec = 80
 DAY0 = dt.date(2024, 1, 1)
@@ -105,7 +106,7 @@ def test_range_replace_matches_a_sequential_replay(spark, stored_spec, requests)
     raw = spark.createDataFrame(stored, RAW)
     reqs = spark.createDataFrame(req_rows, REQUESTS)
     landed = spark.createDataFrame(lines, LANDED_LINES)
-    got = sorted((tuple(r) for r in ranges.raw_range_replace(raw, reqs, landed).collect()), key=str)
+    got = sorted((tuple(r) for r in replayed(raw, reqs, landed).collect()), key=str)
     want = sequential_replay(stored, [(t, s, n, a, sorted(set(r)), ok) for t, s, n, a, r, ok in requests])
     assert got == want
 

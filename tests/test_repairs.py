@@ -56,10 +56,10 @@ def test_replay_stopped_at_any_publish_loses_nothing(spark, tmp_path, monkeypatc
                 with monkeypatch.context() as m:
                     stop_before(m, stop)
                     try:
-                        jobs.raw_range_replace(store, requests, part, tag=f"first-{batch}")
+                        jobs.raw_range_replace(store, requests, part)
                     except RuntimeError:
                         pass
-            jobs.raw_range_replace(store, requests, part, tag=f"again-{batch}")
+            jobs.raw_range_replace(store, requests, part)
         return rows(store.read("raw").select("date", "close", "ticker"))
 
     assert replay("in-first", 1) == replay("in-second", 2) == replay("never", 0) == [("2024-01-03", 2.0, "A")]
@@ -133,10 +133,10 @@ def test_a_deleted_row_stays_deleted_after_a_later_replay(spark, tmp_path):
     lines = lambda r, day: spark.createDataFrame([(r, 0, header), (r, 1, f"{day},1,1,1,1,5,A")], jobs.LOG_SCHEMA)
     store = store_at(spark, tmp_path)
     store.publish("raw", raw_rows(spark, "A", [(dt.date(2024, 1, 20), 7)]), jobs.month_of_text())
-    jobs.raw_range_replace(store, requests, lines(1, "2024-01-02"), tag="one")
+    jobs.raw_range_replace(store, requests, lines(1, "2024-01-02"))
     gone = requests.limit(1).select("ticker", F.lit(dt.date(2024, 1, 20)).alias("range_start"), F.lit(dt.date(2024, 1, 20)).alias("range_end"))
     assert jobs.raw_range_delete(store, gone).count() == 1
-    got = jobs.raw_range_replace(store, requests, lines(2, "2024-01-20"), tag="two")
+    got = jobs.raw_range_replace(store, requests, lines(2, "2024-01-20"))
     assert 7.0 not in [r.close for r in got.collect()]
 
 
@@ -161,3 +161,22 @@ def test_grouped_band_average_equals_the_joined_rows(spark):
     mean = lambda total, n: (Decimal(total) / n).quantize(Decimal("1e-18"), ROUND_HALF_UP) if n else None
     expected = {(day, close, delta, mean(*g[:2]), mean(*g[2:])) for (day, close, delta), g in groups.items()}
     assert {tuple(r)[1:] for r in metrics.grouped_band_average(staged).collect()} == expected
+
+
+def test_only_touched_months_and_log_buckets_are_rewritten(spark, tmp_path):
+    store = store_at(spark, tmp_path)
+    staged = [(dt.date(2024, m, 5), None, Decimal(m), None, None, 1.0, "A") for m in (1, 2, 3)]
+    store.publish("staged", spark.createDataFrame(staged, STAGED), jobs.month_of_day())
+    before = store.partitions("staged")
+    assert jobs.drop_overlap(store, "2024-02-01", "2024-02-29").count() == 2
+    assert store.partitions("staged") == {m: before[m] for m in ("2024-01", "2024-03")}
+
+    ids = [1, 2, 5000]
+    requests = spark.createDataFrame([(r, "A", DAY, DAY + dt.timedelta(5), dt.datetime(2024, 2, 1)) for r in ids],
+                                     "request_id bigint, ticker string, range_start date, range_end date, requested_at timestamp")
+    header = lambda *files: spark.createDataFrame([(r, 0, "Date,Open,High,Low,Close,Volume,ticker") for r in files], jobs.LOG_SCHEMA)
+    jobs.raw_range_replace(store, requests, header(1, 5000))
+    logged = store.partitions("landing_log")
+    jobs.raw_range_replace(store, requests, header(2, 5000))
+    assert store.partitions("landing_log")["5"] == logged["5"] and store.partitions("landing_log")["0"] != logged["0"]
+    assert sorted(r.request_id for r in store.read("landing_log").collect()) == ids
