@@ -79,8 +79,8 @@ def judge_pages(pages: DataFrame, rules: dict[str, str], min_distrust: float = 0
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block``; the longest fitting rule decides.
     Other pages follow their host: it is blocked if its distrust exceeds its trust by more than
-    ``min_distrust``. Hosts that a rule blocks as a whole are sources of distrust, other
-    hosts with an allowed page sources of trust. Pages without a host are allowed.
+    ``min_distrust``. Hosts that a rule blocks as a whole are sources of distrust, also those that
+    are only linked to; other hosts with an allowed page are sources of trust. Pages without a host are allowed.
     """
     host, path = host_and_path(F.col("url"))
     judged = materialise(
@@ -88,7 +88,10 @@ def judge_pages(pages: DataFrame, rules: dict[str, str], min_distrust: float = 0
         .withColumn("ruled", verdict_of(F.col("rule"), rules)), "pages")
     links = materialise(host_links(pages.select(host.alias("host"), "html")), "host-links")
     whole = verdict_of(longest_rule(F.col("host"), F.lit("/"), rules), rules)
-    hosts = materialise(judged.groupBy("host").agg(F.bool_or(F.col("ruled") == "allow").alias("allowed")).withColumn("whole", whole), "hosts")
+    named = judged.select("host", (F.col("ruled") == "allow").alias("allowed"))
+    for end in ("src", "dst"):
+        named = named.unionByName(links.select(F.col(end).alias("host"), F.lit(None).cast("boolean").alias("allowed")))
+    hosts = materialise(named.groupBy("host").agg(F.bool_or("allowed").alias("allowed")).withColumn("whole", whole), "hosts")
     blocked = hosts.where("whole = 'block'").select("host")
     trusted = hosts.where("whole = 'allow' or (whole is null and allowed)").select("host")
     trust = personalised_pagerank(links, trusted).withColumnRenamed("score", "trust")
