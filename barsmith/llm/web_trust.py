@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import materialise
+from barsmith.llm.common import materialise, remove_tables, written_tables
 
 HOST = r"^.*?://([^/?#]*)"
 PATH = r"^.*?://[^/?#]*([^?#]*)"
@@ -53,25 +53,27 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.where("host <> dst").groupBy(F.col("host").alias("src"), "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
-def personalised_pagerank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
-                          max_steps: int = 30) -> DataFrame:
-    """``(host, score)``: how often a walk along ``edges(src, dst, weight)`` that restarts at ``seeds(host)`` visits a host.
+def personalised_pagerank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """``(host, score)``: how often walks along ``edges(src, dst, weight)``, one from each of ``seeds(host)``, end at a host.
 
-    The walk ends once a step changes less than ``tolerance`` in total. Hosts it cannot reach are left out.
+    Every seed counts the same however many there are, so seeds elsewhere do not change a host's score.
+    The walks end once a step reaches no new host and changes no score by more than the share
+    ``tolerance`` of it; from then on no later step does. Hosts they cannot reach are left out.
     """
-    total = seeds.count()
-    restart = seeds.select("host", F.lit((1 - damping) / max(total, 1)).alias("score"))
+    restart = seeds.select("host", F.lit(1 - damping).alias("score"), F.lit(0.0).alias("before"))
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("all"))
     steps = materialise(edges.join(outgoing, "src").select(F.col("src").alias("host"), "dst", (F.col("weight") / F.col("all")).alias("share")), "links")
-    scores = restart
-    for _ in range(max_steps):
-        moved = steps.join(scores, "host").select(F.col("dst").alias("host"), (F.col("share") * F.col("score") * damping).alias("score"))
-        new = materialise(restart.unionByName(moved).groupBy("host").agg(F.sum("score").alias("score")), "scores")
-        change = new.unionByName(scores.select("host", (-F.col("score")).alias("score"))).groupBy("host").agg(F.sum("score").alias("c"))
-        scores = new
-        if (change.agg(F.sum(F.abs("c"))).first()[0] or 0.0) < tolerance:
-            break
-    return scores
+    scores, behind = restart, []
+    while True:
+        moved = steps.join(scores, "host").select(F.col("dst").alias("host"), (F.col("share") * F.col("score") * damping).alias("score"), F.lit(0.0).alias("before"))
+        old = scores.select("host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+        with written_tables() as written:
+            scores = materialise(restart.unionByName(moved).unionByName(old).groupBy("host").agg(
+                F.sum("score").alias("score"), F.sum("before").alias("before")), "scores")
+        remove_tables(behind, scores)
+        behind = written
+        if scores.where(F.col("score") - F.col("before") > tolerance * F.col("score")).isEmpty():
+            return scores.select("host", "score")
 
 
 def judge_pages(pages: DataFrame, rules: dict[str, str], min_distrust: float = 0.0) -> DataFrame:
