@@ -76,9 +76,28 @@ def known_secrets(text: Column) -> Column:
         guarded(text, HEX_KEY, labelled(spans_of(text, HEX_KEY), "hex", KINDS)))
 
 
-def random_strings(text: Column, known: Column, allowed: str = ALLOWED) -> Column:
-    """Spans of high-entropy strings that no ``known`` span touches and that do not match ``allowed``."""
-    fresh = F.filter(spans_of(text, CANDIDATE), lambda x: ~F.exists(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
+def _outside(x: Column, known: Column) -> Column:
+    """The parts of the span ``x`` that none of the sorted ``known`` spans covers, each as ``(start, end, value)``."""
+    def part(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), F.substring(x["value"], start - x["start"] + 1, end - start).alias("value"))
+
+    def cut(s: Column, k: Column) -> Column:
+        return F.struct(F.concat(s["parts"], F.array(part(s["at"], k["start"]))).alias("parts"), F.greatest(s["at"], k["end"]).alias("at"))
+
+    start = F.struct(F.array().cast("array<struct<start:int,end:int,value:string>>").alias("parts"), x["start"].alias("at"))
+    return F.aggregate(known, start, cut, lambda s: F.concat(s["parts"], F.array(part(s["at"], x["end"]))))
+
+
+def random_strings(text: Column, known: Column, allowed: str = ALLOWED, shortest: int = 20) -> Column:
+    """Spans of high-entropy strings that do not match ``allowed``, outside the sorted ``known`` spans.
+
+    Where a known span covers part of a string, each remaining part of ``shortest`` characters or more is judged by itself.
+    """
+    def parts(x: Column) -> Column:
+        return let(F.filter(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])),
+                   lambda touching: F.when(F.size(touching) == 0, F.array(x)).otherwise(_outside(x, touching)))
+
+    fresh = F.filter(F.flatten(F.transform(spans_of(text, CANDIDATE), parts)), lambda x: x["end"] - x["start"] >= shortest)
     suspicious = F.filter(fresh, lambda x: ~x["value"].rlike(allowed) & is_random(x["value"]))
     return guarded(text, CANDIDATE, labelled(suspicious, "entropy", KINDS))
 
