@@ -34,7 +34,9 @@ LOOSE = {
     "handle": r"(?<![\w.@])@[A-Za-z][A-Za-z0-9_]{2,29}\b",
 }
 # Countries whose bank account numbers start with their code; area codes that are in use nowhere are left out.
-ACCOUNT_COUNTRIES = ["AT", "BE", "CH", "DE", "DK", "ES", "FI", "FR", "GB", "IE", "IT", "LU", "NL", "NO", "PL", "PT", "SE"]
+ACCOUNT_COUNTRIES = (
+    "AD AE AL AT AZ BA BE BG BH BI BR BY CH CR CY CZ DE DJ DK DO EE EG ES FI FK FO FR GB GE GI GL GR GT HN HR HU IE IL IQ IS IT JO KW KZ "
+    "LB LC LI LT LU LV LY MC MD ME MK MN MR MT MU NI NL NO OM PK PL PS PT QA RO RS RU SA SC SD SE SI SK SM SO ST SV TL TN TR UA VA VG XK YE").split()
 CUES = r"(?i)(?:phone|call|tel|mobile|fax|contact|ssn|social security|iban|account|twitter|instagram|mail|ip|card)\W{0,3}(?:\w+\W{1,3})?$"
 
 
