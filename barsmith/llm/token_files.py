@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barsmith.llm.common import materialise
+from barsmith.llm.word_arrays import slices
 from barsmith.llm.huffman import Codebook, code_lengths
 
 BLOCK_TOKENS = 1 << 16
+WORDS_AT_ONCE = 20_000
 BLOCKS = ("file int, block int, first bigint, n_tokens int, doc_ids array<bigint>, sizes array<int>, "
           "offsets array<bigint>, bits binary")
 ROWS = "doc_id bigint, file int, first bigint, n_tokens bigint, token_ids binary"
@@ -36,9 +39,9 @@ class WordEncoder:
     Its file must describe such a tokenizer.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered_bytes: int = 1 << 27):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
+        self.tokenizer, self.remembered_bytes = Tokenizer.from_file(path), remembered_bytes
         self.forget()
 
     def forget(self) -> None:
@@ -46,32 +49,41 @@ class WordEncoder:
         self.places: dict[str, int] = {}
         self.pool = np.zeros(0, np.uint32)
         self.starts = self.sizes = np.zeros(0, np.int64)
+        self.held = 0  # bytes, roughly
 
     def places_of(self, words: list[str]) -> np.ndarray:
-        if len(self.places) > self.remembered:
+        if self.held > self.remembered_bytes:
             self.forget()
         new = [w for w in words if w not in self.places]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        sizes, pools = [self.sizes], [self.pool]
+        # The tokenizer returns far more than ids for each word, so only a few words are in its hands at once.
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(new[at:at + WORDS_AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            pools.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
         self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        self.sizes, self.pool = np.concatenate(sizes), np.concatenate(pools)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.held += sum(x.nbytes for x in pools[1:]) + sum(getsizeof(w) + 120 for w in new)  # 120: a word's place in the tables
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts``, ``end_id`` after each text, and where each text ends."""
-        texts = pc.fill_null(texts, "")
+    def words_of(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words of ``texts`` in order, and how many each text has."""
         if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens are written in exact case
             texts = pc.ascii_lower(texts)
         parted = pc.replace_substring_regex(texts, r"([0-9A-Za-zÀ-ÖØ-öø-ÿ])([.,]+\s)", r"\1 \2")
         lists = pc.ascii_split_whitespace(parted.cast(pa.large_string()))
-        words = lists.flatten().dictionary_encode()
+        return lists.flatten(), pc.list_value_length(lists).to_numpy()
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts``, ``end_id`` after each text, and where each text ends."""
+        words, counts = self.words_of(pc.fill_null(texts, ""))
+        words = words.dictionary_encode()
         at = self.places_of(words.dictionary.to_pylist())[words.indices.to_numpy()]
         each = self.sizes[at]
         before = np.concatenate([[0], np.cumsum(each)])
         flat = self.pool[np.repeat(self.starts[at] - before[:-1], each) + np.arange(before[-1])]
-        ends = before[np.cumsum(pc.list_value_length(lists).to_numpy())]
+        ends = before[np.cumsum(counts)]
         return np.insert(flat, ends, end_id), ends + np.arange(1, len(ends) + 1)
 
 
@@ -100,13 +112,6 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
         encode, "doc_id bigint, token_ids binary")
 
 
-def slices(batch: pa.RecordBatch, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of ``batch`` with about ``size`` bytes of ``text`` each; a longer text stands alone."""
-    group = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
-    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
-    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
-
-
 def _packing(tokenizer_file: str) -> str:
     return "<u2" if load_encoder(tokenizer_file).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
