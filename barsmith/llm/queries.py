@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import (byte_bpe, decontaminate, personal_data, quality, repeats, secrets, sharding, simhash,
-                          token_files, web_trust)
+from barsmith.llm import (byte_bpe, decontaminate, lexical_search, packing, periodic, personal_data, quality, repeats,
+                          secrets, sharding, simhash, token_files, web_trust)
 from barsmith.session import scratch_folder
 from barsmith.sources.tables import read_table
 
@@ -101,3 +101,27 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     lengths = token_files.write_token_files(_documents(spark, folder), tokenizer, path, end_id=2)
     return token_files.read_token_files(spark, path, lengths).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 2,048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(_documents(spark, folder), tokenizer, end_id=1).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Of each of ``docs(doc_id, text)`` its number of periodic runs, the longest one, and digests of all and of the text without them."""
+    found = periodic.find_periodic_runs(docs.select("doc_id", "text"))
+    # The longest run; of equally long ones the first, then the one with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select("*", longest.alias("longest")).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.col2")).alias("start"), "longest.length",
+        (-F.col("longest.col3")).alias("period"), F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
