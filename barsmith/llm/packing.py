@@ -24,6 +24,7 @@ PIECES = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequen
           "token_ids binary")
 PIECE_NAMES = [field.split()[0] for field in PIECES.split(", ")]
 PIECES_AT_ONCE = 4096
+ALPHANUMERIC = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
 
 
 class ByteLevelEncoder(WordEncoder):
@@ -31,7 +32,8 @@ class ByteLevelEncoder(WordEncoder):
 
     Such a tokenizer never merges a visible character with white space after it, so a text may be
     split there. Only ASCII blanks and line ends after visible ASCII or part of a character
-    count, and not after what could be other white space.
+    count, and not after what could be other white space. Nor does it merge letters or digits with
+    the full stop or comma after them.
     """
 
     def words_of(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -44,6 +46,10 @@ class ByteLevelEncoder(WordEncoder):
         wide[2:] |= ((data[:-2] == 0xE1) & (data[1:-1] == 0x9A)) | ((data[:-2] == 0xE3) & (data[1:-1] == 0x80))
         wide[2:] |= (data[:-2] == 0xE2) & ((data[1:-1] == 0x80) | (data[1:-1] == 0x81))
         starts[1:] &= ~wide[:-1]
+        # Full stops and commas also leave the letter or digit before them: ASCII or an accented Latin letter.
+        plain = ALPHANUMERIC[data]
+        plain[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+        starts[1:] |= ((data[1:] == 0x2C) | (data[1:] == 0x2E)) & plain[:-1]
         starts[at[:-1][at[:-1] < at[1:]]] = True
         places = np.flatnonzero(starts)
         return strings(data, np.append(places, len(data))), np.diff(np.searchsorted(places, at))

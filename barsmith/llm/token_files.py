@@ -39,7 +39,7 @@ class WordEncoder:
     Its file must describe such a tokenizer.
     """
 
-    def __init__(self, path: str, remembered_bytes: int = 1 << 27):
+    def __init__(self, path: str, remembered_bytes: int = 1 << 28):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.remembered_bytes = Tokenizer.from_file(path), remembered_bytes
         self.forget()
