@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.operators import metrics, report, staging
+from barsmith.operators import metrics, periods, report, revisions, staging
 from barsmith.sources import landing, provider
 from barsmith.sources.tables import read_table, table_path
 
@@ -86,8 +86,21 @@ def staged_duplicate_dates(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.staged_duplicate_dates(_t(spark, folder, "staged_prices"))
 
 
+def period_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.period_bars(_t(spark, folder, "staged_prices"))
+
+
+def trend_phases(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.trend_phases(metrics.closing_metrics(_t(spark, folder, "staged_prices")))
+
+
 # Publishing.
 
+def report_audit(spark: SparkSession, folder: str) -> DataFrame:
+    mart = metrics.closing_metrics(_t(spark, folder, "staged_prices"))
+    return report.report_audit(_t(spark, folder, "closing_report"), mart, REPORT_LO, REPORT_HI)
+
+
 def report_interval_filter(spark: SparkSession, folder: str) -> DataFrame:
     mart = metrics.closing_metrics(_t(spark, folder, "staged_prices"))
     return report.report_interval_filter(mart, REPORT_LO, REPORT_HI)
@@ -162,6 +175,14 @@ def batch_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_batch_snapshots(spark, root)
 
 
+def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.bar_revisions(_t(spark, folder, "extract_requests"), _t(spark, folder, "landed_lines"))
+
+
+def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.refetch_plan(_t(spark, folder, "extract_requests"), _t(spark, folder, "landed_lines"))
+
+
 # Provider and requests.
 
 def quote_history_source(spark: SparkSession, folder: str) -> DataFrame:

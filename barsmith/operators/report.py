@@ -58,3 +58,26 @@ def refreshed_report_rows(report: DataFrame, mart: DataFrame, lo: str, hi: str)
     kept = report_range_clear(report, lo, hi)
     fresh = as_report_text(report_interval_filter(mart, lo, hi))
     return kept.unionByName(fresh)
+
+
+def report_audit(report: DataFrame, mart: DataFrame, lo: DateLike, hi: DateLike) -> DataFrame:
+    """Ticker days on which the published report and the mart disagree.
+
+    ``status`` is the first that applies: ``unbacked`` (only the report has the day), ``missing`` (only the mart has
+    it, within ``lo`` to ``hi``), ``outdated`` (some report row differs from the mart; ``outdated_cells`` names
+    the columns) or ``repeated``. Cells compare as text. A day's report rows shrink to the smallest
+    and largest text of each cell before they meet the mart, so many repeats of one row cost nothing.
+    """
+    key, cells = METRIC_COLUMNS[:2], METRIC_COLUMNS[2:]
+    published = report.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in METRIC_COLUMNS)).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("report_rows"),
+        *(f(c).alias(f"_{f.__name__}_{c}") for c in cells for f in (F.min, F.max)))
+    current = as_report_text(mart).withColumn("_due", in_interval(F.col("report_date").cast("date"), lo, hi))
+    both = published.join(current, key, "full")
+    differs = [(F.col(f"_min_{c}") != F.col(c)) | (F.col(f"_max_{c}") != F.col(c)) for c in cells]
+    outdated = F.concat_ws(",", *(F.when(d, F.lit(c)) for c, d in zip(cells, differs)))
+    status = (F.when(F.col("_due").isNull(), "unbacked").when(F.col("report_rows").isNull(), F.when(F.col("_due"), "missing"))
+              .when(outdated != "", "outdated").when(F.col("report_rows") > 1, "repeated"))
+    return both.withColumn("status", status).where("status IS NOT NULL").select(
+        *key, "status", F.coalesce("report_rows", F.lit(0)).alias("report_rows"),
+        F.when(F.col("status") == "outdated", outdated).otherwise("").alias("outdated_cells"))

@@ -6,7 +6,9 @@ parameters, without Spark.
 """
 
 from barsmith.operators import metrics_sql as m
+from barsmith.operators import periods_sql as pd
 from barsmith.operators import report_sql as r
+from barsmith.operators import revisions_sql as v
 from barsmith.operators import staging_sql as s
 from barsmith.plans import jobs_sql as j
 from barsmith.sources import landing_sql as ld
@@ -25,6 +27,11 @@ ORACLE_SQL: dict[str, str] = {
     "band_join_long": m.BAND_JOIN_LONG,
     "staged_duplicate_dates": m.STAGED_DUPLICATE_DATES,
     "rejected_tickers": m.REJECTED_DATES,
+    "period_bars": pd.PERIOD_BARS,
+    "trend_phases": pd.TREND_PHASES,
+    "report_audit": r.REPORT_AUDIT,
+    "bar_revisions": v.BAR_REVISIONS,
+    "refetch_plan": v.REFETCH_PLAN,
     "report_interval_filter": r.MART_IN_REPORT_RANGE,
     "report_sort": r.MART_SORTED,
     "mart_extract": r.MART_EXTRACT,
