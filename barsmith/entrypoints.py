@@ -270,6 +270,7 @@ def interval_backfill(spark: SparkSession, folder: str) -> DataFrame:
     from barsmith.plans import jobs
 
     store = _store(spark, folder, "interval-backfill")
+    jobs.split_staged(store)
     jobs.rebuild_mart(store)
     return jobs.interval_backfill(store, DEFAULT_START, DEFAULT_END)
 

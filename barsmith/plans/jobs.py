@@ -4,7 +4,7 @@ Tables in the store:
 
 ``raw``            raw bars plus ``apply_order`` of the landed file each row came from
 ``staged``         staged prices, partitioned by month of ``report_date``
-``mart``           closing metrics, partitioned by month, rewritten in full by ``build_mart``
+``mart``           closing metrics, partitioned by month; ``staged_days`` tells which months a change affects
 ``report``         the published report, text cells under the mart's column names
 ``raw_base``       the raw store as it was before landed files were first replayed
 ``landing_log``    every landed line received, split by ranges of ``request_id``
@@ -29,36 +29,18 @@ from barsmith.functions.prices import nan_to_null
 from barsmith.operators import metrics, report, staging
 from barsmith.operators import ranges
 from barsmith.operators.ranges import last_cover
+from barsmith.plans.mart import rebuild_mart, refresh_mart
+from barsmith.plans.months import NO_DATE, month_of_day, month_of_text, months_between
 from barsmith.plans.store import TableStore
 from barsmith.session import cut_lineage
 from barsmith.schemas import RAW, RAW_COLUMNS, REPORT, STAGED, METRIC_COLUMNS
 from barsmith.sources import landing, provider
 
 RAW_STORED = T.StructType(RAW.fields + [T.StructField("apply_order", T.DecimalType(38, 0))])
-NO_DATE = "none"
 # Cells keep their spaces, quotes and line breaks.
 EXACT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def month_of_text(date_text: str = "date") -> Column:
-    """Partition of a raw row: the ``YYYY-MM`` prefix of its date text, or ``none``."""
-    return F.coalesce(F.substring(F.col(date_text), 1, 7), F.lit(NO_DATE))
-
-
-def month_of_day(day: str = "report_date") -> Column:
-    return F.coalesce(F.substring(F.col(day).cast("string"), 1, 7), F.lit(NO_DATE))
-
-
-def months_between(start: dt.date, end: dt.date) -> list[str]:
-    """``YYYY-MM`` of every month that meets ``[start, end]``; empty when reversed."""
-    out = []
-    y, m = start.year, start.month
-    while (y, m) <= (end.year, end.month):
-        out.append(f"{y:04d}-{m:02d}")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
 def _partitioned(store: TableStore, name: str) -> bool:
     return store.exists(name) and "all" not in store.partitions(name)
 
@@ -99,7 +81,8 @@ def stage_interval(store: TableStore, start, end) -> DataFrame:
 def staging_append(store: TableStore, start, end) -> DataFrame:
     """Append the staged rows of ``[start, end]`` without removing anything first."""
     start, end = _as_date(start), _as_date(end)
-    raw = store.read("raw").select(*RAW_COLUMNS)
+    # A partitioned raw store was checked when written; an attached one is read, and checked, in full.
+    raw = store.read("raw", months_between(start, end) if _partitioned(store, "raw") else None).select(*RAW_COLUMNS)
     fresh = staging.stage_prices(raw, start, end)
     if not store.exists("staged"):
         store.publish("staged", fresh, month_of_day())
@@ -115,6 +98,12 @@ def staging_append(store: TableStore, start, end) -> DataFrame:
     return store.read("staged")
 
 
+def split_staged(store: TableStore) -> None:
+    """Write an attached staged table into months once, so that later steps touch only some of them."""
+    if not _partitioned(store, "staged"):
+        store.publish("staged", store.read("staged"), month_of_day())
+
+
 def drop_overlap(store: TableStore, start, end, date_column: str = "report_date") -> DataFrame:
     """Remove the staged rows in ``[start, end]``, atomically; months outside the interval keep their files."""
     start, end = _as_date(start), _as_date(end)
@@ -128,13 +117,6 @@ def drop_overlap(store: TableStore, start, end, date_column: str = "report_date"
     return store.read("staged")
 
 
-def rebuild_mart(store: TableStore) -> DataFrame:
-    """Rewrite the mart in full from the whole staged history of every ticker."""
-    mart = metrics.mart(metrics.closing_metrics(store.read("staged")))
-    store.publish("mart", mart, month_of_day())
-    return store.read("mart")
-
-
 def build_mart(store: TableStore, start, end) -> DataFrame:
     """Stage ``[start, end]``, then rebuild the mart over all staged history."""
     stage_interval(store, start, end)
@@ -144,31 +126,10 @@ def build_mart(store: TableStore, start, end) -> DataFrame:
 def interval_backfill(store: TableStore, start, end) -> DataFrame:
     """Restage ``[start, end]`` and bring the mart up to date, as ``build_mart`` would leave it.
 
-    Only tickers that the interval can have changed are recomputed, from their whole history:
-    those with staged or mart rows in it, and those that only one of the two tables has, because
-    a change freed them from conflicting rows or took their last ones. Only the months in which a
-    row really differs are rewritten. What to do follows from the tables alone, so a run that
-    stopped after staging is completed by the next. Without a partitioned mart this is a full rebuild.
+    Only the months that hold changed rows, or rows near enough to matter to their metrics, are read and rewritten.
     """
-    start, end = _as_date(start), _as_date(end)
     stage_interval(store, start, end)
-    if not _partitioned(store, "mart"):
-        return rebuild_mart(store)
-    staged, old = store.read("staged"), store.read("mart")
-    in_span = F.col("report_date").between(F.lit(start), F.lit(end))
-    staged_tickers, mart_tickers = staged.select("ticker").distinct(), old.select("ticker").distinct()
-    affected = cut_lineage(
-        staged.where(in_span).select("ticker").unionByName(old.where(in_span).select("ticker"))
-        .unionByName(staged_tickers.join(mart_tickers, "ticker", "left_anti"))
-        .unionByName(mart_tickers.join(staged_tickers, "ticker", "left_anti")).distinct())
-    fresh = cut_lineage(metrics.mart(metrics.closing_metrics(staged.join(affected, "ticker", "left_semi"))))
-    before = old.join(affected, "ticker", "left_semi")
-    changed = fresh.exceptAll(before).unionByName(before.exceptAll(fresh))
-    months = sorted(r[0] for r in changed.select(month_of_day().alias("m")).distinct().collect())
-    if months:
-        kept = store.read("mart", months).join(affected, "ticker", "left_anti")
-        store.replace_partitions("mart", kept.unionByName(fresh.where(month_of_day().isin(months))), month_of_day(), months)
-    return store.read("mart")
+    return refresh_mart(store)
 
 
 # Ingest from the provider.
@@ -534,13 +495,13 @@ def report_write(store: TableStore, lo, hi, path: str) -> DataFrame:
 def daily_run(store: TableStore, universe: DataFrame, provider_history: DataFrame, day,
               landing_root: str | None = None) -> DataFrame:
     """One scheduled run for ``day``: ingest as of the next day, stage ``[day, day + 1]``,
-    rebuild the mart and refresh that interval of the report. Steps run in order and a
+    bring the mart up to date and refresh that interval of the report. Steps run in order and a
     failing step stops the run."""
     day = _as_date(day)
     nxt = day + dt.timedelta(days=1)
     ingest_quotes(store, universe, provider_history, nxt, landing_root)
     stage_interval(store, day, nxt)
-    rebuild_mart(store)
+    refresh_mart(store)
     return report_refresh(store, day.isoformat(), nxt.isoformat())
 
 

@@ -92,8 +92,8 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.version(name) > 0
 
-    def manifest(self, name: str) -> dict:
-        n = self.version(name)
+    def manifest(self, name: str, version: int | None = None) -> dict:
+        n = version or self.version(name)
         if n == 0:
             raise KeyError(f"table {name!r} does not exist under {self.root}")
         return json.loads(self._read_text(self._path(name, _MANIFESTS, f"{n:08d}.json")))
@@ -108,12 +108,16 @@ class TableStore:
     def schema(self, name: str) -> T.StructType:
         return T.StructType.fromJson(json.loads(self.manifest(name)["schema"]))
 
-    def partitions(self, name: str) -> dict[str, str]:
-        return dict(self.manifest(name)["partitions"])
+    def partitions(self, name: str, version: int | None = None) -> dict[str, str]:
+        return dict(self.manifest(name, version)["partitions"])
 
-    def read(self, name: str, only: list[str] | None = None) -> DataFrame:
-        """The live rows of ``name``; with ``only``, just those partitions are scanned."""
-        m = self.manifest(name)
+    def notes(self, name: str) -> dict:
+        """What the job that published the live version noted about it."""
+        return self.manifest(name).get("notes") or {}
+
+    def read(self, name: str, only: list[str] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of ``name``, live or as of ``version``; with ``only``, just those partitions are scanned."""
+        m = self.manifest(name, version)
         schema = T.StructType.fromJson(json.loads(m["schema"]))
         parts = m["partitions"]
         if only is not None and "all" not in parts:
@@ -148,16 +152,16 @@ class TableStore:
     def _new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
 
-    def publish(self, name: str, df: DataFrame, partition: Column | None = None) -> int:
-        """Write ``df`` as the whole new content of ``name`` and publish it."""
+    def publish(self, name: str, df: DataFrame, partition: Column | None = None, notes: dict | None = None) -> int:
+        """Write ``df`` as the whole new content of ``name`` and publish it, with ``notes`` about this version."""
         expected = self.version(name)
         folder = self._new_folder(name)
         parts = self._write(df, folder, partition)
-        manifest = {"schema": df.schema.json(), "format": "parquet", "partitions": parts}
+        manifest = {"schema": df.schema.json(), "format": "parquet", "partitions": parts, "notes": notes}
         return self._publish_manifest(name, manifest, expected)
 
     def replace_partitions(self, name: str, df: DataFrame, partition: Column,
-                           replaced: list[str]) -> int:
+                           replaced: list[str], notes: dict | None = None) -> int:
         """Publish ``df`` as the new content of the partitions listed in ``replaced``.
 
         Rows of ``df`` must fall in those partitions. Every other partition
@@ -174,7 +178,7 @@ class TableStore:
         if "all" in kept and current["partitions"].get("all"):
             raise ValueError(f"table {name!r} is not partitioned; publish it in full first")
         kept.update(written)
-        manifest = {"schema": current["schema"], "format": "parquet", "partitions": kept}
+        manifest = {"schema": current["schema"], "format": "parquet", "partitions": kept, "notes": notes}
         return self._publish_manifest(name, manifest, expected)
 
     def _write(self, df: DataFrame, folder: str, partition: Column | None) -> dict:
