@@ -282,6 +282,13 @@ def raw_append(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.raw_append(store, _t(spark, folder, "landed_lines"))
 
 
+def raw_gap_repair(spark: SparkSession, folder: str) -> DataFrame:
+    from barsmith.plans import jobs
+
+    store = _store(spark, folder, "raw-gap-repair")
+    return jobs.raw_gap_repair(store, _t(spark, folder, "ticker_universe"), _t(spark, folder, "provider_history"))
+
+
 def raw_range_replace(spark: SparkSession, folder: str) -> DataFrame:
     from barsmith.plans import jobs
 
@@ -346,10 +353,23 @@ def scheduled_catch_up(spark: SparkSession, folder: str) -> DataFrame:
                                    CATCH_UP_LAST, landing_root=f"{store.root}/landing")
 
 
+def _streamed(folder: str, name: str) -> str:
+    """The table's path as a pattern that only it matches, so that it may be one file or a folder of them."""
+    path = table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def landing_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from barsmith.streaming.landing_stream import landing_stream_refresh as run_stream
 
     store = _store(spark, folder, "landing-stream")
-    # As a pattern, the path may be one file or a folder of them.
-    return run_stream(spark, store, _t(spark, folder, "extract_requests"), table_path(folder, "landed_lines") + "*",
+    return run_stream(spark, store, _t(spark, folder, "extract_requests"), _streamed(folder, "landed_lines"),
                       f"{store.root}/_stream_checkpoint")
+
+
+def landing_stream_mart(spark: SparkSession, folder: str) -> DataFrame:
+    from barsmith.streaming.landing_stream import landing_stream_mart as run_stream
+
+    store = _store(spark, folder, "landing-stream-mart")
+    return run_stream(spark, store, _t(spark, folder, "extract_requests"), _streamed(folder, "landed_lines"),
+                      f"{store.root}/_stream_checkpoint", HISTORY_START, HISTORY_END)

@@ -52,6 +52,7 @@ ORACLE_SQL: dict[str, str] = {
     "lookback_window": p.LOOKBACK_RANGES,
     "batch_id": p.REQUEST_BATCH_IDS,
     "format_trade_date": p.TRADE_DATE_TEXTS,
+    "raw_gap_repair": p.MISSING_BARS,
     "landing_rejections": ld.REJECTED_FILES,
     "stage_interval": j.STAGED_AFTER_INTERVAL_RUN,
     "staging_append": j.STAGED_AFTER_APPEND_RUN,
@@ -65,4 +66,5 @@ ORACLE_SQL: dict[str, str] = {
     "report_refresh": j.REPORT_REFRESHED,
     "daily_run": j.REPORT_AFTER_DAILY_RUN,
     "landing_stream_refresh": j.RAW_AFTER_REPLAY,
+    "landing_stream_mart": j.MART_AFTER_REBUILD_FROM_LANDING,
 }

@@ -51,17 +51,17 @@ def _as_date(value) -> dt.date:
 
 # Staging and the mart.
 
-def stage_interval(store: TableStore, start, end) -> DataFrame:
+def stage_interval(store: TableStore, start, end, only: list[str] | None = None, notes: dict | None = None) -> DataFrame:
     """Replace ``[start, end]`` of the staged table with the raw rows of that interval.
 
-    Only the months meeting the interval are rewritten; the staged table is
+    Only the months meeting the interval are rewritten, or those of them in ``only``; the staged table is
     created on the first run. Every raw date text is checked, so an invalid
     one fails the run before anything is published.
     """
     start, end = _as_date(start), _as_date(end)
     store.create_if_missing("staged", STAGED)
     staged = store.read("staged")
-    months = months_between(start, end)
+    months = [m for m in months_between(start, end) if only is None or m in only]
     # A partitioned raw store was checked when written, so only the interval's
     # months are read; an attached raw table is read, and checked, in full.
     raw = store.read("raw", months if _partitioned(store, "raw") else None).select(*RAW_COLUMNS)
@@ -72,12 +72,29 @@ def stage_interval(store: TableStore, start, end) -> DataFrame:
             # A reversed interval replaces nothing, but raw dates are still checked.
             staging.stage_prices(raw, start, end).count()
             return store.read("staged")
-        store.replace_partitions("staged", changed, month_of_day(), months)
+        store.replace_partitions("staged", changed, month_of_day(), months, notes)
     else:
-        store.publish("staged", staging.stage_interval(staged, raw, start, end), month_of_day())
+        store.publish("staged", staging.stage_interval(staged, raw, start, end), month_of_day(), notes)
     return store.read("staged")
 
 
+def follow_raw(store: TableStore, start, end) -> DataFrame:
+    """Bring ``[start, end]`` of the staged table, and the mart, up to date with the raw store.
+
+    The staged table notes the version of the raw store it was made from, so only months whose raw
+    rows changed since are staged again, and the mart changes only near rows that differ.
+    """
+    ensure_raw(store)
+    now, span = store.version("raw"), [str(start), str(end)]
+    noted = store.notes("staged") if store.exists("staged") else {}
+    old, new = store.partitions("raw", noted["raw"]) if noted.get("span") == span else {"all": ""}, store.partitions("raw")
+    changed = sorted(m for m in {*old, *new} if old.get(m) != new.get(m))
+    months = None if "all" in changed else [m for m in changed if m in months_between(_as_date(start), _as_date(end))]
+    if months is None or months:
+        stage_interval(store, start, end, months, {"raw": now, "span": span})
+    return refresh_mart(store)
+
+
 def staging_append(store: TableStore, start, end) -> DataFrame:
     """Append the staged rows of ``[start, end]`` without removing anything first."""
     start, end = _as_date(start), _as_date(end)
@@ -198,14 +215,13 @@ def _ingest_through_replay(store: TableStore, plan: DataFrame, normalized: DataF
                            F.lit(None).cast("int").alias("first_bad_line"),
                            "ticker", "range_start", "range_end", "apply_order"))
     arrived = requests.select("request_id")
-    store.publish("file_status", store.read("file_status").join(arrived, "request_id", "left_anti")
-                  .unionByName(status))
+    seen = _record_verdicts(store, status)
     ids = requests.select("ticker", "request_id")
     rows = (normalized.join(ids, "ticker").join(keyed.select("request_id", "apply_order"), "request_id")
             .select("request_id", "date",
                     *[nan_to_null(c).alias(c) for c in ("open", "high", "low", "close")],
                     "volume", "ticker", "apply_order"))
-    _recompute_touched(store, arrived, keyed, rows)
+    _recompute_touched(store, arrived, keyed, rows, seen, final=True)
     return store.read("raw").select(*RAW_COLUMNS)
 
 
@@ -270,6 +286,28 @@ STATUS_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()),
 LANDED_ROWS = T.StructType([T.StructField("request_id", T.LongType())] + RAW_STORED.fields)
 
 
+def _status_bucket() -> Column:
+    """Partition of a verdict: that of its file's lines, or the month or so of what the library applied itself."""
+    month = F.floor(F.col("apply_order").cast("double") / (1e20 * 30 * 86400 * 1e6)).cast("string")
+    return F.when(F.col("request_id") < 0, F.concat(F.lit("own-"), month)).otherwise(_log_bucket())
+
+
+def _record_verdicts(store: TableStore, verdicts: DataFrame) -> bool:
+    """Add verdicts, replacing those of the same files, and tell whether there were any.
+
+    Only the parts of the status table that hold these files are read and rewritten.
+    """
+    if store.partitions("file_status") and not _partitioned(store, "file_status"):
+        store.publish("file_status", store.read("file_status"), _status_bucket())
+    verdicts = cut_lineage(verdicts)
+    buckets = sorted(r[0] for r in verdicts.select(_status_bucket().alias("b")).distinct().collect())
+    there = store.read("file_status", buckets)
+    seen = not there.join(verdicts, "request_id", "left_semi").isEmpty()
+    kept = there.join(verdicts.select("request_id"), "request_id", "left_anti")
+    store.replace_partitions("file_status", kept.unionByName(verdicts), _status_bucket(), buckets)
+    return seen
+
+
 def _ensure_partitioned_raw(store: TableStore) -> None:
     """Rewrite an attached, unpartitioned raw table once into month partitions.
 
@@ -322,7 +360,7 @@ def _first_replay(store: TableStore, requests: DataFrame, lines: DataFrame) -> d
     distinct = cut_lineage(lines.select("request_id", "line_no", "line").distinct())
     checked = cut_lineage(landing.validated_lines(distinct))
     keyed = _keyed_requests(requests)
-    store.publish("file_status", _verdicts(checked, keyed))
+    store.publish("file_status", _verdicts(checked, keyed), _status_bucket())
     applied = _applied(store)
     rows = (landing._typed(checked.where(F.col("loads") & (F.col("line_no") > 0)))
             .join(applied.select("request_id", "apply_order"), "request_id")
@@ -364,14 +402,12 @@ def apply_landed_lines(store: TableStore, requests: DataFrame, new_lines: DataFr
     checked = cut_lineage(landing.validated_lines(
         log.join(arrived, "request_id", "left_semi").unionByName(incoming)))
     keyed = _keyed_requests(requests)
-    verdicts = _verdicts(checked, keyed.join(arrived, "request_id", "left_semi"))
-    status = store.read("file_status").join(arrived, "request_id", "left_anti").unionByName(verdicts)
-    store.publish("file_status", status)
+    seen = _record_verdicts(store, _verdicts(checked, keyed.join(arrived, "request_id", "left_semi")))
 
     arrived_rows = (landing._typed(checked.where(F.col("loads") & (F.col("line_no") > 0)))
                     .join(keyed.select("request_id", "apply_order"), "request_id")
                     .select("request_id", *RAW_STORED.fieldNames()))
-    _recompute_touched(store, arrived, keyed.join(arrived, "request_id"), arrived_rows)
+    _recompute_touched(store, arrived, keyed.join(arrived, "request_id"), arrived_rows, seen)
     # Logged last: after a stop at any step before, the lines still count as new.
     buckets = _log_buckets(arrived)
     store.replace_partitions("landing_log", store.read("landing_log", buckets).unionByName(incoming), _log_bucket(), buckets)
@@ -387,15 +423,17 @@ def _prepare_incremental(store: TableStore) -> None:
     store.create_if_missing("landed_rows", LANDED_ROWS)
 
 
-def _recompute_touched(store: TableStore, arrived: DataFrame, arrived_requests: DataFrame,
-                       arrived_rows: DataFrame) -> None:
+def _recompute_touched(store: TableStore, arrived: DataFrame, arrived_requests: DataFrame, arrived_rows: DataFrame,
+                       seen: bool = True, final: bool = False, unrecorded: bool = False) -> None:
     """Rewrite the raw store at the keys that newly applied or re-checked files can change.
 
     ``arrived`` lists the request ids whose files changed, ``arrived_requests``
     their ticker, range and apply key, and ``arrived_rows`` the rows of those
-    that load. The status table must already hold their verdicts.
+    that load. The status table must already hold their verdicts, unless they are ``unrecorded``.
+    ``seen`` says whether any of them may have rows from before. ``final`` requests
+    are never taken back, so rows that they replace are dropped for good.
     """
-    old_rows = store.read("landed_rows").join(arrived, "request_id", "left_semi")
+    old_rows = store.read("landed_rows").join(arrived, "request_id", "left_semi") if seen else arrived_rows.limit(0)
 
     def day_keys(df: DataFrame) -> DataFrame:
         return df.select("ticker", F.to_date("date").alias("_day")).where(F.col("_day").isNotNull())
@@ -410,8 +448,17 @@ def _recompute_touched(store: TableStore, arrived: DataFrame, arrived_requests:
     # Parsed rows of every loadable file, kept by month for the touched months.
     landed = (store.read("landed_rows", months).join(arrived, "request_id", "left_anti")
               .unionByName(arrived_rows))
+    if final:
+        replaced = provider.request_days(arrived_requests).select(
+            "ticker", F.col("day").cast("string").alias("date"), F.col("apply_order").alias("_by"))
+        landed = (landed.join(replaced, ["ticker", "date"], "left").where("_by IS NULL OR apply_order >= _by")
+                  .select(*LANDED_ROWS.fieldNames()))
     store.replace_partitions("landed_rows", landed, month_of_text(), months)
+    # A step that stopped before it was recorded may have left rows; they count only once it is repeated.
+    recorded = store.read("file_status").where("request_id < 0").select("request_id").unionByName(arrived)
     landed = store.read("landed_rows", months)
+    landed = landed.where("request_id >= 0").unionByName(
+        landed.where("request_id < 0").join(recorded, "request_id", "left_semi"))
 
     orders = arrived_requests.select("apply_order")
     current = store.read("raw", months).withColumn("_day", F.to_date("date"))
@@ -424,7 +471,10 @@ def _recompute_touched(store: TableStore, arrived: DataFrame, arrived_requests:
                   .unionByName(from_files.where(F.col("_day").isNull())
                                .join(arrived, "request_id", "left_semi").drop("request_id")))
     if summary["lo"] is not None:
-        nearby = (_applied(store).where((F.col("range_start") <= F.lit(summary["hi"]))
+        applied = _applied(store)
+        if unrecorded:
+            applied = applied.unionByName(arrived_requests.select(*applied.columns))
+        nearby = (applied.where((F.col("range_start") <= F.lit(summary["hi"]))
                                         & (F.col("range_end") > F.lit(summary["lo"])))
                   .join(touched.select("ticker").distinct(), "ticker", "left_semi"))
         cover = last_cover(nearby).join(touched, ["ticker", "_day"], "left_semi")
@@ -539,6 +589,27 @@ def _next_order(store: TableStore) -> str:
     return str(int(store.read("file_status").agg(F.max("apply_order")).first()[0] or 0) + 1)
 
 
+def _apply_own_step(store: TableStore, ranged: DataFrame, rows: DataFrame) -> None:
+    """Delete the ranges of ``ranged`` and add ``rows``, as the latest step of a store that replays landed files.
+
+    The step is recorded last. If it stops before, running it again takes the same place in the order
+    and replaces what it left, so nothing is applied twice.
+    """
+    _prepare_incremental(store)
+    order = _next_order(store)
+    key = F.lit(order).cast("decimal(38,0)").alias("apply_order")
+    step = _own_id(F.lit(order)).alias("request_id")
+    # One entry stands for the step and its rows, the others for the ranges it deletes.
+    entry = store.spark.range(1).select(step, *(F.lit(None).cast(t).alias(c) for c, t in (
+        ("ticker", "string"), ("range_start", "date"), ("range_end", "date"))), key)
+    requests = cut_lineage(entry.unionByName(ranged.select(
+        _own_id(F.lit(order), "ticker", "range_start", "range_end").alias("request_id"), "ticker", "range_start", "range_end", key)))
+    added = cut_lineage(rows.select(step, *RAW_COLUMNS, key))
+    _recompute_touched(store, requests.select("request_id"), requests, added, unrecorded=True)
+    _record_verdicts(store, requests.select("request_id", F.lit(True).alias("loads"), F.lit(None).cast("int").alias("first_bad_line"),
+                                            "ticker", "range_start", "range_end", "apply_order"))
+
+
 def raw_range_delete(store: TableStore, requests: DataFrame) -> DataFrame:
     """Remove the raw rows each request's range covers, both ends inclusive.
 
@@ -550,14 +621,7 @@ def raw_range_delete(store: TableStore, requests: DataFrame) -> DataFrame:
     _ensure_partitioned_raw(store)
     ranged = requests.select("ticker", "range_start", "range_end").where("range_start <= range_end").distinct()
     if store.exists("landing_log"):
-        _prepare_incremental(store)
-        order = _next_order(store)
-        deletes = cut_lineage(ranged.select(
-            _own_id(F.lit(order), "ticker", "range_start", "range_end").alias("request_id"),
-            "ticker", "range_start", F.date_add("range_end", 1).alias("range_end"), F.lit(order).cast("decimal(38,0)").alias("apply_order")))
-        status = deletes.withColumn("loads", F.lit(True)).withColumn("first_bad_line", F.lit(None).cast("int"))
-        store.publish("file_status", store.read("file_status").unionByName(status))
-        _recompute_touched(store, deletes.select("request_id"), deletes, store.spark.createDataFrame([], LANDED_ROWS))
+        _apply_own_step(store, ranged.withColumn("range_end", F.date_add("range_end", 1)), store.spark.createDataFrame([], RAW))
     else:
         covered = provider.request_days(ranged, end_inclusive=True).select("ticker", F.col("day").cast("string").alias("date")).distinct()
         months = sorted(r[0] for r in covered.select(month_of_text().alias("m")).distinct().collect())
@@ -567,27 +631,42 @@ def raw_range_delete(store: TableStore, requests: DataFrame) -> DataFrame:
     return store.read("raw").select(*RAW_COLUMNS)
 
 
+def _append_rows(store: TableStore, rows: DataFrame) -> None:
+    """Add ``rows`` to the raw store, all or none; only the months that receive some are rewritten."""
+    if store.exists("landing_log"):
+        _apply_own_step(store, store.spark.createDataFrame([], "ticker string, range_start date, range_end date"), rows)
+        return
+    added = cut_lineage(rows.select(*RAW_COLUMNS, F.lit(None).cast("decimal(38,0)").alias("apply_order")))
+    months = sorted(r[0] for r in added.select(month_of_text().alias("m")).distinct().collect())
+    if months:
+        store.replace_partitions("raw", store.read("raw", months).unionByName(added), month_of_text(), months)
+
+
 def raw_append(store: TableStore, lines: DataFrame) -> DataFrame:
     """Append every loadable landed file to the raw store; nothing is removed.
 
-    Only the months that receive rows are rewritten. Stored date texts are checked the first time.
-    In a store that replays landed files the rows take their place in the files' order.
+    Stored date texts are checked the first time. In a store that replays landed files the rows take
+    their place in the files' order. A run that stopped can be repeated without doubling rows.
     """
     ensure_raw(store)
     _ensure_partitioned_raw(store)
-    replays = store.exists("landing_log")
-    if replays:
-        _prepare_incremental(store)
-    order = _next_order(store) if replays else None
-    added = cut_lineage(landing.landing_csv_read(lines).select(
-        _own_id(F.lit(order or "")).alias("request_id"), *RAW_COLUMNS, F.lit(order).cast("decimal(38,0)").alias("apply_order")))
-    months = sorted(r[0] for r in added.select(month_of_text().alias("m")).distinct().collect())
-    for name, rows in [("landed_rows", added)] * replays + [("raw", added.drop("request_id"))]:
-        if months:
-            store.replace_partitions(name, store.read(name, months).unionByName(rows), month_of_text(), months)
+    _append_rows(store, landing.landing_csv_read(lines))
     return store.read("raw").select(*RAW_COLUMNS)
 
 
+def raw_gap_repair(store: TableStore, universe: DataFrame, provider_history: DataFrame) -> DataFrame:
+    """Add every trading day of active tickers that the provider has and the raw store lacks.
+
+    Returns the added rows with the first and last day of the gap each fills. Stored rows stay as they
+    are, and a second run adds nothing.
+    """
+    ensure_raw(store)
+    _ensure_partitioned_raw(store)
+    missing = cut_lineage(provider.missing_bars(universe, provider_history, store.read("raw")))
+    _append_rows(store, missing)
+    return missing
+
+
 def write_batch_snapshots(requests: DataFrame, lines: DataFrame, root: str) -> None:
     """Recreate one snapshot folder per batch id from its latest landed file.
 

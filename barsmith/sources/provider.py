@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.dates import day_text
 from barsmith.functions.naming import LOOKBACK_DAYS, batch_id, lookback_start
+from barsmith.functions.prices import nan_to_null
 
 PROVIDER_COLUMNS = ["trade_date", "open", "high", "low", "close", "volume", "dividends",
                     "stock_splits", "capital_gains"]
@@ -92,3 +93,24 @@ def lookback_window(requests: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame
 
 def request_batch_ids(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", batch_id("ticker", "range_start", "range_end").alias("batch_id"))
+
+
+def missing_bars(universe: DataFrame, provider: DataFrame, raw: DataFrame) -> DataFrame:
+    """Provider rows, in raw-bar form, of active tickers' trading days that ``raw`` has no row for.
+
+    ``gap_start`` and ``gap_end`` are the ends of the run of successive trading days that are all
+    missing. Gaps are found on distinct days, so repeated provider rows are never gathered.
+    """
+    keys = ["ticker", "date"]
+    bars = (provider.join(universe.where("is_active").select("ticker").distinct(), "ticker", "left_semi")
+            .withColumn("date", day_text("trade_date")))
+    stored = raw.select(*keys).distinct().withColumn("_stored", F.lit(1))
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    # Days of one gap have the same number of stored days before them.
+    days = (bars.select(*keys).distinct().join(stored, keys, "left")
+            .withColumn("_before", F.count("_stored").over(by_date)).where("_stored IS NULL"))
+    gap = Window.partitionBy("ticker", "_before")
+    gaps = days.select(*keys, F.to_date(F.min("date").over(gap)).alias("gap_start"), F.to_date(F.max("date").over(gap)).alias("gap_end"))
+    return bars.join(gaps, keys).select(
+        "date", *(nan_to_null(c).alias(c) for c in ("open", "high", "low", "close")),
+        F.col("volume").cast("double").alias("volume"), "ticker", "gap_start", "gap_end")

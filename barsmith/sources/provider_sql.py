@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from barsmith.operators.staging_sql import is_nan_sql
+
 _BATCH_ID = ("replace({t} || '__' || CAST({s} AS VARCHAR) || '_' || CAST({e} AS VARCHAR), '-', '')")
 
 FETCHED_BARS = """
@@ -38,3 +40,22 @@ FROM extract_requests"""
 
 TRADE_DATE_TEXTS = """
 SELECT ticker, trade_date, strftime(trade_date, '%Y-%m-%d') AS date FROM provider_history"""
+
+MISSING_BARS = f"""
+WITH bars AS (
+  SELECT strftime(trade_date, '%Y-%m-%d') AS date, p.* FROM provider_history p
+  WHERE ticker IN (SELECT ticker FROM ticker_universe WHERE is_active)
+), days AS (
+  SELECT ticker, date, EXISTS (SELECT 1 FROM raw_bars r WHERE r.ticker = b.ticker AND r.date = b.date) AS stored
+  FROM (SELECT DISTINCT ticker, date FROM bars) b
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) - row_number() OVER (PARTITION BY ticker, stored ORDER BY date) AS run
+  FROM days
+), gaps AS (
+  SELECT ticker, run, CAST(min(date) AS DATE) AS gap_start, CAST(max(date) AS DATE) AS gap_end
+  FROM numbered WHERE NOT stored GROUP BY ticker, run
+)
+SELECT b.date, {', '.join(f'CASE WHEN NOT {is_nan_sql(c)} THEN {c} END AS {c}' for c in ('open', 'high', 'low', 'close'))},
+       CAST(volume AS DOUBLE) AS volume, b.ticker, gap_start, gap_end
+FROM bars b JOIN numbered n ON n.ticker = b.ticker AND n.date = b.date AND NOT n.stored
+JOIN gaps g ON g.ticker = n.ticker AND g.run = n.run"""

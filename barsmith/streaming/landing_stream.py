@@ -25,11 +25,13 @@ from barsmith.schemas import LANDED_LINES, RAW_COLUMNS
 
 def start_landing_stream(spark: SparkSession, store: TableStore, requests: DataFrame,
                          source_folder: str, checkpoint: str, glob: str | None = None,
-                         max_files_per_trigger: int | None = None, available_now: bool = True):
+                         max_files_per_trigger: int | None = None, available_now: bool = True,
+                         mart_span: tuple | None = None):
     """Start the streaming replay of landed lines found under ``source_folder``.
 
     ``requests`` is the static table of extraction requests. With
-    ``available_now`` the query processes what is there and stops.
+    ``available_now`` the query processes what is there and stops. With ``mart_span``, a first and a
+    last day, every micro-batch also reaches the staged table and the mart.
     """
     reader = spark.readStream.schema(LANDED_LINES)
     if glob:
@@ -40,6 +42,8 @@ def start_landing_stream(spark: SparkSession, store: TableStore, requests: DataF
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
         jobs.apply_landed_lines(store, requests, batch)
+        if mart_span:
+            jobs.follow_raw(store, *mart_span)
 
     writer = lines.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -50,13 +54,27 @@ def landing_stream_refresh(spark: SparkSession, store: TableStore, requests: Dat
                            source_folder: str, checkpoint: str, glob: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the landed lines available now into the raw store and return the raw table."""
-    query = start_landing_stream(spark, store, requests, source_folder, checkpoint, glob,
-                                 max_files_per_trigger)
+    _drain(start_landing_stream(spark, store, requests, source_folder, checkpoint, glob, max_files_per_trigger))
+    jobs.ensure_raw(store)
+    return store.read("raw").select(*RAW_COLUMNS)
+
+
+def landing_stream_mart(spark: SparkSession, store: TableStore, requests: DataFrame, source_folder: str, checkpoint: str,
+                        start, end, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the landed lines available now through raw store and staging into the mart, and return it.
+
+    It equals a rebuild from all landed files, however the files were cut into batches. List files that
+    did not load with :func:`rejected_landed_files`.
+    """
+    _drain(start_landing_stream(spark, store, requests, source_folder, checkpoint,
+                                max_files_per_trigger=max_files_per_trigger, mart_span=(start, end)))
+    return jobs.follow_raw(store, start, end)  # also after a stop between two steps, or without any file
+
+
+def _drain(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    jobs.ensure_raw(store)
-    return store.read("raw").select(*RAW_COLUMNS)
 
 
 def rejected_landed_files(store: TableStore) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import datetime as dt
 import os
+import random
 from collections import defaultdict
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +146,16 @@ def test_prices_round_by_their_exact_value(spark):
     assert [str(r[0]) for r in df.select(round_cents("x")).collect()] == ["200.14", "761.85", "1.01", "-200.14", "0.13"]
 
 
+def test_large_prices_round_by_their_exact_value_too(spark):
+    voice = random.Random(4)
+    prices = [41939071.47499995, 1e15, 123456789012345.5, 0.0012345678901234565]
+    prices += [float(f"{voice.randrange(10 ** (14 - d), 10 ** (15 - d))}.{voice.randrange(10 ** d):0{d}d}5") for d in range(1, 14) for _ in range(150)]
+    exact = Context(prec=15, rounding=ROUND_HALF_UP)
+    cents = [exact.plus(Decimal(p)).quantize(Decimal("0.01"), ROUND_HALF_UP) for p in prices]
+    df = spark.createDataFrame(enumerate(prices), "i int, x double").coalesce(2)
+    assert [r[0] for r in df.orderBy("i").select(round_cents("x")).collect()] == cents
+
+
 def test_grouped_band_average_equals_the_joined_rows(spark):
     """Every row meets each pair of its short and long band; groups average what they meet."""
     closes = [(DAY + dt.timedelta(d), Decimal(f"{10 + d % 7}.{d % 10}0"), 60 if d == 4 else 1 + d % 3) for d in range(12)]
