@@ -26,6 +26,7 @@ from barsmith.llm.huffman import Codebook, code_lengths
 
 BLOCK_TOKENS = 1 << 16
 WORDS_AT_ONCE = 20_000
+WORD_BYTES = 120  # a remembered word's place in the tables, besides its text and ids
 BLOCKS = ("file int, block int, first bigint, n_tokens int, doc_ids array<bigint>, sizes array<int>, "
           "offsets array<bigint>, bits binary")
 ROWS = "doc_id bigint, file int, first bigint, n_tokens bigint, token_ids binary"
@@ -39,21 +40,31 @@ class WordEncoder:
     Its file must describe such a tokenizer.
     """
 
-    def __init__(self, path: str, remembered_bytes: int = 1 << 28):
+    def __init__(self, path: str, remembered_bytes: int = 1 << 27):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.remembered_bytes = Tokenizer.from_file(path), remembered_bytes
-        self.forget()
-
-    def forget(self) -> None:
-        """``places`` numbers the known words; word i has ``sizes[i]`` ids in ``pool`` from ``starts[i]``."""
+        # ``places`` numbers the known words; word i has ``sizes[i]`` ids in ``pool`` from ``starts[i]``.
         self.places: dict[str, int] = {}
         self.pool = np.zeros(0, np.uint32)
         self.starts = self.sizes = np.zeros(0, np.int64)
         self.held = 0  # bytes, roughly
 
+    def ids_at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at ``places``, and where each word's begin, with the end of the last."""
+        each = self.sizes[places]
+        before = np.concatenate([[0], np.cumsum(each)])
+        return self.pool[np.repeat(self.starts[places] - before[:-1], each) + np.arange(before[-1])], before
+
+    def forget_all_but(self, words: list[str]) -> None:
+        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        pool, before = self.ids_at(at)
+        self.places = dict(zip(words, range(len(words))))
+        self.pool, self.sizes, self.starts = pool, np.diff(before), before[:-1]
+        self.held = pool.nbytes + sum(getsizeof(w) + WORD_BYTES for w in words)
+
     def places_of(self, words: list[str]) -> np.ndarray:
         if self.held > self.remembered_bytes:
-            self.forget()
+            self.forget_all_but([w for w in words if w in self.places])
         new = [w for w in words if w not in self.places]
         sizes, pools = [self.sizes], [self.pool]
         # The tokenizer returns far more than ids for each word, so only a few words are in its hands at once.
@@ -64,7 +75,7 @@ class WordEncoder:
         self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
         self.sizes, self.pool = np.concatenate(sizes), np.concatenate(pools)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.held += sum(x.nbytes for x in pools[1:]) + sum(getsizeof(w) + 120 for w in new)  # 120: a word's place in the tables
+        self.held += sum(x.nbytes for x in pools[1:]) + sum(getsizeof(w) + WORD_BYTES for w in new)
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
     def words_of(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -80,9 +91,7 @@ class WordEncoder:
         words, counts = self.words_of(pc.fill_null(texts, ""))
         words = words.dictionary_encode()
         at = self.places_of(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        each = self.sizes[at]
-        before = np.concatenate([[0], np.cumsum(each)])
-        flat = self.pool[np.repeat(self.starts[at] - before[:-1], each) + np.arange(before[-1])]
+        flat, before = self.ids_at(at)
         ends = before[np.cumsum(counts)]
         return np.insert(flat, ends, end_id), ends + np.arange(1, len(ends) + 1)
 
