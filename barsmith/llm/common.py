@@ -83,24 +83,45 @@ def window_hashes(words: Column, width: int) -> Column:
     return let(hashes, lambda h: F.slice(h, 1, F.greatest(F.size(h) - width + 1, F.lit(0))))
 
 
+def running(values: Column, start: int, combine: Callable[[Column, Column], Column], block: int = 128) -> Column:
+    """For each of the int ``values`` what ``combine`` makes of ``start`` and all values up to it, such as running sums.
+
+    Appending to an array copies it, so blocks are scanned first and then carried on: the cost hardly exceeds the length.
+    """
+    def scan(items: Column) -> Column:
+        def add(done: Column, x: Column) -> Column:
+            return F.concat(done, F.array(combine(F.coalesce(F.get(F.slice(done, -1, 1), F.lit(0)), F.lit(start)), x)))
+        return F.aggregate(items, F.array().cast("array<int>"), add)
+
+    def carried(parts: Column) -> Column:
+        ends = scan(F.transform(parts, lambda part: F.element_at(part, -1)))
+        return let(ends, lambda e: F.flatten(F.transform(parts, lambda part, i: F.when(i == 0, part).otherwise(
+            F.transform(part, lambda x: combine(F.get(e, i - 1), x))))))
+
+    def blocks(all_values: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(all_values), F.lit(block))
+        return let(F.transform(firsts, lambda i: scan(F.slice(all_values, i, F.lit(block)))), carried)
+
+    return let(values, lambda v: F.when(F.size(v) > block, blocks(v)).otherwise(scan(v)))
+
+
 def spans_of(text: Column, pattern: str, group: int = 0) -> Column:
     """The leftmost non-overlapping matches of ``pattern`` as structs ``(start, end, value)``.
 
     Positions count code points from 0, the end is exclusive; ``value`` is the
     text of ``group``. The pattern must not match the empty string.
-    The gaps between the matches and the matches themselves alternate, so the
-    start of match ``i`` is the length of ``i + 1`` gaps and ``i`` matches.
+    The gaps between the matches and the matches themselves alternate, so a
+    match ends after as many gaps and matches as there are up to it.
     """
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = whole if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     items = F.arrays_zip(gaps.alias("gap"), F.transform(whole, F.length).alias("size"), value.alias("value"))
     matches = F.filter(items, lambda x: x["size"].isNotNull())
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
-    def add(done: Column, x: Column) -> Column:
-        start = F.coalesce(F.get(F.slice(done, -1, 1), F.lit(0))["end"], F.lit(0)) + x["gap"]
-        return F.concat(done, F.array(F.struct(
-            start.alias("start"), (start + x["size"]).alias("end"), x["value"].alias("value"))))
+    def placed(m: Column) -> Column:
+        ends = running(F.transform(m, lambda x: x["gap"] + x["size"]), 0, lambda a, b: a + b)
+        return F.transform(F.arrays_zip(m.alias("m"), ends.alias("end")), lambda x: F.struct(
+            (x["end"] - x["m"]["size"]).alias("start"), x["end"].alias("end"), x["m"]["value"].alias("value")))
 
-    return F.aggregate(matches, empty, add)
+    return let(matches, placed)

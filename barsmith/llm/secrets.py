@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import let, spans_of
+from barsmith.llm.common import let, running, spans_of
 
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 KINDS = ["assign", "access", "hex", "entropy"]
@@ -20,8 +20,12 @@ ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_KEY = r"[0-9a-f]{24,}+"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}+"
-# Long strings that are harmless: samples from manuals, and alphabets written out.
-ALLOWED = r"(?i)example|placeholder|changeme|0123456789|abcdefghijklm"
+# Parts of such strings that are harmless wherever they stand: samples from manuals, and alphabets written out.
+ALLOWED = r"(?i:example|placeholder|changeme|0123456789|abcdefghijklm)"
+# Identifiers in their usual form of 32 digits, which are not secret.
+IDENTIFIER = r"(?i:^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$)"
+# Words, also joined as in CamelCase, abbreviations and short numbers, as paths, links and names of variables hold them.
+WORDS = r"(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])|[0-9]{1,4}(?![0-9])|\b[A-Za-z]\b)+"
 
 
 def labelled(found: Column, kind: str, kinds: list[str]) -> Column:
@@ -88,17 +92,33 @@ def _outside(x: Column, known: Column) -> Column:
     return F.aggregate(known, start, cut, lambda s: F.concat(s["parts"], F.array(part(s["at"], x["end"]))))
 
 
+def unusual_runs(allowed: str) -> str:
+    """A pattern for neighbouring parts, joined by ``/ _ = -``, that are neither words nor ``allowed``."""
+    inside = "[A-Za-z0-9+]"
+    part = f"(?<!{inside})(?!{WORDS}(?!{inside}))(?!{inside}*?{allowed}){inside}++"
+    return f"[/_=-]*+{part}(?:[/_=-]++{part})*+[/_=-]*+"
+
+
 def random_strings(text: Column, known: Column, allowed: str = ALLOWED, shortest: int = 20) -> Column:
-    """Spans of high-entropy strings that do not match ``allowed``, outside the sorted ``known`` spans.
+    """Spans of high-entropy strings outside the sorted ``known`` spans.
 
-    Where a known span covers part of a string, each remaining part of ``shortest`` characters or more is judged by itself.
+    Words and parts that match ``allowed`` are left out of a long string first, so that a path is
+    no secret and a harmless word does not hide one. What remains in one piece, also beside a known span, is
+    judged if it has ``shortest`` characters or more.
     """
     def parts(x: Column) -> Column:
         return let(F.filter(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])),
                    lambda touching: F.when(F.size(touching) == 0, F.array(x)).otherwise(_outside(x, touching)))
 
-    fresh = F.filter(F.flatten(F.transform(spans_of(text, CANDIDATE), parts)), lambda x: x["end"] - x["start"] >= shortest)
-    suspicious = F.filter(fresh, lambda x: ~x["value"].rlike(allowed) & is_random(x["value"]))
+    def runs(x: Column) -> Column:
+        return F.transform(spans_of(x["value"], unusual_runs(allowed)), lambda r: F.struct(
+            (x["start"] + r["start"]).alias("start"), (x["start"] + r["end"]).alias("end"), r["value"].alias("value")))
+
+    def long_ones(spans: Column) -> Column:
+        return F.filter(spans, lambda x: x["end"] - x["start"] >= shortest)
+
+    fresh = long_ones(F.flatten(F.transform(spans_of(text, CANDIDATE), parts)))
+    suspicious = F.filter(long_ones(F.flatten(F.transform(fresh, runs))), lambda x: ~x["value"].rlike(IDENTIFIER) & is_random(x["value"]))
     return guarded(text, CANDIDATE, labelled(suspicious, "entropy", KINDS))
 
 
@@ -106,7 +126,8 @@ def with_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
     """Each row of ``docs`` as the struct ``doc``, with ``known`` and ``spans``: sorted ``(start, rank, kind, end)``.
 
     Positions count code points of the whole text, ends are exclusive. ``spans`` holds the known
-    forms and the random strings. NULL and empty texts have none.
+    forms and the random strings. NULL and empty texts have none. Repeated rows each get their own
+    result, an empty table stays empty, and no column of ``docs`` can clash.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = let(F.sort_array(known_secrets(text)), lambda known: F.struct(
@@ -116,9 +137,11 @@ def with_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
 
 def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """``text`` with each stretch that ``spans`` cover replaced by ``mask``; overlapping spans make one stretch."""
-    state = F.struct(F.lit("").alias("done"), F.lit(0).alias("end"))
-    cut = lambda s, x: F.when(x["start"] < s["end"], s["done"]).otherwise(
-        F.concat(s["done"], F.substring(text, s["end"] + 1, x["start"] - s["end"]), F.lit(mask)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, state, lambda s, x: F.struct(
-        cut(s, x).alias("done"), F.greatest(s["end"], x["end"]).alias("end")),
-        lambda s: F.concat(s["done"], F.substring(text, s["end"] + 1, F.length(text)))))
+    def pieces(ends: Column) -> Column:
+        # What stands between a span and all before it, then the mask; nothing for a span that overlaps them.
+        before = F.concat(F.array(F.lit(0)), ends)
+        cut = F.transform(F.arrays_zip(spans.alias("span"), F.slice(before, F.lit(1), F.size(spans)).alias("from")), lambda x: F.when(
+            x["span"]["start"] < x["from"], "").otherwise(F.concat(F.substring(text, x["from"] + 1, x["span"]["start"] - x["from"]), F.lit(mask))))
+        return F.concat(F.array_join(cut, ""), F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))
+
+    return F.when(F.size(spans) == 0, text).otherwise(let(running(F.transform(spans, lambda x: x["end"]), 0, F.greatest), pieces))
