@@ -1,7 +1,7 @@
 """Allowing and blocking web pages by rules, and by the links between hosts where no rule fits.
 
 Trust flows from trusted hosts along their links. Distrust flows from blocked
-hosts against the links, to the hosts that point at them.
+hosts against the links, to the hosts that point at them, in proportion to how many of their links do.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from barsmith.llm.common import materialise, remove_tables, written_tables
 
 HOST = r"^.*?://([^/?#]*)"
 PATH = r"^.*?://[^/?#]*([^?#]*)"
+RESTART = 0.15  # the chance that a walk ends at each step
 LINKED_HOST = r"""(?i)\bhref\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
 
@@ -53,19 +54,20 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.where("host <> dst").groupBy(F.col("host").alias("src"), "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
-def personalised_pagerank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def personalised_pagerank(edges: DataFrame, seeds: DataFrame, shared_by: str = "src", tolerance: float = 1e-4) -> DataFrame:
     """``(host, score)``: how often walks along ``edges(src, dst, weight)``, one from each of ``seeds(host)``, end at a host.
 
+    A step moves on by an edge's share in the weight of all edges of its ``src``, or of its ``dst`` if ``shared_by`` says so.
     Every seed counts the same however many there are, so seeds elsewhere do not change a host's score.
     The walks end once a step reaches no new host and changes no score by more than the share
     ``tolerance`` of it; from then on no later step does. Hosts they cannot reach are left out.
     """
-    restart = seeds.select("host", F.lit(1 - damping).alias("score"), F.lit(0.0).alias("before"))
-    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("all"))
-    steps = materialise(edges.join(outgoing, "src").select(F.col("src").alias("host"), "dst", (F.col("weight") / F.col("all")).alias("share")), "links")
+    restart = seeds.select("host", F.lit(RESTART).alias("score"), F.lit(0.0).alias("before"))
+    whole = edges.groupBy(shared_by).agg(F.sum("weight").alias("all"))
+    steps = materialise(edges.join(whole, shared_by).select(F.col("src").alias("host"), "dst", (F.col("weight") / F.col("all")).alias("share")), "links")
     scores, behind = restart, []
     while True:
-        moved = steps.join(scores, "host").select(F.col("dst").alias("host"), (F.col("share") * F.col("score") * damping).alias("score"), F.lit(0.0).alias("before"))
+        moved = steps.join(scores, "host").select(F.col("dst").alias("host"), (F.col("share") * F.col("score") * (1 - RESTART)).alias("score"), F.lit(0.0).alias("before"))
         old = scores.select("host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
         with written_tables() as written:
             scores = materialise(restart.unionByName(moved).unionByName(old).groupBy("host").agg(
@@ -76,12 +78,12 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, damping: float = 0
             return scores.select("host", "score")
 
 
-def judge_pages(pages: DataFrame, rules: dict[str, str], min_distrust: float = 0.0) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: dict[str, str], min_distrust: float = 0.2) -> DataFrame:
     """``(page_id, url, host, path, rule, verdict, trust, distrust)`` for every row of ``pages(page_id, url, html)``.
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block``; the longest fitting rule decides.
-    Other pages follow their host: it is blocked if its distrust exceeds its trust by more than
-    ``min_distrust``. Hosts that a rule blocks as a whole are sources of distrust, also those that
+    Other pages follow their host: it is blocked if its distrust exceeds its trust and reaches the share
+    ``min_distrust`` of a blocked host's own. About a quarter of a host's links must lead to blocked hosts for that. Hosts that a rule blocks as a whole are sources of distrust, also those that
     are only linked to; other hosts with an allowed page are sources of trust. Pages without a host are allowed.
     """
     host, path = host_and_path(F.col("url"))
@@ -98,9 +100,9 @@ def judge_pages(pages: DataFrame, rules: dict[str, str], min_distrust: float = 0
     trusted = hosts.where("whole = 'allow' or (whole is null and allowed)").select("host")
     trust = personalised_pagerank(links, trusted).withColumnRenamed("score", "trust")
     reversed_links = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    distrust = personalised_pagerank(reversed_links, blocked).withColumnRenamed("score", "distrust")
+    distrust = personalised_pagerank(reversed_links, blocked, shared_by="dst").withColumnRenamed("score", "distrust")
     scores = materialise(trust.join(distrust, "host", "full").na.fill(0.0), "host-scores")
-    suspect = F.coalesce(F.col("distrust") - F.col("trust") > min_distrust, F.lit(False))
+    suspect = F.coalesce((F.col("distrust") > F.col("trust")) & (F.col("distrust") >= min_distrust * RESTART), F.lit(False))
     return judged.join(scores, "host", "left").select(
         "page_id", "url", "host", "path", "rule", F.coalesce("ruled", F.when(suspect, "block").otherwise("allow")).alias("verdict"),
         F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"))
