@@ -3,13 +3,19 @@
 Every stage takes what the one before kept and returns the columns of
 ``documents``; the last returns each text's token ids instead of its text.
 A stage's result must be written before the next stage starts, which removes
-the intermediate tables of the stage before. Tables of other jobs stay.
+the intermediate tables of the stage before. Tables of other jobs stay, also those
+of a pipeline that runs in another thread.
+
+Documents with a NULL or empty text have no words and go with the first stage. Of near duplicates, repeated
+rows among them, one with the smallest id stays. Further columns pass through whatever their names, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import wraps
+from threading import local
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +27,17 @@ from barsmith.session import scratch_folder
 from barsmith.sources.tables import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-_behind: list[str] = []  # intermediate tables that the latest stage's result reads
+_behind = local()  # .tables: intermediate tables that the latest stage's result reads
 
 
 def stage(step: Stage) -> Stage:
     """``step``, removing the intermediate tables of the stage before, unless ``docs`` still reads them."""
     @wraps(step)
     def run_step(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        kept = remove_tables(_behind, docs)
+        kept = remove_tables(getattr(_behind, "tables", []), docs)
         with written_tables() as written:
             result = step(spark, docs, sf_dir)
-        _behind[:] = kept + written
+        _behind.tables = kept + written
         return result
 
     return run_step
@@ -59,8 +65,9 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces credentials in the texts and corrects ``n_chars``."""
     found = secrets.with_secrets(docs)
-    clean = found.select("doc.*", secrets.masked(F.col("doc.text"), F.col("spans")).alias("_masked"))
-    return clean.withColumns({"text": F.col("_masked"), "n_chars": F.length("_masked").cast("bigint")}).select(*docs.columns)
+    clean = found.select("doc", secrets.masked(F.col("doc.text"), F.col("spans")).alias("clean"))
+    new = {"text": F.col("clean"), "n_chars": F.length("clean").cast("bigint")}
+    return clean.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 @stage
