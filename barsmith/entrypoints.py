@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.operators import metrics, periods, report, revisions, staging
+from barsmith.operators import markets, metrics, periods, report, revisions, staging
 from barsmith.sources import landing, provider
 from barsmith.sources.tables import read_table, table_path
 
@@ -179,6 +179,18 @@ def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.bar_revisions(_t(spark, folder, "extract_requests"), _t(spark, folder, "landed_lines"))
 
 
+def mart_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.mart_revisions(bar_revisions(spark, folder))
+
+
+def exchange_index(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.exchange_index(_t(spark, folder, "raw_bars"), _t(spark, folder, "ticker_universe"))
+
+
+def price_peers(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.price_peers(_t(spark, folder, "raw_bars"))
+
+
 def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.refetch_plan(_t(spark, folder, "extract_requests"), _t(spark, folder, "landed_lines"))
 

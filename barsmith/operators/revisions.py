@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.naming import batch_id
+from barsmith.functions.prices import round_cents
+from barsmith.operators.metrics import LONG_WIDTH, SHORT_WIDTH, dod_delta, trailing_mean
+from barsmith.schemas import METRIC_COLUMNS
 from barsmith.sources.landing import apply_order, file_verdicts, landing_csv_read
 from barsmith.sources.provider import request_days
 
@@ -52,6 +55,35 @@ def bar_revisions(requests: DataFrame, lines: DataFrame) -> DataFrame:
         *(F.col("state")[v].alias(v) for v in VALUES))
 
 
+def mart_revisions(versions: DataFrame) -> DataFrame:
+    """Every version of every mart row, from the bars' ``versions`` that :func:`bar_revisions` gives.
+
+    At each instant at which one of a ticker's bars changes, the metrics are computed over the bars that stand then, and
+    successive instants at which a day's values stay the same become one row. The bars of one instant form a group
+    of their own, so a ticker with many requests spreads over them.
+    """
+    standing = (versions.where("known_until IS NULL OR known_until > known_from")
+                .select("ticker", "report_date", "known_from", "known_until", round_cents("close").alias("close_price")))
+    instants = (standing.select("ticker", F.explode(F.array("known_from", "known_until")).alias("at")).where("at IS NOT NULL")
+                .groupBy("ticker").agg(F.sort_array(F.collect_set("at")).alias("at")))
+    spans = F.transform("at", lambda t, i: F.struct(t.alias("since"), F.get("at", i + 1).alias("till")))
+    stands = lambda s: (s["since"] >= F.col("known_from")) & (F.col("known_until").isNull() | (s["since"] < F.col("known_until")))
+    # The metrics' windows run over ``ticker``; here that is a ticker at one instant.
+    moments = (standing.join(instants.select("ticker", spans.alias("spans")), "ticker")
+               .select("ticker", "report_date", "close_price", F.explode(F.filter("spans", stands)).alias("span"))
+               .select(F.struct("ticker", "span.since", "span.till").alias("ticker"), "report_date", "close_price"))
+    values = METRIC_COLUMNS[2:]
+    known = moments.select("ticker.*", "report_date", "close_price", *(m.alias(name) for m, name in zip(
+        [dod_delta(), trailing_mean(SHORT_WIDTH), trailing_mean(LONG_WIDTH)], values[1:])))
+    in_order = Window.partitionBy("ticker", "report_date").orderBy("since")
+    state = F.struct("since", *values)
+    goes_on = state.eqNullSafe(F.lag(F.struct("till", *values)).over(in_order))
+    runs = known.withColumn("_begins", (~goes_on).cast("int")).withColumn("_run", F.sum("_begins").over(in_order))
+    return (runs.groupBy("ticker", "report_date", "_run")
+            .agg(F.min("since").alias("known_from"), F.max_by("till", "since").alias("known_until"), *(F.first(v).alias(v) for v in values))
+            .drop("_run"))
+
+
 def refetch_plan(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """The ranges to fetch again because their files were lost or rejected and no later file covers them.
 

@@ -1,5 +1,7 @@
 """DuckDB statements for versions of bars and for the extractions to repeat."""
 
+from barsmith.operators.metrics_sql import exact_mean_sql
+from barsmith.operators.staging_sql import cents_sql
 from barsmith.sources.landing_sql import VALIDATED_LINES
 
 # Each good request and day of its range, with the bar it states, if any.
@@ -29,6 +31,36 @@ SELECT ticker, day AS report_date,
        requested_at AS known_from, known_until, bar.o AS open, bar.h AS high, bar.l AS low, bar.c AS close, bar.v AS volume
 FROM turns WHERE held"""
 
+# The metrics of all standing bars at every instant, then runs of instants with equal values.
+MART_REVISIONS = f"""
+WITH v AS ({BAR_REVISIONS}), standing AS (
+  SELECT ticker, report_date, known_from, known_until, {cents_sql('close')} AS close_price
+  FROM v WHERE known_until IS NULL OR known_until > known_from
+), instants AS (
+  SELECT ticker, since, lead(since) OVER (PARTITION BY ticker ORDER BY since) AS till FROM (
+    SELECT ticker, known_from AS since FROM standing UNION SELECT ticker, known_until FROM standing WHERE known_until IS NOT NULL)
+), moments AS (
+  SELECT s.ticker, since, till, report_date, close_price, close_price - lag(close_price) OVER w AS delta,
+         CAST(100 * sum(close_price) OVER short AS HUGEINT) AS cents21, count(close_price) OVER short AS n21,
+         CAST(100 * sum(close_price) OVER long AS HUGEINT) AS cents51, count(close_price) OVER long AS n51
+  FROM standing s JOIN instants i ON i.ticker = s.ticker AND since >= known_from AND (known_until IS NULL OR since < known_until)
+  WINDOW w AS (PARTITION BY s.ticker, since ORDER BY report_date),
+         short AS (PARTITION BY s.ticker, since ORDER BY report_date ROWS BETWEEN 21 PRECEDING AND 1 PRECEDING),
+         long AS (PARTITION BY s.ticker, since ORDER BY report_date ROWS BETWEEN 51 PRECEDING AND 1 PRECEDING)
+), known AS (
+  SELECT ticker, report_date, since, till, struct_pack(c := close_price, d := CAST(delta AS DECIMAL(19,2)),
+         s := {exact_mean_sql('cents21', 'n21')}, l := {exact_mean_sql('cents51', 'n51')}) AS m
+  FROM moments
+), begun AS (
+  SELECT *, CASE WHEN lag(till) OVER w = since AND lag(m) OVER w IS NOT DISTINCT FROM m THEN 0 ELSE 1 END AS begins
+  FROM known WINDOW w AS (PARTITION BY ticker, report_date ORDER BY since)
+), runs AS (
+  SELECT *, sum(begins) OVER (PARTITION BY ticker, report_date ORDER BY since) AS run FROM begun
+)
+SELECT ticker, report_date, min(since) AS known_from, last(till ORDER BY since) AS known_until, first(m).c AS close_price,
+       first(m).d AS close_price__dod_delta, first(m).s AS close_price__avg_prev20days, first(m).l AS close_price__avg_prev50days
+FROM runs GROUP BY ticker, report_date, run"""
+
 REFETCH_PLAN = VALIDATED_LINES + """, judged AS (
   SELECT q.*, v.request_id IS NOT NULL AND v.first_bad_line IS NULL AS loads
   FROM extract_requests q LEFT JOIN verdict v USING (request_id)

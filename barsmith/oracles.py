@@ -5,6 +5,7 @@ names and computes a query's documented result, with its default
 parameters, without Spark.
 """
 
+from barsmith.operators import markets_sql as mk
 from barsmith.operators import metrics_sql as m
 from barsmith.operators import periods_sql as pd
 from barsmith.operators import report_sql as r
@@ -31,7 +32,10 @@ ORACLE_SQL: dict[str, str] = {
     "trend_phases": pd.TREND_PHASES,
     "report_audit": r.REPORT_AUDIT,
     "bar_revisions": v.BAR_REVISIONS,
+    "mart_revisions": v.MART_REVISIONS,
     "refetch_plan": v.REFETCH_PLAN,
+    "exchange_index": mk.EXCHANGE_INDEX,
+    "price_peers": mk.PRICE_PEERS,
     "report_interval_filter": r.MART_IN_REPORT_RANGE,
     "report_sort": r.MART_SORTED,
     "mart_extract": r.MART_EXTRACT,
