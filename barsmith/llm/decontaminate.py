@@ -1,7 +1,7 @@
 """Finding benchmark passages in training documents, to keep test items out of training.
 
-The benchmark's word windows are hashed into a small fixed-size filter that
-every task holds. Scanning a document looks each of its windows up there; the
+The benchmark's word windows are hashed into a small filter that every task
+holds; it grows with their number, up to 8 MB. Scanning a document looks each of its windows up there; the
 few that pass are compared word by word with the benchmark's own windows.
 """
 
@@ -17,7 +17,9 @@ from barsmith.llm.common import let, materialise, window_hashes, words_of
 
 # ASCII characters that are neither letters nor digits separate words.
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_CELLS = 1 << 14  # 64-bit cells of the filter: 128 KB, however large the benchmark is
+# The filter has 2^14 to 2^20 cells of 64 bits, and 16 bits or more a window up to four million windows. Then about one
+# in 70 other windows passes; beyond, more do, which costs time but changes no result.
+_CELL_BITS = range(14, 21)
 
 
 def exact_words(text: Column) -> Column:
@@ -31,20 +33,24 @@ def _loose_words(text: Column) -> Column:
     return words_of(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")), SEPARATOR)
 
 
-def _places(h: Column) -> list[tuple[Column, Column]]:
-    """Two (cell, bit) places of a hash in the filter."""
-    part = lambda shift, size: F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(size - 1)).cast("int")
-    return [(part(0, _CELLS), part(14, 64)), (part(20, _CELLS), part(34, 64))]
+def _places(h: Column, size: int) -> list[tuple[Column, Column]]:
+    """Two (cell, bit) places of a hash in a filter of ``2 ** size`` cells."""
+    part = lambda shift, bits: F.shiftrightunsigned(h, shift).bitwiseAND(F.lit((1 << bits) - 1)).cast("int")
+    return [(part(0, size), part(size, 6)), (part(size + 6, size), part(2 * size + 6, 6))]
 
 
-def _filter_of(hashes: DataFrame) -> Column:
-    """The filter that holds every ``h`` of ``hashes``, as an array of ``_CELLS`` numbers."""
-    places = hashes.select(F.explode(F.array(*(F.struct(c.alias("cell"), b.alias("bit")) for c, b in _places(F.col("h"))))).alias("p"))
-    cells = places.distinct().groupBy("p.cell").agg(F.collect_list("p.bit").alias("bits")).collect()
-    table = np.zeros(_CELLS, np.uint64)
-    for cell, bits in cells:
-        table[cell] = sum(1 << b for b in bits)
-    return F.from_json(F.lit(str(table.view(np.int64).tolist())), "array<bigint>")
+def filter_size(windows: int) -> int:
+    """The size, as a power of two, of the filter for so many windows."""
+    return min(max((windows // 4).bit_length(), _CELL_BITS[0]), _CELL_BITS[-1])
+
+
+def _filter_of(hashes: DataFrame, size: int) -> Column:
+    """The filter that holds every ``h`` of ``hashes``, as an array of ``2 ** size`` numbers."""
+    places = hashes.select(F.explode(F.array(*(F.struct(c.alias("cell"), b.alias("bit")) for c, b in _places(F.col("h"), size)))).alias("p"))
+    cells = places.groupBy("p.cell").agg(F.expr("bit_or(shiftleft(1L, p.bit))").alias("bits")).toArrow()
+    table = np.zeros(1 << size, np.int64)
+    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return F.from_json(F.lit(str(table.tolist())), "array<bigint>")
 
 
 def benchmark_windows(benchmark: DataFrame, width: int = 10) -> DataFrame:
@@ -62,11 +68,11 @@ def benchmark_windows(benchmark: DataFrame, width: int = 10) -> DataFrame:
     return materialise(whole.distinct(), "benchmark-windows")
 
 
-def _candidates(text: Column, words: Column, size: int, held: Column) -> Column:
-    """Windows of ``size`` words whose hash is in the filter ``held``, as structs ``(at, size, window)``."""
+def _candidates(text: Column, words: Column, size: int, held: Column, held_size: int) -> Column:
+    """Windows of ``size`` words whose hash is in the filter ``held`` of ``held_size``, as structs ``(at, size, window)``."""
     def passing(h: Column) -> Column:
         def found(i: Column) -> Column:
-            (c1, b1), (c2, b2) = _places(F.get(h, i))
+            (c1, b1), (c2, b2) = _places(F.get(h, i), held_size)
             return (F.getbit(F.get(held, c1), b1) == 1) & (F.getbit(F.get(held, c2), b2) == 1)
         return F.when(F.size(h) > 0, F.filter(F.sequence(F.lit(0), F.size(h) - 1), found)).otherwise(F.array().cast("array<int>"))
 
@@ -95,12 +101,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int =
     ``doc`` holds the ``carried`` columns, or all.
     """
     windows = benchmark_windows(benchmark, width)
-    held = _filter_of(windows.select("h"))
+    held_size = filter_size(windows.count())
+    held = _filter_of(windows.select("h"), held_size)
     sizes = sorted(r[0] for r in windows.select("size").distinct().collect())
     text = F.col("text")
     found = let(held, lambda f: let(_loose_words(text), lambda w: F.struct(
         F.size(w).cast("bigint").alias("n_words"),
-        F.flatten(F.array(*(_candidates(text, w, n, f) for n in sizes or [width]))).alias("candidates"))))
+        F.flatten(F.array(*(_candidates(text, w, n, f, held_size) for n in sizes or [width]))).alias("candidates"))))
     scanned = materialise(docs.select(F.struct(*(carried or ["*"])).alias("doc"), found.alias("found"), F.monotonically_increasing_id().alias("row")), "scanned")
     near = scanned.where("size(found.candidates) > 0").select("row", F.explode("found.candidates").alias("c"))
     matched = near.select("row", "c.at", "c.size", "c.window").join(windows.select("item_id", "size", "window"), ["size", "window"])

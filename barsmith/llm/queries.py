@@ -79,11 +79,10 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document among eight, its place there, and its shard if a ninth is added."""
-    tree = sharding.shard_tree(8)
     sized = _documents(spark, folder).select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return sharding.assign_shards(sized, tree, sharding.with_shard(tree, 8)).select(
+    return sharding.assign_shards(sized, sharding.shard_tree(8), sharding.shard_tree(9)).select(
         "doc.*", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 

@@ -21,10 +21,17 @@ from barsmith.llm.common import materialise
 
 _UNIT = re.compile(r"[^\n.!?,;:]*(?:[.!?,;:]+|\n|$)")
 _WORD = re.compile(r"\w+")
+_DIGEST = ["digest", "digest2"]
 
 
-def units(text: str | None, short: int = 5) -> Iterator[tuple[int, int, int, int, int, int]]:
-    """``(start, end, word, words, line, digest)`` of each line and of each piece of a line or sentence with a word.
+def _digest(words: str, seed: int) -> tuple[int, int]:
+    """128 bits, so that different units stay apart however many there are, as two signed numbers."""
+    high, low = divmod(xxhash.xxh3_128_intdigest(words, seed=seed), 1 << 64)
+    return high - (1 << 63), low - (1 << 63)
+
+
+def units(text: str | None, short: int = 5) -> Iterator[tuple[int, int, int, int, int, int, int]]:
+    """``(start, end, word, words, line, digest, digest2)`` of each line and of each piece of a line or sentence with a word.
 
     Positions are in code points, ``word`` is the number of words before, and ``line`` is 1 for whole lines, else 0.
     The digest covers the lower-cased words, so case, punctuation and spacing do not matter; lines equal only lines.
@@ -36,15 +43,14 @@ def units(text: str | None, short: int = 5) -> Iterator[tuple[int, int, int, int
         words = _WORD.findall(match.group().lower())
         if words:
             own = " ".join(words)
-            digest = xxhash.xxh3_64_intdigest(own if len(words) >= short else f"{before}\n{own}")
-            yield match.start(), match.end(), word, len(words), 0, digest - (1 << 63)
+            yield match.start(), match.end(), word, len(words), 0, *_digest(own if len(words) >= short else f"{before}\n{own}", 0)
             before, word = own, word + len(words)
             line.append(own)
         if match.end() == len(text) or match.group().endswith("\n"):
             if line:
                 own = " ".join(line)
                 size = own.count(" ") + 1
-                yield line_start, match.end(), word - size, size, 1, xxhash.xxh3_64_intdigest(own, seed=1) - (1 << 63)
+                yield line_start, match.end(), word - size, size, 1, *_digest(own, 1)
             line, line_start = [], match.end()
 
 
@@ -52,15 +58,15 @@ def _text_units(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(batch.column("text")):
-                found = np.array(list(units(text.as_py())), np.int64).reshape(-1, 6)
+                found = np.array(list(units(text.as_py())), np.int64).reshape(-1, 7)
                 owner = pa.array(np.full(len(found), i))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(owner), batch.column("row").take(owner),
-                     *(pa.array(found[:, k].astype(np.int32)) for k in range(5)), pa.array(found[:, 5])],
-                    ["doc_id", "row", "start", "end", "word", "words", "line", "digest"])
+                     *(pa.array(found[:, k].astype(np.int32)) for k in range(5)), pa.array(found[:, 5]), pa.array(found[:, 6])],
+                    ["doc_id", "row", "start", "end", "word", "words", "line", *_DIGEST])
 
     numbers = [T.StructField(name, T.IntegerType()) for name in ("start", "end", "word", "words", "line")]
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("row", T.LongType()), *numbers, T.StructField("digest", T.LongType())])
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("row", T.LongType()), *numbers, *(T.StructField(name, T.LongType()) for name in _DIGEST)])
     return docs.mapInArrow(cut, schema)
 
 
@@ -82,8 +88,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """
     found = materialise(_text_units(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")), "units")
     place = F.struct("doc_id", "row", "word")
-    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first")
-    later = found.join(materialise(first, "repeated-units"), "digest").where(~place.eqNullSafe(F.col("first")))
+    first = found.groupBy(*_DIGEST).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select(*_DIGEST, "first")
+    later = found.join(materialise(first, "repeated-units"), _DIGEST).where(~place.eqNullSafe(F.col("first")))
     in_text, in_run = Window.partitionBy("row").orderBy("word", F.desc("line")), Window.partitionBy("row", "run")
     end = F.col("word") + F.col("words")
     in_line = F.coalesce(F.max(F.when(F.col("line") == 1, end)).over(in_text) > F.col("word"), F.lit(False))
