@@ -25,9 +25,9 @@ _DIGEST = ["digest", "digest2"]
 
 
 def _digest(words: str, seed: int) -> tuple[int, int]:
-    """128 bits, so that different units stay apart however many there are, as two signed numbers."""
+    """96 bits as a signed long and a signed int: among trillions of units, a chance match of two is still unlikely."""
     high, low = divmod(xxhash.xxh3_128_intdigest(words, seed=seed), 1 << 64)
-    return high - (1 << 63), low - (1 << 63)
+    return low - (1 << 63), (high & 0xFFFFFFFF) - (1 << 31)
 
 
 def units(text: str | None, short: int = 5) -> Iterator[tuple[int, int, int, int, int, int, int]]:
@@ -62,11 +62,11 @@ def _text_units(docs: DataFrame) -> DataFrame:
                 owner = pa.array(np.full(len(found), i))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(owner), batch.column("row").take(owner),
-                     *(pa.array(found[:, k].astype(np.int32)) for k in range(5)), pa.array(found[:, 5]), pa.array(found[:, 6])],
+                     *(pa.array(found[:, k].astype(np.int32)) for k in range(5)), pa.array(found[:, 5]), pa.array(found[:, 6].astype(np.int32))],
                     ["doc_id", "row", "start", "end", "word", "words", "line", *_DIGEST])
 
     numbers = [T.StructField(name, T.IntegerType()) for name in ("start", "end", "word", "words", "line")]
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("row", T.LongType()), *numbers, *(T.StructField(name, T.LongType()) for name in _DIGEST)])
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("row", T.LongType()), *numbers, T.StructField(_DIGEST[0], T.LongType()), T.StructField(_DIGEST[1], T.IntegerType())])
     return docs.mapInArrow(cut, schema)
 
 
