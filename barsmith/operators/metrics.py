@@ -115,8 +115,13 @@ def dod_delta(close: str = "close_price") -> Column:
 
 
 def trailing_sum_count(width: int, close: str = "close_price") -> tuple[Column, Column]:
-    frame = _by_date().rowsBetween(-width, -1)
-    return F.sum(close).over(frame), F.count(close).over(frame)
+    """Sum and count of the previous ``width`` closes, as differences of exact running totals.
+
+    A running total takes one addition for each row, a sliding frame would take ``width``.
+    """
+    so_far, passed = (_by_date().rowsBetween(Window.unboundedPreceding, -n) for n in (1, width + 1))
+    total = F.sum(close).over(so_far) - F.coalesce(F.sum(close).over(passed), F.lit(0))
+    return total, F.count(close).over(so_far) - F.count(close).over(passed)
 
 
 def exact_mean(total: Column, count: Column) -> Column:

@@ -13,6 +13,7 @@ from barsmith.functions.naming import batch_id
 from barsmith.functions.prices import round_cents
 from barsmith.operators.metrics import LONG_WIDTH, SHORT_WIDTH, dod_delta, trailing_mean
 from barsmith.schemas import METRIC_COLUMNS
+from barsmith.session import cut_lineage
 from barsmith.sources.landing import apply_order, file_verdicts, landing_csv_read
 from barsmith.sources.provider import request_days
 
@@ -34,10 +35,10 @@ def bar_revisions(requests: DataFrame, lines: DataFrame) -> DataFrame:
     the last counts, and a day without a line is withdrawn. A version begins when a bar appears
     or one of its numbers changes, and ends at the next version or withdrawal.
     """
-    good = _judged_requests(requests, lines).where("loads")
-    stated = request_days(good).select("ticker", F.col("day").alias("report_date"), "apply_order", "requested_at")
+    asked = requests.withColumn("apply_order", apply_order("requested_at", "request_id"))
+    stated = request_days(_judged_requests(requests, lines).where("loads")).select("ticker", F.col("day").alias("report_date"), "apply_order", "requested_at")
     bars = (landing_csv_read(lines).withColumn("report_date", F.to_date("date"))
-            .join(good.select("request_id", F.col("ticker").alias("_asked"), "range_start", "range_end", "apply_order", "requested_at"), "request_id")
+            .join(asked.select("request_id", F.col("ticker").alias("_asked"), "range_start", "range_end", "apply_order", "requested_at"), "request_id")
             .where("ticker = _asked AND report_date >= range_start AND report_date < range_end")
             .select("ticker", "report_date", "apply_order", "requested_at", F.struct("line_no", *VALUES).alias("bar")))
     # One shuffle by ticker and day serves the grouping and all windows.
@@ -64,6 +65,7 @@ def mart_revisions(versions: DataFrame) -> DataFrame:
     """
     standing = (versions.where("known_until IS NULL OR known_until > known_from")
                 .select("ticker", "report_date", "known_from", "known_until", round_cents("close").alias("close_price")))
+    standing = cut_lineage(standing)
     instants = (standing.select("ticker", F.explode(F.array("known_from", "known_until")).alias("at")).where("at IS NOT NULL")
                 .groupBy("ticker").agg(F.sort_array(F.collect_set("at")).alias("at")))
     spans = F.transform("at", lambda t, i: F.struct(t.alias("since"), F.get("at", i + 1).alias("till")))
