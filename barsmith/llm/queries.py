@@ -15,6 +15,10 @@ from barsmith.sources.tables import read_table
 PAGE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
+def page_rules(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(list(PAGE_RULES.items()), "rule string, verdict string")
+
+
 def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -73,7 +77,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each web page may be used, by rule or by its host's links."""
-    judged = web_trust.judge_pages(read_table(spark, folder, "pages"), PAGE_RULES)
+    judged = web_trust.judge_pages(read_table(spark, folder, "pages"), page_rules(spark))
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 

@@ -30,21 +30,24 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return lower_ascii(F.regexp_extract(url, "(?s)" + HOST, 1)), F.regexp_extract(url, "(?s)" + PATH, 1)
 
 
-def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
-    """The longest of the ``rules`` (``host/path`` texts) that fits, else NULL; a rule also fits subdomains."""
-    best = F.lit(None).cast("string")
-    for rule in sorted(rules, key=len):
-        rule_host, slash, rest = rule.partition("/")
-        fits = ((host == rule_host) | host.endswith("." + rule_host)) & path.startswith(slash + rest)
-        best = F.when(fits, rule).otherwise(best)
-    return best
+def fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
+    """``(host, path, rule, verdict)``: the longest rule for each of the distinct ``places(host, path)`` that one fits.
 
-
-def verdict_of(rule: Column, rules: dict[str, str]) -> Column:
-    verdict = F.lit(None).cast("string")
-    for text, value in rules.items():
-        verdict = F.when(rule == text, value).otherwise(verdict)
-    return verdict
+    A rule is a ``host/path`` text; it fits its host and all subdomains where the path starts with the rule's. Of equally long
+    rules the one with the longer host counts, and of contradicting rows for one rule the block. Each place is looked up by the
+    few texts that a fitting rule can have, so the number of rules hardly matters.
+    """
+    rules = rules.groupBy("rule").agg(F.max("verdict").alias("verdict")).withColumn("rule_host", F.substring_index("rule", "/", 1))
+    labels = rules.agg(F.max(F.size(F.split("rule_host", r"\.")))).first()[0] or 1
+    sizes = rules.groupBy("rule_host").agg(F.collect_set(F.length("rule") - F.length("rule_host")).alias("sizes"))
+    domains = F.expr(f"transform(sequence(1, least({labels}, size(split(host, '[.]')))), k -> substring_index(host, '.', -k))")
+    ruled_hosts = places.select("host").distinct().select("host", F.explode(domains).alias("rule_host")).join(sizes, "rule_host")
+    looked_up = (places.join(ruled_hosts, "host")
+                 .select("host", "path", "rule_host", F.explode(F.filter("sizes", lambda n: n <= F.length("path"))).alias("size"))
+                 .select("host", "path", F.concat("rule_host", F.substring("path", F.lit(1), F.col("size"))).alias("rule")))
+    order = F.struct(F.length("rule"), F.length("rule_host"))
+    return (looked_up.join(rules, "rule").groupBy("host", "path")
+            .agg(F.max_by(F.struct("rule", "verdict"), order).alias("best")).select("host", "path", "best.*"))
 
 
 def host_links(pages: DataFrame) -> DataFrame:
@@ -78,31 +81,28 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, shared_by: str = "
             return scores.select("host", "score")
 
 
-def judge_pages(pages: DataFrame, rules: dict[str, str], min_distrust: float = 0.2) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: DataFrame, min_distrust: float = 0.2) -> DataFrame:
     """``(page_id, url, host, path, rule, verdict, trust, distrust)`` for every row of ``pages(page_id, url, html)``.
 
-    ``rules`` maps ``host/path`` to ``allow`` or ``block``; the longest fitting rule decides.
+    ``rules(rule, verdict)`` gives ``allow`` or ``block`` for ``host/path`` texts; the longest fitting rule decides.
     Other pages follow their host: it is blocked if its distrust exceeds its trust and reaches the share
     ``min_distrust`` of a blocked host's own. About a quarter of a host's links must lead to blocked hosts for that. Hosts that a rule blocks as a whole are sources of distrust, also those that
     are only linked to; other hosts with an allowed page are sources of trust. Pages without a host are allowed.
     """
     host, path = host_and_path(F.col("url"))
-    judged = materialise(
-        pages.select("page_id", "url", host.alias("host"), path.alias("path")).withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
-        .withColumn("ruled", verdict_of(F.col("rule"), rules)), "pages")
+    judged = materialise(pages.select("page_id", "url", host.alias("host"), path.alias("path")), "pages")
     links = materialise(host_links(pages.select(host.alias("host"), "html")), "host-links")
-    whole = verdict_of(longest_rule(F.col("host"), F.lit("/"), rules), rules)
-    named = judged.select("host", (F.col("ruled") == "allow").alias("allowed"))
-    for end in ("src", "dst"):
-        named = named.unionByName(links.select(F.col(end).alias("host"), F.lit(None).cast("boolean").alias("allowed")))
-    hosts = materialise(named.groupBy("host").agg(F.bool_or("allowed").alias("allowed")).withColumn("whole", whole), "hosts")
-    blocked = hosts.where("whole = 'block'").select("host")
-    trusted = hosts.where("whole = 'allow' or (whole is null and allowed)").select("host")
+    hosts = judged.select("host").union(links.select("src")).union(links.select("dst")).distinct()
+    places = judged.select("host", "path").union(hosts.select("host", F.lit("/"))).distinct()
+    ruled = materialise(fitting_rules(places, rules).withColumnRenamed("verdict", "ruled"), "page-rules")
+    seeds = ruled.groupBy("host").agg(F.max(F.when(F.col("path") == "/", F.col("ruled"))).alias("whole"), F.bool_or(F.col("ruled") == "allow").alias("allowed"))
+    blocked = seeds.where("whole = 'block'").select("host")
+    trusted = seeds.where("allowed and coalesce(whole, 'allow') = 'allow'").select("host")
     trust = personalised_pagerank(links, trusted).withColumnRenamed("score", "trust")
     reversed_links = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     distrust = personalised_pagerank(reversed_links, blocked, shared_by="dst").withColumnRenamed("score", "distrust")
     scores = materialise(trust.join(distrust, "host", "full").na.fill(0.0), "host-scores")
     suspect = F.coalesce((F.col("distrust") > F.col("trust")) & (F.col("distrust") >= min_distrust * RESTART), F.lit(False))
-    return judged.join(scores, "host", "left").select(
+    return judged.join(ruled, ["host", "path"], "left").join(scores, "host", "left").select(
         "page_id", "url", "host", "path", "rule", F.coalesce("ruled", F.when(suspect, "block").otherwise("allow")).alias("verdict"),
         F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"))
