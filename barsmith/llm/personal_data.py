@@ -4,13 +4,13 @@ Exact forms of addresses and numbers always count. Looser candidates are put
 to a vote: one labeler looks at the form, one at lists of known values, one at
 the words before the candidate. How far each labeler can be trusted follows
 from where they agree, by expectation-maximisation over all documents; a
-classifier trained on the resulting labels decides about each candidate.
+classifier trained on the resulting labels decides about each candidate. It also sees how the candidate is written
+and what stands around it, so it can tell candidates apart that got the same votes.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +37,9 @@ LOOSE = {
 ACCOUNT_COUNTRIES = (
     "AD AE AL AT AZ BA BE BG BH BI BR BY CH CR CY CZ DE DJ DK DO EE EG ES FI FK FO FR GB GE GI GL GR GT HN HR HU IE IL IQ IS IT JO KW KZ "
     "LB LC LI LT LU LV LY MC MD ME MK MN MR MT MU NI NL NO OM PK PL PS PT QA RO RS RU SA SC SD SE SI SK SM SO ST SV TL TN TR UA VA VG XK YE").split()
+# Numbers that were printed in advertisements and forms, and words that follow an @ in code, style sheets and group chats.
+KNOWN_NOT_PERSONAL = {"id": ["078-05-1120", "219-09-9999", "123-45-6789"],
+                      "handle": ["@author", "@channel", "@everyone", "@here", "@import", "@media", "@override", "@param", "@property", "@return", "@see", "@test"]}
 CUES = r"(?i)(?:phone|call|tel|mobile|fax|contact|ssn|social security|iban|account|twitter|instagram|mail|ip|card)\W{0,3}(?:\w+\W{1,3})?$"
 
 
@@ -65,6 +68,18 @@ def exact_forms(text: Column) -> Column:
         guarded(text, CARD, labelled(cards, "card", KINDS)), guarded(text, r"\+[0-9]", labelled(phones, "phone", KINDS)))
 
 
+def signs(value: Column, before: Column, after: Column) -> Column:
+    """How a candidate is written and what stands next to it, as a few names such as ``after:space``."""
+    def beside(edge: Column) -> Column:
+        return F.when(edge == "", "end").when(edge.rlike(r"\s"), "space").when(edge.rlike(r"[.,;:!?()]"), "stop").otherwise("other")
+
+    written = F.when(value.contains("."), "dots").when(value.contains("-"), "dashes").otherwise("plain")
+    around = F.concat_ws(" | ", before, after)
+    return F.array(F.concat(F.lit("before:"), beside(F.right(before, F.lit(1)))), F.concat(F.lit("after:"), beside(F.left(after, F.lit(1)))),
+                   F.concat(F.lit("written:"), written), F.concat(F.lit("numbers:"), around.rlike("[0-9]{2}").cast("string")),
+                   F.concat(F.lit("name:"), around.rlike(r"\b\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}+\b").cast("string")))
+
+
 def _candidates(text: Column, known: Column) -> Column:
     """Loose candidates that no ``known`` span touches, with the votes of the labelers: 1, 0 or -1 for none."""
     def votes(kind: str, x: Column) -> Column:
@@ -72,12 +87,15 @@ def _candidates(text: Column, known: Column) -> Column:
         before = F.substring(text, F.greatest(x["start"] - 39, F.lit(1)), F.least(x["start"], F.lit(40)))
         form = {"id": ~digits.rlike("^(?:000|666|9)") & ~digits.rlike("^...00"), "local_phone": digits.rlike("^[2-9]..[2-9]"),
                 "account": F.length(value).between(15, 34), "handle": value.rlike("[a-z]")}[kind]
+        after = F.substring(text, x["end"] + 1, F.lit(20))
         known_value = {"account": F.when(F.substring(value, 1, 2).isin(ACCOUNT_COUNTRIES), 1).otherwise(0),
                        "local_phone": F.when(F.substring(digits, 1, 3).isin("800", "888", "877", "866", "900"), 0).otherwise(-1)}
+        known_value |= {k: F.when(F.lower(value).isin(known), 0).otherwise(-1) for k, known in KNOWN_NOT_PERSONAL.items()}
         return F.struct(F.lit(kind).alias("kind"), F.when(form, 1).otherwise(0).alias("form"),
-                        known_value.get(kind, F.lit(-1)).alias("listed"), F.when(before.rlike(CUES), 1).otherwise(0).alias("context"))
+                        known_value[kind].alias("listed"), F.when(before.rlike(CUES), 1).otherwise(0).alias("context"),
+                        signs(value, before, after).alias("signs"))
 
-    empty = F.array().cast("array<struct<start:int,end:int,votes:struct<kind:string,form:int,listed:int,context:int>>>")
+    empty = F.array().cast("array<struct<start:int,end:int,votes:struct<kind:string,form:int,listed:int,context:int,signs:array<string>>>>")
     found = []
     for kind, pattern in LOOSE.items():
         free = F.filter(spans_of(text, pattern), lambda x: ~F.exists(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
@@ -116,33 +134,29 @@ def estimate_labels(patterns: list[dict], rounds: int = 100) -> list[float]:
 
 
 def features(p: dict) -> dict[str, float]:
-    return {"bias": 1.0, f"kind:{p['kind']}": 1.0} | {f"{v}:{p[v]}": 1.0 for v in VOTES if p[v] >= 0}
+    names = ["bias", f"kind:{p['kind']}", *(f"{v}:{p[v]}" for v in VOTES if p[v] >= 0), *p.get("signs", [])]
+    return dict.fromkeys(names, 1.0)
 
 
 def train_classifier(patterns: list[dict], labels: list[float], steps: int = 500, rate: float = 0.5, decay: float = 1e-3) -> dict[str, float]:
-    """Weights of a logistic regression on the kind and the votes, fitted to the estimated labels."""
-    weights = {f: 0.0 for p in patterns for f in features(p)}
-    total = sum(p["n"] for p in patterns)
+    """Weights of a logistic regression on the kind, the votes and the signs, fitted to the estimated labels."""
+    names = sorted({f for p in patterns for f in features(p)})
+    has = np.array([[f in features(p) for f in names] for p in patterns], dtype=float).reshape(len(patterns), len(names))
+    share = np.array([p["n"] for p in patterns]) / max(1, sum(p["n"] for p in patterns))
+    weights = np.zeros(len(names))
     for _ in range(steps):
-        slope = {f: decay * w for f, w in weights.items()}
-        for p, q in zip(patterns, labels):
-            error = 1 / (1 + math.exp(-sum(weights[f] for f in features(p)))) - q
-            for f in features(p):
-                slope[f] += error * p["n"] / total
-        weights = {f: w - rate * slope[f] for f, w in weights.items()}
-    return weights
-
-
-def accepted(votes: Column, patterns: list[dict], weights: dict[str, float]) -> Column:
-    """The classifier's decision for every pattern that occurs."""
-    good = [p for p in patterns if sum(weights[f] for f in features(p)) > 0]
-    decision = F.lit(False)
-    for p in good:
-        same = votes["kind"] == p["kind"]
-        for v in VOTES:
-            same = same & (votes[v] == p[v])
-        decision = decision | same
-    return decision
+        error = 1 / (1 + np.exp(-has @ weights)) - labels
+        weights -= rate * (has.T @ (error * share) + decay * weights)
+    return dict(zip(names, weights.tolist()))
+
+
+def accepted(votes: Column, weights: dict[str, float]) -> Column:
+    """The classifier's decision about a candidate; names that have no weight count nothing."""
+    if not weights:
+        return F.lit(False)
+    table = F.create_map(*(F.lit(x) for item in weights.items() for x in item))
+    names = F.concat(F.array(F.lit("bias"), *(F.concat(F.lit(f"{v}:"), votes[v].cast("string")) for v in ["kind", *VOTES])), votes["signs"])
+    return F.aggregate(names, F.lit(0.0), lambda total, name: total + F.coalesce(F.try_element_at(table, name), F.lit(0.0))) > 0
 
 
 def find_personal_data(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
@@ -155,11 +169,11 @@ def find_personal_data(docs: DataFrame, carried: list[str] | None = None) -> Dat
     text = F.coalesce(F.col("text"), F.lit(""))
     found = let(F.sort_array(exact_forms(text)), lambda known: F.struct(known.alias("known"), _candidates(text, known).alias("loose")))
     scanned = materialise(docs.select(F.struct(*(carried or ["*"])).alias("doc"), found.alias("found")), "personal-data")
-    # The patterns are a few dozen, however many candidates there are.
-    patterns = [r.asDict() for r in scanned.select(F.explode("found.loose.votes").alias("v")).groupBy("v.kind", "v.form", "v.listed", "v.context")
-                .agg(F.count(F.lit(1)).alias("n")).orderBy("kind", *VOTES).collect()]
+    # There are at most a few thousand patterns, however many candidates.
+    patterns = [r.asDict() for r in scanned.select(F.explode("found.loose.votes").alias("v")).groupBy(*(f"v.{c}" for c in ["kind", *VOTES, "signs"]))
+                .agg(F.count(F.lit(1)).alias("n")).orderBy("kind", *VOTES, "signs").collect()]
     weights = train_classifier(patterns, estimate_labels(patterns))
-    added = F.filter("found.loose", lambda x: accepted(x["votes"], patterns, weights))
+    added = F.filter("found.loose", lambda x: accepted(x["votes"], weights))
     rank = lambda kind: F.array_position(F.array(*map(F.lit, KINDS)), kind).cast("int") - 1
     extra = F.transform(added, lambda x: F.struct(x["start"].alias("start"), rank(x["votes"]["kind"]).alias("rank"), x["votes"]["kind"].alias("kind"), x["end"].alias("end")))
     return scanned.select("doc", "found.known", F.sort_array(F.concat("found.known", extra)).alias("spans"))
