@@ -233,11 +233,12 @@ def batch_id(spark: SparkSession, folder: str) -> DataFrame:
 def landing_csv_write(spark: SparkSession, folder: str) -> DataFrame:
     from barsmith.plans import jobs
     from barsmith.session import scratch_folder
+    from barsmith.sources.batch_files import read_batch_lines
 
     requests = _t(spark, folder, "extract_requests")
     root = scratch_folder(spark, "landing-files")
     jobs.write_landing_files(landing.landing_files(requests, normalize_provider_bars(spark, folder)), root)
-    return landing.read_landed_files(spark, f"{root}/files")
+    return read_batch_lines(spark, f"{root}/files")
 
 
 # Jobs: each runs against a fresh table store seeded with the folder's tables.

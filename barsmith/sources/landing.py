@@ -151,15 +151,3 @@ def apply_order(requested_at: str, request_id: str) -> Column:
     micros = F.unix_micros(F.col(requested_at)).cast("decimal(38,0)")
     shifted_id = F.col(request_id).cast("decimal(20,0)") + F.lit(str(2 ** 63)).cast("decimal(20,0)")
     return (micros * F.lit(str(10 ** 20)).cast("decimal(21,0)") + shifted_id).cast("decimal(38,0)")
-
-
-def read_landed_files(spark, folder: str) -> DataFrame:
-    """Read landed text files back as ``batch_id, line_no, line``.
-
-    Each file is read whole, so line numbers come from the file itself; the
-    trailing line break gives no extra line.
-    """
-    whole = spark.read.schema("value string, batch_id string").option("wholetext", True).text(folder)
-    lines = whole.select("batch_id", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n"))
-                         .alias("line_no", "line"))
-    return lines.select("batch_id", F.col("line_no").cast("int"), "line")
