@@ -437,7 +437,7 @@ def _recompute_touched(store: TableStore, arrived: DataFrame, arrived_requests:
 
     touched = cut_lineage(
         provider.request_days(arrived_requests).select("ticker", F.col("day").alias("_day"))
-        .unionByName(day_keys(arrived_rows)).unionByName(day_keys(old_rows)).distinct())
+        .unionByName(day_keys(arrived_rows)).unionByName(day_keys(old_rows)).distinct()).hint("merge")
     summary = touched.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi"),
                           F.collect_set(month_of_day("_day")).alias("months")).first()
     months = sorted(set(summary["months"] or []) | {NO_DATE})
@@ -448,7 +448,7 @@ def _recompute_touched(store: TableStore, arrived: DataFrame, arrived_requests:
     if final:
         replaced = provider.request_days(arrived_requests).select(
             "ticker", F.col("day").cast("string").alias("date"), F.col("apply_order").alias("_by"))
-        landed = (landed.join(replaced, ["ticker", "date"], "left").where("_by IS NULL OR apply_order >= _by")
+        landed = (landed.join(replaced.hint("merge"), ["ticker", "date"], "left").where("_by IS NULL OR apply_order >= _by")
                   .select(*LANDED_ROWS.fieldNames()))
     store.replace_partitions("landed_rows", landed, month_of_text(), months)
     # A step that stopped before it was recorded may have left rows; they count only once it is repeated.
@@ -474,7 +474,7 @@ def _recompute_touched(store: TableStore, arrived: DataFrame, arrived_requests:
         nearby = (applied.where((F.col("range_start") <= F.lit(summary["hi"]))
                                         & (F.col("range_end") > F.lit(summary["lo"])))
                   .join(touched.select("ticker").distinct(), "ticker", "left_semi"))
-        cover = last_cover(nearby).join(touched, ["ticker", "_day"], "left_semi")
+        cover = last_cover(nearby).join(touched, ["ticker", "_day"], "left_semi").hint("merge")
     else:
         cover = touched.select("ticker", "_day", F.lit(None).cast("decimal(38,0)").alias("_last")).limit(0)
     survives = F.col("_last").isNull() | (F.col("apply_order") >= F.col("_last"))
@@ -621,9 +621,10 @@ def raw_range_delete(store: TableStore, requests: DataFrame) -> DataFrame:
         _apply_own_step(store, ranged.withColumn("range_end", F.date_add("range_end", 1)), store.spark.createDataFrame([], RAW))
     else:
         covered = provider.request_days(ranged, end_inclusive=True).select("ticker", F.col("day").cast("string").alias("date")).distinct()
-        months = sorted(r[0] for r in covered.select(month_of_text().alias("m")).distinct().collect())
+        met = F.sequence(F.trunc("range_start", "month"), F.col("range_end"), F.expr("INTERVAL 1 MONTH"))
+        months = sorted(r[0] for r in ranged.select(F.explode(met).alias("day")).select(month_of_day("day")).distinct().collect())
         if months:
-            store.replace_partitions("raw", store.read("raw", months).join(covered, ["ticker", "date"], "left_anti")
+            store.replace_partitions("raw", store.read("raw", months).join(covered.hint("merge"), ["ticker", "date"], "left_anti")
                                      .select(*RAW_STORED.fieldNames()), month_of_text(), months)
     return store.read("raw").select(*RAW_COLUMNS)
 
