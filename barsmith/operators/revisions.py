@@ -14,7 +14,7 @@ from barsmith.functions.prices import round_cents
 from barsmith.operators.metrics import LONG_WIDTH, SHORT_WIDTH, dod_delta, trailing_mean
 from barsmith.schemas import METRIC_COLUMNS
 from barsmith.session import cut_lineage
-from barsmith.sources.landing import apply_order, file_verdicts, landing_csv_read
+from barsmith.sources.landing import apply_order, file_verdicts, loaded_lines
 from barsmith.sources.provider import request_days
 
 VALUES = ["open", "high", "low", "close", "volume"]
@@ -35,17 +35,23 @@ def bar_revisions(requests: DataFrame, lines: DataFrame) -> DataFrame:
     the last counts, and a day without a line is withdrawn. A version begins when a bar appears
     or one of its numbers changes, and ends at the next version or withdrawal.
     """
-    asked = requests.withColumn("apply_order", apply_order("requested_at", "request_id"))
-    stated = request_days(_judged_requests(requests, lines).where("loads")).select("ticker", F.col("day").alias("report_date"), "apply_order", "requested_at")
-    bars = (landing_csv_read(lines).withColumn("report_date", F.to_date("date"))
-            .join(asked.select("request_id", F.col("ticker").alias("_asked"), "range_start", "range_end", "apply_order", "requested_at"), "request_id")
-            .where("ticker = _asked AND report_date >= range_start AND report_date < range_end")
-            .select("ticker", "report_date", "apply_order", "requested_at", F.struct("line_no", *VALUES).alias("bar")))
+    asked = requests.select("request_id", F.col("ticker").alias("_asked"), "range_start", "range_end", "requested_at")
+    # A file's first line also states every day of the request's range, so the lines are read and joined once.
+    rows = loaded_lines(lines).withColumn("_first", F.col("line_no") == F.min("line_no").over(Window.partitionBy("request_id")))
+    stated = F.when(F.col("_first") & (F.col("range_start") < F.col("range_end")), F.sequence("range_start", F.date_sub("range_end", 1)))
+    own_day = F.array(F.lit(None).cast("date"))
+    bar = F.struct("line_no", *VALUES)
+    own = F.to_date("date")
+    asked_for = (F.col("ticker") == F.col("_asked")) & (own >= F.col("range_start")) & (own < F.col("range_end"))
     # One shuffle by ticker and day serves the grouping and all windows.
-    day = ["ticker", "report_date"]
-    events = (stated.withColumn("bar", F.lit(None).cast(bars.schema["bar"].dataType)).unionByName(bars).repartition(*day)
-              .groupBy(*day, "apply_order", "requested_at").agg(F.max("bar").alias("bar")))
-    in_order = Window.partitionBy(*day).orderBy("apply_order")
+    day, order = ["ticker", "report_date"], ["requested_at", "request_id"]
+    events = (rows.join(asked, "request_id")
+              .select("*", F.explode(F.coalesce(F.concat(own_day, stated), own_day)).alias("_stated"))
+              .where(F.col("_stated").isNotNull() | asked_for)
+              .select(F.col("_asked").alias("ticker"), F.coalesce("_stated", own).alias("report_date"), *order,
+                      F.when(F.col("_stated").isNull(), bar).alias("bar"))
+              .repartition(*day).groupBy(*day, *order).agg(F.max("bar").alias("bar")))
+    in_order = Window.partitionBy(*day).orderBy(*order)
     state = F.struct(F.col("bar").isNull().alias("gone"), *(F.col("bar")[v].alias(v) for v in VALUES))
     events = events.withColumn("state", state).withColumn("before", F.lag("state").over(in_order))
     # The first event changes something only if it brings a bar.
@@ -66,24 +72,35 @@ def mart_revisions(versions: DataFrame) -> DataFrame:
     standing = (versions.where("known_until IS NULL OR known_until > known_from")
                 .select("ticker", "report_date", "known_from", "known_until", round_cents("close").alias("close_price")))
     standing = cut_lineage(standing)
-    instants = (standing.select("ticker", F.explode(F.array("known_from", "known_until")).alias("at")).where("at IS NOT NULL")
-                .groupBy("ticker").agg(F.sort_array(F.collect_set("at")).alias("at")))
-    spans = F.transform("at", lambda t, i: F.struct(t.alias("since"), F.get("at", i + 1).alias("till")))
-    stands = lambda s: (s["since"] >= F.col("known_from")) & (F.col("known_until").isNull() | (s["since"] < F.col("known_until")))
-    # The metrics' windows run over ``ticker``; here that is a ticker at one instant.
-    moments = (standing.join(instants.select("ticker", spans.alias("spans")), "ticker")
-               .select("ticker", "report_date", "close_price", F.explode(F.filter("spans", stands)).alias("span"))
-               .select(F.struct("ticker", "span.since", "span.till").alias("ticker"), "report_date", "close_price"))
+    by_time, whole = Window.partitionBy("ticker").orderBy("since"), Window.partitionBy("ticker")
+    instants = (standing.select("ticker", F.explode(F.array("known_from", "known_until")).alias("since")).where("since IS NOT NULL").distinct()
+                .select("ticker", "since", F.lead("since").over(by_time).alias("till"),
+                        (F.count(F.lit(1)).over(whole) - F.row_number().over(by_time)).alias("later")))
+    # The window leaves a ticker's instants together and in order, so their numbers follow each other.
+    instants = cut_lineage(instants.withColumn("instant", F.monotonically_increasing_id()))
+    begins = instants.select("ticker", F.col("since").alias("known_from"), F.col("instant").alias("_first"), "later")
+    ends = instants.select("ticker", F.col("since").alias("known_until"), F.col("instant").alias("_end"))
+    # A few versions become many rows, which take little space but long to compute, so both are dealt to many tasks.
+    tasks = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = F.coalesce(F.col("_end") - 1, F.col("_first") + F.col("later"))
+    # The metrics' windows run over ``ticker``; here that is the number of a ticker's instant.
+    moments = (standing.join(begins, ["ticker", "known_from"]).join(ends, ["ticker", "known_until"], "left")
+               .select("report_date", "close_price", "_first", last.alias("_last")).repartition(tasks)
+               .select(F.explode(F.sequence("_first", "_last")).alias("ticker"), "report_date", "close_price").repartition(tasks, "ticker"))
     values = METRIC_COLUMNS[2:]
-    known = moments.select("ticker.*", "report_date", "close_price", *(m.alias(name) for m, name in zip(
+    known = moments.select("ticker", "report_date", "close_price", *(m.alias(name) for m, name in zip(
         [dod_delta(), trailing_mean(SHORT_WIDTH), trailing_mean(LONG_WIDTH)], values[1:])))
+    # Joined by the column that the rows are already dealt and sorted by.
+    times = instants.select(F.col("instant").alias("ticker"), F.col("ticker").alias("_name"), "since", "till").hint("merge")
+    known = known.join(times, "ticker").drop("ticker").withColumnRenamed("_name", "ticker")
     in_order = Window.partitionBy("ticker", "report_date").orderBy("since")
-    state = F.struct("since", *values)
-    goes_on = state.eqNullSafe(F.lag(F.struct("till", *values)).over(in_order))
-    runs = known.withColumn("_begins", (~goes_on).cast("int")).withColumn("_run", F.sum("_begins").over(in_order))
-    return (runs.groupBy("ticker", "report_date", "_run")
-            .agg(F.min("since").alias("known_from"), F.max_by("till", "since").alias("known_until"), *(F.first(v).alias(v) for v in values))
-            .drop("_run"))
+    goes_on = F.struct("since", *values).eqNullSafe(F.lag(F.struct("till", *values)).over(in_order))
+    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = known.select("ticker", "report_date", "since", *values, (~goes_on).alias("_begins"),
+                        F.lag("till").over(in_order).alias("_before"), F.last("till").over(every).alias("_end")).where("_begins")
+    # A run lasts until the row before the next run ends, the last one until the last row does.
+    return runs.select("ticker", "report_date", F.col("since").alias("known_from"),
+                       F.coalesce(F.lead("_before").over(in_order), "_end").alias("known_until"), *values)
 
 
 def refetch_plan(requests: DataFrame, lines: DataFrame) -> DataFrame:

@@ -76,6 +76,13 @@ def landing_csv_read(lines: DataFrame) -> DataFrame:
     return _typed(checked.where(F.col("loads") & (F.col("line_no") > 0)))
 
 
+def loaded_lines(lines: DataFrame) -> DataFrame:
+    """As :func:`landing_csv_read`, with a row without values for each header, so that files without data show too."""
+    checked = validated_lines(lines).where("loads")
+    blank = F.array(*[F.lit("")] * LANDED_FIELDS)
+    return _typed(checked.withColumn("_f", F.when(F.col("line_no") > 0, F.col("_f")).otherwise(blank)))
+
+
 def rejected_files(lines: DataFrame) -> DataFrame:
     """Files that do not load, each with its first bad line number and text."""
     checked = validated_lines(lines)

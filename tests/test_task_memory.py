@@ -1,7 +1,9 @@
 import datetime as dt
+import re
 from decimal import Decimal
 
 from barsmith.operators.ranges import replace_ranges
+from barsmith.operators.revisions import bar_revisions
 from barsmith.schemas import RAW
 from barsmith.sources.provider import request_days
 
@@ -26,3 +28,10 @@ def test_covered_days_are_not_sent_to_every_task(spark, tmp_path):
     assert [r.ticker for r in left.collect()] == ["other"]
     plan = left._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [ticker" in plan
+
+
+def test_versions_read_the_landed_lines_once(spark):
+    requests = made_up_requests(spark).selectExpr("request_id", "ticker", "range_start", "range_end", "timestamp'2024-01-01' AS requested_at")
+    lines = spark.createDataFrame([(1, 0, "header")], "request_id bigint, line_no int, line string")
+    plan = bar_revisions(requests, lines)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Scan ExistingRDD\[request_id#\w+,line_no#", plan)) == 1
