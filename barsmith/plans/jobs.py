@@ -516,12 +516,16 @@ def report_refresh(store: TableStore, lo: str, hi: str) -> DataFrame:
     The new report is written in full to new files and swapped in, so kept
     rows are never overwritten by new ones and readers see one report.
     """
+    _publish_report(store, lo, hi)
+    return report_rows(store)
+
+
+def _publish_report(store: TableStore, lo: str, hi: str) -> None:
     store.create_if_missing("report", REPORT)
     old = store.read("report").select(*METRIC_COLUMNS)
     rows = report.refreshed_report_rows(old, store.read("mart"), lo, hi)
     ordered = rows.orderBy(*[F.asc_nulls_last(c) for c in METRIC_COLUMNS])
     store.publish("report", ordered)
-    return report_rows(store)
 
 
 def report_rows(store: TableStore) -> DataFrame:
@@ -544,19 +548,23 @@ def daily_run(store: TableStore, universe: DataFrame, provider_history: DataFram
     """One scheduled run for ``day``: ingest as of the next day, stage ``[day, day + 1]``,
     bring the mart up to date and refresh that interval of the report. Steps run in order and a
     failing step stops the run."""
-    day = _as_date(day)
+    _run_day(store, universe, provider_history, _as_date(day), landing_root)
+    return report_rows(store)
+
+
+def _run_day(store: TableStore, universe: DataFrame, provider_history: DataFrame, day: dt.date, landing_root: str | None) -> None:
     nxt = day + dt.timedelta(days=1)
     ingest_quotes(store, universe, provider_history, nxt, landing_root)
     stage_interval(store, day, nxt)
     refresh_mart(store)
-    return report_refresh(store, day.isoformat(), nxt.isoformat())
+    _publish_report(store, day.isoformat(), nxt.isoformat())
 
 
 def scheduled_catch_up(store: TableStore, universe: DataFrame, provider_history: DataFrame,
                        first, last, landing_root: str | None = None) -> DataFrame:
-    """Run ``daily_run`` for every day from ``first`` to ``last`` in order.
+    """Run the steps of ``daily_run`` for every day from ``first`` to ``last`` in order.
 
-    Each finished day is recorded in ``runs``; a restarted catch-up skips the
+    The report is read back and numbered once, after the last day. Each finished day is recorded in ``runs``; a restarted catch-up skips the
     days already done and resumes at the first day that did not finish.
     """
     first, last = _as_date(first), _as_date(last)
@@ -566,7 +574,7 @@ def scheduled_catch_up(store: TableStore, universe: DataFrame, provider_history:
     day = first
     while day <= last:
         if day not in done:
-            daily_run(store, universe, provider_history, day, landing_root)
+            _run_day(store, universe, provider_history, day, landing_root)
             runs = store.read("runs").unionByName(store.spark.createDataFrame([(day,)], schema))
             store.publish("runs", runs.coalesce(1))
             done.add(day)

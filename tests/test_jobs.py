@@ -128,6 +128,17 @@ def test_stream_is_independent_of_batching_restarts_and_replays(spark, store, fo
     assert rejected == {r.request_id for r in file_verdicts(lines).where("first_bad_line IS NOT NULL").collect()}
 
 
+def test_catch_up_numbers_the_report_once(spark, tmp_path, folder, monkeypatch):
+    numbered, number_rows = [], jobs.report.number_rows
+    monkeypatch.setattr(jobs.report, "number_rows", lambda *args: numbered.append(1) or number_rows(*args))
+    store = TableStore(spark, str(tmp_path / "store"))
+    for name, table in (("raw", "raw_bars"), ("staged", "staged_prices"), ("report", "closing_report")):
+        store.attach(name, table_path(folder, table), jobs.RAW_STORED if name == "raw" else None)
+    universe, provider = (read_table(spark, folder, t) for t in ("ticker_universe", "provider_history"))
+    jobs.scheduled_catch_up(store, universe, provider, dt.date(2026, 6, 29), dt.date(2026, 6, 30))
+    assert len(numbered) == 1
+
+
 def test_catch_up_resumes_after_a_stop(spark, tmp_path, folder):
     universe = read_table(spark, folder, "ticker_universe")
     provider = read_table(spark, folder, "provider_history")
